@@ -24,7 +24,7 @@ def current_responses(responses: DataFrame) -> DataFrame:
     adaptive execution splits. Exact repeats within the kept release all stay.
     """
     latest = responses.groupBy(*RESPONDENT_KEY).agg(F.max("export_release").alias("export_release"))
-    return responses.join(latest, RESPONDENT_KEY + ["export_release"], "left_semi")
+    return responses.join(latest, RESPONDENT_KEY + ["export_release"], "left_semi").select(*responses.columns)
 
 
 def merge_releases(stored: DataFrame, incoming: DataFrame) -> DataFrame:
