@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.labels import share
 from tallyloom.functions.text import canonical_items, fold_name, has_content, split_tokens
 from tallyloom.sources.tables import broadcast_if_small
 
@@ -78,33 +79,47 @@ def base_counts(answers: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def summarize_items(arrays: DataFrame) -> DataFrame:
-    """Yearly have/want counts per item, with the year's base, from `item_arrays` rows.
+def item_counts(arrays: DataFrame, weight: F.Column | None = None) -> DataFrame:
+    """Per (dimension, survey_year, item): have and want counts, plus base rows.
 
     Each base row emits one tagged element per have item, per want item and a
-    NULL-item marker standing for the respondent; a single grouping by
-    (dimension, year, item) then yields both item counts and the base, so
-    only map-side partial counts cross the shuffle, and hot items or years
-    are pre-aggregated before it. The base rows (one per dimension and year,
-    bounded by the catalog) are broadcast back onto the item rows.
+    NULL-item marker standing for the respondent; one grouping by
+    (dimension, year, item) then yields the item counts and, on the marker
+    row, the base. Only map-side partial counts cross the shuffle, so hot
+    items and years are pre-aggregated before it. `weight` (default 1) lets
+    a caller add or withdraw rows with +1 / -1.
     """
     def tag(items: str, have: int, want: int):
         return F.transform(items, lambda x: F.struct(x.alias("item"), F.lit(have).alias("h"), F.lit(want).alias("w")))
 
     marker = F.array(F.struct(F.lit(None).cast("string").alias("item"), F.lit(0).alias("h"), F.lit(0).alias("w")))
+    w = F.lit(1) if weight is None else weight
     tagged = arrays.where("in_base").select(
-        "dimension", "survey_year", F.inline(F.concat(tag("have_items", 1, 0), tag("want_items", 0, 1), marker))
+        "dimension", "survey_year", w.cast("bigint").alias("_w"), F.inline(F.concat(tag("have_items", 1, 0), tag("want_items", 0, 1), marker))
     )
-    counts = tagged.groupBy("dimension", "survey_year", "item").agg(
-        F.sum("h").cast("bigint").alias("have_count"),
-        F.sum("w").cast("bigint").alias("want_count"),
-        F.count(F.lit(1)).alias("rows"),
+    return tagged.groupBy("dimension", "survey_year", "item").agg(
+        F.sum(F.col("h") * F.col("_w")).cast("bigint").alias("have_count"),
+        F.sum(F.col("w") * F.col("_w")).cast("bigint").alias("want_count"),
+        F.sum("_w").cast("bigint").alias("rows"),
     )
+
+
+def counts_to_summary(counts: DataFrame) -> DataFrame:
+    """Summary rows from `item_counts` output: items with their year's base attached.
+
+    The base rows (one per dimension and year, bounded by the catalog) are
+    broadcast onto the item rows; items counted on neither side are dropped.
+    """
     base = counts.where(F.col("item").isNull()).select("dimension", "survey_year", F.col("rows").alias("base_count"))
-    items = counts.where(F.col("item").isNotNull()).drop("rows")
+    items = counts.where(F.col("item").isNotNull() & ((F.col("have_count") != 0) | (F.col("want_count") != 0))).drop("rows")
     return items.join(F.broadcast(base), ["dimension", "survey_year"]).select(*SUMMARY_COLUMNS)
 
 
+def summarize_items(arrays: DataFrame) -> DataFrame:
+    """Yearly have/want counts per item, with the year's base, from `item_arrays` rows."""
+    return counts_to_summary(item_counts(arrays))
+
+
 def build_summary(answers: DataFrame, aliases: DataFrame, separator: str = ";") -> DataFrame:
     """The summary (dimension, survey_year, item, have_count, want_count, base_count)."""
     return summarize_items(item_arrays(answers, aliases, separator))
@@ -112,8 +127,6 @@ def build_summary(answers: DataFrame, aliases: DataFrame, separator: str = ";")
 
 def with_ratios(summary: DataFrame) -> DataFrame:
     """Add have_ratio and want_ratio: shares of the year's base, 0.0 for a zero base."""
-    from tallyloom.functions.labels import share
-
     return summary.withColumn("have_ratio", share("have_count", "base_count")).withColumn(
         "want_ratio", share("want_count", "base_count")
     )

@@ -385,3 +385,62 @@ def summary_from_exports(spark: SparkSession, folder: str) -> DataFrame:
         answers = answers.unionByName(part)
     store.write_summary(summary.build_summary(answers, aliases), path)
     return store.read_summary(spark, path)
+
+
+# Streams
+
+
+def stream_year_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream survey_responses into the stored summary; return it once all rows are read."""
+    from tallyloom.streaming.year_counts import run_year_counts_stream
+
+    responses, catalog, aliases = _tables(spark, folder, "survey_responses", "question_catalog", "item_aliases")
+    return run_year_counts_stream(
+        spark,
+        folder,
+        "survey_responses.parquet",
+        responses.schema,
+        catalog,
+        aliases,
+        _store(spark, folder, "stream_year_counts"),
+    )
+
+
+def stream_trend_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream trend_requests, answer each request_id once, set rejected ones aside; return the answers."""
+    from tallyloom.streaming.trend_requests import run_request_stream
+
+    requests, catalog = _tables(spark, folder, "trend_requests", "question_catalog")
+    answers, _ = run_request_stream(
+        spark,
+        folder,
+        "trend_requests.parquet",
+        requests.schema,
+        stored_summary(spark, folder),
+        catalog.select("dimension"),
+        _store(spark, folder, "stream_trend_requests"),
+    )
+    return answers
+
+
+# Pay and advice
+
+# A sample visitor profile: the items this visitor already works with.
+SAMPLE_PROFILE = {"language": ["Tallow", "Quillon"], "database": ["Ferrous DB"], "platform": ["Harbor Linux"]}
+
+
+def salary_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly pay quartiles per experience band, from current responses."""
+    from tallyloom.operators.insights import salary_analysis as pay_by_year
+
+    (responses,) = _tables(spark, folder, "survey_responses")
+    return pay_by_year(resp.current_responses(responses))
+
+
+def personal_advice(spark: SparkSession, folder: str, profile: dict | None = None) -> DataFrame:
+    """Top items to learn next per dimension for a visitor's stack (default: SAMPLE_PROFILE)."""
+    from tallyloom.operators.insights import personal_advice as advise
+
+    (aliases,) = _tables(spark, folder, "item_aliases")
+    arrays = summary.item_arrays(harmonized_answers(spark, folder), aliases)
+    return advise(arrays, stored_summary(spark, folder), SAMPLE_PROFILE if profile is None else profile)
