@@ -36,3 +36,12 @@ def small_folder() -> str:
 @pytest.fixture(scope="session")
 def medium_folder() -> str:
     return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_folder() -> str:
+    """Small tables with NULLs, repeated rows and repeated keys."""
+    folder = os.path.join(data_root(), "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-rows tables")
+    return folder

@@ -37,9 +37,16 @@ JOBS = {
     "alias_candidates": jobs.alias_candidates,
     "answer_trend_requests": jobs.answer_trend_requests,
     "validate_trend_requests": jobs.validate_trend_requests,
+    "stream_year_counts": jobs.stream_year_counts,
+    "stream_trend_requests": jobs.stream_trend_requests,
 }
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_reference_sql(spark, medium_folder, name):
     assert_same_rows(JOBS[name](spark, medium_folder), medium_folder, REFERENCE_SQL[name])
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_folder, name):
+    assert_same_rows(JOBS[name](spark, odd_folder), odd_folder, REFERENCE_SQL[name])
