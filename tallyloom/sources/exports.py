@@ -27,8 +27,10 @@ _JAVA_CHARSETS = {"utf-8": "UTF-8", "gbk": "GBK", "latin-1": "ISO-8859-1"}
 SCAN_BLOCK_LINES = 100_000
 
 # One CSV field after a comma or the record start: a quoted field with
-# doubled quotes, or an unquoted run up to the next comma.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# doubled quotes, or an unquoted run up to the next comma. The possessive
+# quantifiers make the matcher step over whole runs of text, so a cell of
+# thousands of characters needs no deep backtracking stack.
+CSV_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
 
 BYTE_ORDER_MARK = "﻿"
 REPLACEMENT_CHAR = "�"

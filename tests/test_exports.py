@@ -12,7 +12,7 @@ from tallyloom.plans import jobs
 import brute_force
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "sf0.1", "odd"])
 def folder(request):
     import os
 
