@@ -87,10 +87,18 @@ def split_tokens(c: Column | str, separator: str = ";") -> Column:
     """Split an answer on a literal separator, strip each token, drop empty ones.
 
     A NULL answer gives an empty array, so one-sided respondents survive
-    array unions.
+    array unions. When the separator holds no white space, the stripping is
+    done on the whole string (white space around each separator and at both
+    ends) before splitting, which keeps the work in generated code; otherwise
+    each token is stripped after splitting.
     """
-    parts = F.split(F.coalesce(_col(c), F.lit("")), quote_separator(separator))
-    return F.filter(F.transform(parts, strip_ws), lambda t: F.length(t) > 0)
+    text = F.coalesce(_col(c), F.lit(""))
+    if any(ch in WHITESPACE for ch in separator):
+        parts = F.split(text, quote_separator(separator))
+        return F.filter(F.transform(parts, strip_ws), lambda t: F.length(t) > 0)
+    around = f"[{WHITESPACE_CLASS}]*{quote_separator(separator)}[{WHITESPACE_CLASS}]*"
+    tight = strip_ws(F.regexp_replace(text, around, separator.replace("\\", "\\\\").replace("$", "\\$")))
+    return F.array_remove(F.split(tight, quote_separator(separator)), "")
 
 
 def canonicalize(tokens: Column, alias_map: Column) -> Column:

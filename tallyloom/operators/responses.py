@@ -47,8 +47,14 @@ def catalog_entries(catalog: DataFrame) -> DataFrame:
 
 
 def cell_value(header_col: str) -> F.Column:
-    """Value of the first cell whose header equals the row's `header_col`."""
-    return F.get(F.filter("cells", lambda c: c["header"] == F.col(header_col)), 0)["value"]
+    """Value of the first cell whose header equals the row's `header_col`.
+
+    `array_position` over the extracted header array finds the first match
+    with generated code (no per-element lambda); 0 means absent, and `get`
+    at index -1 is NULL.
+    """
+    position = F.array_position(F.col("cells.header"), F.col(header_col)).cast("int")
+    return F.get(F.col("cells"), position - 1)["value"]
 
 
 def harmonized_answers(responses: DataFrame, catalog: DataFrame) -> DataFrame:

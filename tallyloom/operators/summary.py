@@ -82,24 +82,22 @@ def base_counts(answers: DataFrame, catalog: DataFrame) -> DataFrame:
 def item_counts(arrays: DataFrame, weight: F.Column | None = None) -> DataFrame:
     """Per (dimension, survey_year, item): have and want counts, plus base rows.
 
-    Each base row emits one tagged element per have item, per want item and a
+    Each base row emits its distinct items (the union of both sides) and a
     NULL-item marker standing for the respondent; one grouping by
     (dimension, year, item) then yields the item counts and, on the marker
     row, the base. Only map-side partial counts cross the shuffle, so hot
     items and years are pre-aggregated before it. `weight` (default 1) lets
     a caller add or withdraw rows with +1 / -1.
     """
-    def tag(items: str, have: int, want: int):
-        return F.transform(items, lambda x: F.struct(x.alias("item"), F.lit(have).alias("h"), F.lit(want).alias("w")))
-
-    marker = F.array(F.struct(F.lit(None).cast("string").alias("item"), F.lit(0).alias("h"), F.lit(0).alias("w")))
     w = F.lit(1) if weight is None else weight
-    tagged = arrays.where("in_base").select(
-        "dimension", "survey_year", w.cast("bigint").alias("_w"), F.inline(F.concat(tag("have_items", 1, 0), tag("want_items", 0, 1), marker))
-    )
-    return tagged.groupBy("dimension", "survey_year", "item").agg(
-        F.sum(F.col("h") * F.col("_w")).cast("bigint").alias("have_count"),
-        F.sum(F.col("w") * F.col("_w")).cast("bigint").alias("want_count"),
+    items = F.concat(F.array_union("have_items", "want_items"), F.array(F.lit(None).cast("string")))
+    exploded = arrays.where("in_base").select(
+        "dimension", "survey_year", "have_items", "want_items", w.cast("bigint").alias("_w"), F.explode(items).alias("item")
+    )
+    side = lambda items_col: F.coalesce(F.array_contains(items_col, F.col("item")), F.lit(False)).cast("bigint")
+    return exploded.groupBy("dimension", "survey_year", "item").agg(
+        F.sum(side("have_items") * F.col("_w")).cast("bigint").alias("have_count"),
+        F.sum(side("want_items") * F.col("_w")).cast("bigint").alias("want_count"),
         F.sum("_w").cast("bigint").alias("rows"),
     )
 
@@ -116,8 +114,16 @@ def counts_to_summary(counts: DataFrame) -> DataFrame:
 
 
 def summarize_items(arrays: DataFrame) -> DataFrame:
-    """Yearly have/want counts per item, with the year's base, from `item_arrays` rows."""
-    return counts_to_summary(item_counts(arrays))
+    """Yearly have/want counts per item, with the year's base, from `item_arrays` rows.
+
+    The aggregated counts are checkpointed to the session's storage folder
+    (they are vocabulary-sized, far smaller than the input), so the base and
+    item branches read them instead of each recomputing the whole scan.
+    """
+    from tallyloom.session import storage_root
+
+    storage_root(arrays.sparkSession)
+    return counts_to_summary(item_counts(arrays).checkpoint(eager=True))
 
 
 def build_summary(answers: DataFrame, aliases: DataFrame, separator: str = ";") -> DataFrame:

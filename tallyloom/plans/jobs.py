@@ -9,6 +9,8 @@ storage folder (`spark.checkpoint.dir`), in a sub-folder per input folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from tallyloom.operators import shaping, summary, trends
 from tallyloom.plans import store
 from tallyloom.session import table_path
 from tallyloom.sources import exports
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.tables import read_table, spread_input
 
 DEFAULT_DIMENSION = "language"
 DEFAULT_NAMED_ITEMS = ("Tallow", "Opaline", "Wren", "tallow", "Tallow", "zzz")
@@ -27,10 +29,13 @@ DASHBOARD_TOP_N = 24
 DASHBOARD_AS_OF = 2026
 RANKING_AS_OF = 2023
 REFRESH_YEARS = (2024, 2025)
+MAX_CONCURRENT_WRITES = 8
 
 
 def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, folder, name) for name in names]
+    """Read the named tables; responses, the one large table, are spread over the cores."""
+    tables = [read_table(spark, folder, name) for name in names]
+    return [spread_input(t) if n == "survey_responses" else t for n, t in zip(names, tables)]
 
 
 def _store(spark: SparkSession, folder: str, name: str) -> str:
@@ -318,8 +323,15 @@ def ingest_exports(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
     export_records(spark, folder).write.mode("overwrite").partitionBy("survey_year").parquet(records_path)
     records = spark.read.parquet(records_path)
     types = exports.infer_column_types(exports.record_cells(records))
-    for year, columns in exports.year_table_columns(types, records).items():
-        exports.year_table(records, year, columns).write.mode("overwrite").parquet(f"{root}/year={year}")
+    tables = exports.year_table_columns(types, records)
+
+    def write_year(year: int) -> None:
+        exports.year_table(records, year, tables[year]).write.mode("overwrite").parquet(f"{root}/year={year}")
+
+    # Each year is its own small write job; submitting them together lets
+    # the scheduler run them side by side instead of one after another.
+    with ThreadPoolExecutor(max_workers=max(1, min(len(tables), MAX_CONCURRENT_WRITES))) as pool:
+        list(pool.map(write_year, sorted(tables)))
     report = records.groupBy("survey_year").agg(
         F.count_distinct("source_file").alias("files"),
         F.count(F.lit(1)).alias("records"),

@@ -16,6 +16,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Round-robin `df` over the session's parallelism when its scan yields fewer splits.
+
+    A table stored as one large row group is read by a single task, which
+    would then do all per-row parsing alone. Large inputs stored as many
+    files or row groups already have more splits than cores and pass
+    through unchanged, so this never adds a shuffle at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark `df` for broadcast when it holds at most `max_rows` rows.
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators.responses import RESPONDENT_KEY, harmonized_answers
 from tallyloom.operators.summary import SUMMARY_COLUMNS, item_arrays, item_counts
 from tallyloom.plans import store
+from tallyloom.sources.tables import spread_input
 
 COUNT_COLUMNS = ["dimension", "survey_year", "item", "have_count", "want_count", "rows"]
 
@@ -56,7 +57,7 @@ class YearCountsUpdater:
         previous = [v for v in committed if v < batch_id]
         batch = batch.select("response_id", "survey_year", "export_release", "submitted_at", "cells")
         batch.write.mode("overwrite").parquet(f"{self.log_path}/batch_id={batch_id}")
-        batch = spark.read.parquet(f"{self.log_path}/batch_id={batch_id}")
+        batch = spread_input(spark.read.parquet(f"{self.log_path}/batch_id={batch_id}"))
 
         incoming = batch.groupBy(*RESPONDENT_KEY).agg(F.max("export_release").alias("new_release"))
         if previous:
