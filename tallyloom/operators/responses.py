@@ -57,20 +57,22 @@ def cell_value(header_col: str) -> F.Column:
     return F.get(F.col("cells"), position - 1)["value"]
 
 
-def harmonized_answers(responses: DataFrame, catalog: DataFrame) -> DataFrame:
+def harmonized_answers(responses: DataFrame, catalog: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Project each year's drifting header names onto one long schema.
 
     One row per response row and catalog entry of its year, with the raw
     have and want text (NULL for missing cells and null markers). The
     catalog is configuration and is broadcast after a size check, so
     responses are never shuffled here and skewed years cost nothing extra.
+    Columns named in `carry` are passed through.
     """
     entries = broadcast_if_small(catalog_entries(catalog))
-    joined = responses.select("survey_year", "response_id", "cells").join(entries, "survey_year")
+    joined = responses.select("survey_year", "response_id", *carry, "cells").join(entries, "survey_year")
     return joined.select(
         "dimension",
         "survey_year",
         "response_id",
+        *carry,
         null_if_marker(cell_value("have_header")).alias("have_raw"),
         null_if_marker(cell_value("want_header")).alias("want_raw"),
     )

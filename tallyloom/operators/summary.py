@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.labels import share
 from tallyloom.functions.text import canonical_items, fold_name, has_content, split_tokens
-from tallyloom.sources.tables import broadcast_if_small
+from tallyloom.sources.tables import MAX_BROADCAST_ROWS, broadcast_if_small
 
 SUMMARY_COLUMNS = ["dimension", "survey_year", "item", "have_count", "want_count", "base_count"]
 
@@ -35,22 +35,25 @@ def with_alias_map(answers: DataFrame, aliases: DataFrame) -> DataFrame:
 
     Keying the lookup by dimension means one dimension's aliases never apply
     to another's tokens. The maps hold one row per dimension and are
-    broadcast after a size check.
+    broadcast after a size check; `build_summary` checks the alias count
+    first and takes a join-based path for alias tables too large for that.
     """
     return answers.join(broadcast_if_small(alias_maps(aliases)), "dimension", "left")
 
 
-def item_arrays(answers: DataFrame, aliases: DataFrame, separator: str = ";") -> DataFrame:
+def item_arrays(answers: DataFrame, aliases: DataFrame, separator: str = ";", carry: tuple[str, ...] = ()) -> DataFrame:
     """Per answer row: distinct canonical have and want items, and whether it counts in the base.
 
     A row is in the base when either raw answer holds a non-white-space
-    character; the test runs before splitting, so ';' alone counts.
+    character; the test runs before splitting, so ';' alone counts. Columns
+    named in `carry` are passed through.
     """
     rows = with_alias_map(answers, aliases)
     return rows.select(
         "dimension",
         "survey_year",
         "response_id",
+        *carry,
         canonical_items("have_raw", F.col("alias_map"), separator).alias("have_items"),
         canonical_items("want_raw", F.col("alias_map"), separator).alias("want_items"),
         (has_content("have_raw") | has_content("want_raw")).alias("in_base"),
@@ -126,9 +129,61 @@ def summarize_items(arrays: DataFrame) -> DataFrame:
     return counts_to_summary(item_counts(arrays).checkpoint(eager=True))
 
 
-def build_summary(answers: DataFrame, aliases: DataFrame, separator: str = ";") -> DataFrame:
-    """The summary (dimension, survey_year, item, have_count, want_count, base_count)."""
-    return summarize_items(item_arrays(answers, aliases, separator))
+def build_summary(
+    answers: DataFrame, aliases: DataFrame, separator: str = ";", max_broadcast_aliases: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """The summary (dimension, survey_year, item, have_count, want_count, base_count).
+
+    Alias tables up to `max_broadcast_aliases` rows are applied as broadcast
+    per-dimension maps inside each row; larger ones go through
+    `build_summary_by_join`, which never broadcasts them.
+    """
+    if aliases.limit(max_broadcast_aliases + 1).count() <= max_broadcast_aliases:
+        return summarize_items(item_arrays(answers, aliases, separator))
+    return build_summary_by_join(answers, aliases, separator)
+
+
+def build_summary_by_join(answers: DataFrame, aliases: DataFrame, separator: str = ";") -> DataFrame:
+    """The summary with aliases applied by a distributed join, for alias tables of any size.
+
+    Identical answer rows are first collapsed with their multiplicity, so a
+    row is identified by its own content and no row id is needed; a hot
+    identical row is pre-aggregated map-side. Tokens then join the aliases
+    on (dimension, token), are de-duplicated per (row, side, item), and
+    counted with the row's multiplicity.
+    """
+    rows = answers.groupBy("dimension", "survey_year", "have_raw", "want_raw").agg(F.count(F.lit(1)).alias("copies"))
+    rows = rows.where(has_content("have_raw") | has_content("want_raw"))
+    base = rows.groupBy("dimension", "survey_year").agg(F.sum("copies").cast("bigint").alias("base_count"))
+    sides = F.array(
+        F.struct(F.lit("have").alias("side"), split_tokens("have_raw", separator).alias("tokens")),
+        F.struct(F.lit("want").alias("side"), split_tokens("want_raw", separator).alias("tokens")),
+    )
+    per_side = rows.select("dimension", "survey_year", "have_raw", "want_raw", "copies", F.inline(sides))
+    tokens = per_side.select(
+        "dimension", "survey_year", "have_raw", "want_raw", "copies", "side", F.explode("tokens").alias("token")
+    )
+    pairs = aliases.select("dimension", F.col("raw_name").alias("token"), "canonical_name").dropDuplicates(["dimension", "token"])
+    named = tokens.join(pairs, ["dimension", "token"], "left").select(
+        "dimension", "survey_year", "have_raw", "want_raw", "copies", "side", F.coalesce("canonical_name", "token").alias("item")
+    )
+    picks = named.dropDuplicates(["dimension", "survey_year", "have_raw", "want_raw", "side", "item"])
+    counts = picks.groupBy("dimension", "survey_year", "item").agg(
+        F.sum(F.when(F.col("side") == "have", F.col("copies")).otherwise(0)).cast("bigint").alias("have_count"),
+        F.sum(F.when(F.col("side") == "want", F.col("copies")).otherwise(0)).cast("bigint").alias("want_count"),
+    )
+    return counts.join(F.broadcast(base), ["dimension", "survey_year"]).select(*SUMMARY_COLUMNS)
+
+
+def keep_current_release(rows: DataFrame, responses: DataFrame) -> DataFrame:
+    """Keep rows whose export_release is the greatest of their (survey_year, response_id).
+
+    The greatest release per key comes from the responses' key columns only
+    (a map-side partial aggregate), so the rows shuffled for the semi join
+    are the compact derived rows, not the responses' full cells.
+    """
+    latest = responses.groupBy("survey_year", "response_id").agg(F.max("export_release").alias("export_release"))
+    return rows.join(latest, ["survey_year", "response_id", "export_release"], "left_semi")
 
 
 def with_ratios(summary: DataFrame) -> DataFrame:

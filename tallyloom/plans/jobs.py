@@ -106,8 +106,12 @@ def summary_plan(spark: SparkSession, folder: str, dimension: str | None = None)
     if dimension is not None:
         catalog = catalog.where(F.col("dimension") == dimension)
         aliases = aliases.where(F.col("dimension") == dimension)
-    answers = resp.harmonized_answers(resp.current_responses(responses), catalog)
-    return summary.build_summary(answers, aliases)
+    if aliases.limit(summary.MAX_BROADCAST_ROWS + 1).count() > summary.MAX_BROADCAST_ROWS:
+        answers = resp.harmonized_answers(resp.current_responses(responses), catalog)
+        return summary.build_summary_by_join(answers, aliases)
+    answers = resp.harmonized_answers(responses, catalog, carry=("export_release",))
+    arrays = summary.item_arrays(answers, aliases, carry=("export_release",))
+    return summary.summarize_items(summary.keep_current_release(arrays, responses))
 
 
 def build_stored_summary(spark: SparkSession, folder: str) -> str:

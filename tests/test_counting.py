@@ -230,3 +230,23 @@ def test_sampled_counts_stay_within_four_standard_deviations(spark):
         assert r.base_count == n
         for est, true in ((r.est_have_count, exact[r.item][0]), (r.est_want_count, exact[r.item][1])):
             assert abs(est - true) <= 4 * (true * (1 - rate) / rate) ** 0.5 + 1e-9
+
+
+def test_join_path_for_large_alias_tables_matches_map_path(spark, medium_folder):
+    responses = spark.read.parquet(f"{medium_folder}/survey_responses.parquet")
+    catalog = spark.read.parquet(f"{medium_folder}/question_catalog.parquet")
+    aliases = spark.read.parquet(f"{medium_folder}/item_aliases.parquet")
+    answers = resp.harmonized_answers(resp.current_responses(responses), catalog)
+    by_map = summary_set(summary.build_summary(answers, aliases))
+    by_join = summary_set(summary.build_summary(answers, aliases, max_broadcast_aliases=0))
+    assert by_join == by_map
+
+
+def test_release_filter_on_derived_rows_matches_filter_on_responses(spark, medium_folder):
+    responses = spark.read.parquet(f"{medium_folder}/survey_responses.parquet")
+    catalog = spark.read.parquet(f"{medium_folder}/question_catalog.parquet")
+    aliases = spark.read.parquet(f"{medium_folder}/item_aliases.parquet")
+    first = resp.harmonized_answers(resp.current_responses(responses), catalog)
+    late = resp.harmonized_answers(responses, catalog, carry=("export_release",))
+    arrays = summary.keep_current_release(summary.item_arrays(late, aliases, carry=("export_release",)), responses)
+    assert summary_set(summary.summarize_items(arrays)) == summary_set(summary.build_summary(first, aliases))
