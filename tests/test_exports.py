@@ -84,3 +84,79 @@ def test_summary_from_exports_matches_python(spark, folder):
     expected = brute_force.summarize(rows, aliases)
     got = {tuple(r) for r in jobs.summary_from_exports(spark, folder).collect()}
     assert got == expected
+
+
+LINES_SCHEMA = "source_file STRING, line_no BIGINT, line BINARY"
+
+
+def lines_frame(spark, files: dict[str, list[bytes]]):
+    rows = [(name, i + 1, bytearray(line)) for name, lines in files.items() for i, line in enumerate(lines)]
+    return spark.createDataFrame(rows, LINES_SCHEMA)
+
+
+def test_encoding_rules_on_made_up_files(spark):
+    from tallyloom.sources.exports import detect_file_encodings, export_records, record_cells
+
+    # Made-up export files, one per encoding case.
+    files = {
+        "u/survey_results_2020.csv": [b"id,v", "1,café".encode("utf-8")],
+        "u/survey_results_2021.csv": [b"\xef\xbb\xbfid,v", "1,café".encode("utf-8")],
+        "u/survey_results_2022.csv": [b"id,v", "1,中文".encode("gbk")],
+        "u/survey_results_2023.csv": [b"id,v", "1,café".encode("latin-1")],
+        "u/survey_results_2024.csv": [b"id,v", "1,México".encode("latin-1")],
+        "u/survey_results_2011.csv": [b"id,v", b"1,old"],
+    }
+    lines = lines_frame(spark, files)
+    encodings = {r.source_file: r.encoding for r in detect_file_encodings(lines).collect()}
+    assert encodings == {
+        "u/survey_results_2020.csv": "utf-8",
+        "u/survey_results_2021.csv": "utf-8",
+        "u/survey_results_2022.csv": "gbk",
+        "u/survey_results_2023.csv": "latin-1",
+        "u/survey_results_2024.csv": "gbk",
+        "u/survey_results_2011.csv": "utf-8",
+    }
+    cells = {(r.survey_year, r.header): r.value for r in record_cells(export_records(lines, detect_file_encodings(lines))).collect()}
+    assert cells[(2020, "v")] == "café" and cells[(2021, "id")] == "1" and cells[(2021, "v")] == "café"
+    assert cells[(2022, "v")] == "中文" and cells[(2023, "v")] == "café" and cells[(2024, "v")] == "M閤ico"
+    assert not any(year == 2011 for year, _ in cells)
+    forced = detect_file_encodings(lines, {"u/survey_results_2024.csv": "latin-1"})
+    fixed = {(r.survey_year, r.header): r.value for r in record_cells(export_records(lines, forced)).collect()}
+    assert fixed[(2024, "v")] == "México"
+
+
+def test_quoting_line_breaks_and_markers(spark):
+    from tallyloom.sources.exports import detect_file_encodings, export_records, record_cells
+
+    # A made-up export with a multi-line quoted cell, CRLF endings and null markers.
+    files = {
+        "u/survey_results_2019.csv": [
+            b"id,a,b\r",
+            b'1,"x, ""quoted""\r',
+            b'second line",NA\r',
+            b"2,None,NA;Go\r",
+            b"3,n/a,",
+            b'4,"",""""',
+        ]
+    }
+    lines = lines_frame(spark, files)
+    rows = record_cells(export_records(lines, detect_file_encodings(lines))).collect()
+    got = {(r.record_no, r.header): r.value for r in rows}
+    assert got == {
+        (1, "id"): "1", (1, "a"): 'x, "quoted"\nsecond line', (1, "b"): None,
+        (2, "id"): "2", (2, "a"): None, (2, "b"): "NA;Go",
+        (3, "id"): "3", (3, "a"): None, (3, "b"): None,
+        (4, "id"): "4", (4, "a"): None, (4, "b"): '"',
+    }
+
+
+def test_records_split_over_blocks_of_the_prefix_scan(spark):
+    from tallyloom.sources.exports import detect_file_encodings, export_records
+
+    # A made-up export whose quoted cells cross the boundaries of tiny scan blocks.
+    body = [b"id,text"] + [f'{i},"line {i}'.encode() if i % 2 else f'tail {i}"'.encode() for i in range(1, 41)]
+    lines = lines_frame(spark, {"u/survey_results_2018.csv": body})
+    small = export_records(lines, detect_file_encodings(lines), block_lines=3).orderBy("record_no").collect()
+    large = export_records(lines, detect_file_encodings(lines)).orderBy("record_no").collect()
+    assert [tuple(r) for r in small] == [tuple(r) for r in large]
+    assert len(small) == 20 and small[0].cells == ["1", "line 1\ntail 2"]

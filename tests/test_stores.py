@@ -119,3 +119,37 @@ def test_current_responses_upsert_is_idempotent(spark, small_folder, scratch):
     assert first == again
     expected = {tuple(map(str, r)) for r in resp.current_responses(spark.read.parquet(f"{small_folder}/survey_responses.parquet")).collect()}
     assert first == expected
+
+
+def test_request_stream_answers_each_request_once_across_restarts(spark, small_folder, scratch):
+    from tallyloom.operators import requests as req
+    from tallyloom.streaming.trend_requests import run_request_stream
+
+    table = pq.read_table(f"{small_folder}/trend_requests.parquet")
+    half = table.num_rows // 2
+    source = f"{scratch}/requests"
+    os.makedirs(source)
+    pieces = [table.slice(0, half), table.slice(half), table.slice(0, half)]
+    requests = spark.read.parquet(f"{small_folder}/trend_requests.parquet")
+    catalog = spark.read.parquet(f"{small_folder}/question_catalog.parquet")
+    stored = jobs.stored_summary(spark, small_folder)
+    out = f"{scratch}/out"
+
+    def write(i):
+        path = f"{source}/trend_requests_part_{i:04d}.parquet"
+        pq.write_table(pieces[i], path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+
+    write(0)
+    run_request_stream(spark, source, "trend_requests_part_*.parquet", requests.schema, stored, catalog.select("dimension"), out, 1)
+    write(1)
+    write(2)
+    answers, rejected = run_request_stream(
+        spark, source, "trend_requests_part_*.parquet", requests.schema, stored, catalog.select("dimension"), out, 1
+    )
+    screened = req.screen_requests(requests, catalog.select("dimension"))
+    batch_answers = req.answer_requests(screened, stored)
+    statuses = req.validate_requests(screened, batch_answers)
+    key = lambda r: repr(tuple(r))
+    assert sorted(answers.collect(), key=key) == sorted(batch_answers.collect(), key=key)
+    assert sorted(rejected.collect(), key=key) == sorted(statuses.where("status != 'ok'").collect(), key=key)
