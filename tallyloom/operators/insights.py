@@ -1,8 +1,9 @@
-"""Pay analysis and stack-based technology advice.
+"""Analyses beyond the share series: pay, advice, momentum and admiration.
 
-Both read current responses. Pay quartiles use `percentile_approx`, a
-mergeable sketch, so a year with hundreds of millions of respondents is
-summarised with partial aggregates rather than one sorted group.
+Pay quartiles use `percentile_approx`, a mergeable sketch, so a year with
+hundreds of millions of respondents is summarised with partial aggregates
+rather than one sorted group. Advice and admiration count each
+respondent's distinct items with map-side partial counts, like the summary.
 """
 
 from __future__ import annotations
@@ -125,3 +126,74 @@ def personal_advice(
         "have_ratio",
         "have_growth",
     )
+
+
+def item_momentum(summary: DataFrame) -> DataFrame:
+    """Year-over-year movement of each item's shares.
+
+    Per (dimension, item, survey_year): the shares, the item's previous year
+    with a point, the change of each share since then, and a label: 'new'
+    without an earlier point, else 'rising', 'falling' or 'flat' by the have
+    share. The window is per item, a handful of years each.
+    """
+    ratios = summary.select(
+        "dimension",
+        "item",
+        "survey_year",
+        share("have_count", "base_count").alias("have_ratio"),
+        share("want_count", "base_count").alias("want_ratio"),
+    )
+    order = Window.partitionBy("dimension", "item").orderBy("survey_year")
+    moved = ratios.select(
+        "*",
+        F.lag("survey_year").over(order).alias("previous_year"),
+        (F.col("have_ratio") - F.lag("have_ratio").over(order)).alias("have_change"),
+        (F.col("want_ratio") - F.lag("want_ratio").over(order)).alias("want_change"),
+    )
+    label = (
+        F.when(F.col("previous_year").isNull(), F.lit("new"))
+        .when(F.col("have_change") > 0, F.lit("rising"))
+        .when(F.col("have_change") < 0, F.lit("falling"))
+        .otherwise(F.lit("flat"))
+    )
+    return moved.withColumn("movement", label)
+
+
+def admired_and_desired(arrays: DataFrame) -> DataFrame:
+    """Per (dimension, survey_year, item): how many users want to keep it, and how many want it.
+
+    `admired` is the share of the item's users (have) who also name it as
+    wanted; `desired` is the share of all respondents who want it. Both come
+    from one grouping of each respondent's distinct items, with map-side
+    partial counts; `arrays` are `item_arrays` rows of current responses.
+    """
+    marker = F.array(F.lit(None).cast("string"))
+    rows = arrays.where("in_base").select(
+        "dimension",
+        "survey_year",
+        "have_items",
+        "want_items",
+        F.explode(F.concat(F.array_union("have_items", "want_items"), marker)).alias("item"),
+    )
+    has = F.coalesce(F.array_contains("have_items", F.col("item")), F.lit(False))
+    wants = F.coalesce(F.array_contains("want_items", F.col("item")), F.lit(False))
+    counts = rows.groupBy("dimension", "survey_year", "item").agg(
+        F.count_if(has).alias("have_count"),
+        F.count_if(wants).alias("want_count"),
+        F.count_if(has & wants).alias("both_count"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+    base = counts.where(F.col("item").isNull()).select("dimension", "survey_year", F.col("rows").alias("base_count"))
+    items = counts.where(F.col("item").isNotNull()).drop("rows")
+    out = items.join(F.broadcast(base), ["dimension", "survey_year"])
+    return out.select(
+        "dimension",
+        "survey_year",
+        "item",
+        "have_count",
+        "want_count",
+        "both_count",
+        "base_count",
+        share("both_count", "have_count").alias("admired"),
+        share("want_count", "base_count").alias("desired"),
+    )

@@ -357,6 +357,31 @@ VALIDATE_TREND_REQUESTS_SQL = _with(
     _REQUEST_CTES,
 )
 
+ITEM_MOMENTUM_SQL = _with(
+    "ratios",
+    """SELECT dimension, item, survey_year, have_ratio, want_ratio, previous_year, have_change, want_change,
+              CASE WHEN previous_year IS NULL THEN 'new' WHEN have_change > 0 THEN 'rising'
+                   WHEN have_change < 0 THEN 'falling' ELSE 'flat' END AS movement
+       FROM (SELECT dimension, item, survey_year, have_ratio, want_ratio,
+                    lag(survey_year) OVER w AS previous_year,
+                    have_ratio - lag(have_ratio) OVER w AS have_change,
+                    want_ratio - lag(want_ratio) OVER w AS want_change
+             FROM ratios WINDOW w AS (PARTITION BY dimension, item ORDER BY survey_year))""",
+)
+
+ADMIRED_AND_DESIRED_SQL = _with(
+    "summary",
+    """SELECT s.dimension, s.survey_year, s.item, s.have_count, s.want_count, coalesce(b.both_count, 0)::BIGINT AS both_count,
+              s.base_count,
+              CASE WHEN s.have_count > 0 THEN coalesce(b.both_count, 0)::DOUBLE / s.have_count ELSE 0.0 END AS admired,
+              CASE WHEN s.base_count > 0 THEN s.want_count::DOUBLE / s.base_count ELSE 0.0 END AS desired
+       FROM summary s LEFT JOIN (
+         SELECT h.dimension, h.survey_year, h.item, count(*) AS both_count
+         FROM items h JOIN items w ON w.rid = h.rid AND w.item = h.item AND w.side = 'want'
+         WHERE h.side = 'have' GROUP BY h.dimension, h.survey_year, h.item) b
+         ON b.dimension = s.dimension AND b.survey_year = s.survey_year AND b.item = s.item""",
+)
+
 # Queries whose result equals a job's output row for row, keyed by job name.
 REFERENCE_SQL = {
     "current_responses": CURRENT_RESPONSES_SQL,
@@ -388,4 +413,6 @@ REFERENCE_SQL = {
     "answer_trend_requests": ANSWER_TREND_REQUESTS_SQL,
     "stream_trend_requests": ANSWER_TREND_REQUESTS_SQL,
     "validate_trend_requests": VALIDATE_TREND_REQUESTS_SQL,
+    "item_momentum": ITEM_MOMENTUM_SQL,
+    "admired_and_desired": ADMIRED_AND_DESIRED_SQL,
 }

@@ -460,3 +460,20 @@ def personal_advice(spark: SparkSession, folder: str, profile: dict | None = Non
     (aliases,) = _tables(spark, folder, "item_aliases")
     arrays = summary.item_arrays(harmonized_answers(spark, folder), aliases)
     return advise(arrays, stored_summary(spark, folder), SAMPLE_PROFILE if profile is None else profile)
+
+
+def item_momentum(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-over-year share changes of every item, labelled new, rising, falling or flat."""
+    from tallyloom.operators.insights import item_momentum as movement
+
+    return movement(stored_summary(spark, folder))
+
+
+def admired_and_desired(spark: SparkSession, folder: str) -> DataFrame:
+    """Per item and year: share of its users who want to keep it, and share of all who want it."""
+    from tallyloom.operators.insights import admired_and_desired as admiration
+
+    responses, catalog, aliases = _tables(spark, folder, "survey_responses", "question_catalog", "item_aliases")
+    answers = resp.harmonized_answers(responses, catalog, carry=("export_release",))
+    arrays = summary.item_arrays(answers, aliases, carry=("export_release",))
+    return admiration(summary.keep_current_release(arrays, responses))

@@ -39,6 +39,8 @@ JOBS = {
     "validate_trend_requests": jobs.validate_trend_requests,
     "stream_year_counts": jobs.stream_year_counts,
     "stream_trend_requests": jobs.stream_trend_requests,
+    "item_momentum": jobs.item_momentum,
+    "admired_and_desired": jobs.admired_and_desired,
 }
 
 
