@@ -100,12 +100,22 @@ def respondent_items(spark: SparkSession, folder: str) -> DataFrame:
     return summary.respondent_items(harmonized_answers(spark, folder), aliases)
 
 
-def summary_plan(spark: SparkSession, folder: str, dimension: str | None = None) -> DataFrame:
-    """The summary computed from the current tables (not stored), optionally for one dimension."""
+def summary_plan(
+    spark: SparkSession, folder: str, dimension: str | None = None, years: tuple[int, ...] | None = None
+) -> DataFrame:
+    """The summary computed from the current tables (not stored).
+
+    `dimension` limits it to one dimension's catalog entries and aliases;
+    `years` limits it to those survey years, with the filter pushed into the
+    response scan so other years are never read.
+    """
     responses, catalog, aliases = _tables(spark, folder, "survey_responses", "question_catalog", "item_aliases")
     if dimension is not None:
         catalog = catalog.where(F.col("dimension") == dimension)
         aliases = aliases.where(F.col("dimension") == dimension)
+    if years is not None:
+        responses = responses.where(F.col("survey_year").isin(list(years)))
+        catalog = catalog.where(F.col("survey_year").isin(list(years)))
     if aliases.limit(summary.MAX_BROADCAST_ROWS + 1).count() > summary.MAX_BROADCAST_ROWS:
         answers = resp.harmonized_answers(resp.current_responses(responses), catalog)
         return summary.build_summary_by_join(answers, aliases)
@@ -195,7 +205,7 @@ def refresh_summary_years(spark: SparkSession, folder: str, years: tuple[int, ..
         build_stored_summary(spark, folder)
     resp.require_catalog_headers(resp.validate_catalog_headers(responses, catalog))
     years = tuple(sorted(set(int(y) for y in years)))
-    rebuilt = summary_plan(spark, folder).where(F.col("survey_year").isin(list(years)))
+    rebuilt = summary_plan(spark, folder, years=years)
     in_catalog = [(r.dimension, r.survey_year) for r in catalog.where(F.col("survey_year").isin(list(years))).collect()]
     existing = [p for p in store.stored_partitions(spark, path) if p[1] in years]
     store.overwrite_summary_partitions(spark, path, rebuilt, sorted(set(in_catalog) | set(existing)))
