@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import NULL_MARKERS
+from tallyloom.functions.text import NULL_MARKERS, quote_separator
 
 EXPORT_YEAR_PATTERN = r"survey_results_(\d{4})\.csv$"
 FIRST_EXPORT_YEAR = 2012
@@ -32,6 +32,8 @@ SCAN_BLOCK_LINES = 100_000
 # thousands of characters needs no deep backtracking stack.
 CSV_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
 
+EXPORT_FILE_GLOB = "survey_results_*.csv"
+
 BYTE_ORDER_MARK = "﻿"
 REPLACEMENT_CHAR = "�"
 
@@ -53,6 +55,46 @@ def export_year(source_file: F.Column | str = "source_file") -> F.Column:
     return F.when(year != "", year.cast("int"))
 
 
+def read_export_lines(spark: SparkSession, folder: str, file_glob: str = EXPORT_FILE_GLOB) -> DataFrame:
+    """Export files under `folder` (searched recursively) as (source_file, line_no, line) rows.
+
+    Files are read with the text source split on line feeds only, so each
+    line keeps its exact bytes, a trailing carriage return included; no
+    decoding happens here. Large files are read in parallel splits. Line
+    numbers come from a two-level count: lines per (file, split) give each
+    split's offset within its file, and a line's position within its split
+    comes from the row id, which increases in reading order within a split.
+    `source_file` is the path relative to `folder`. The line reader drops
+    a UTF-8 byte-order mark at the start of a file; the parser would drop it
+    anyway, and it never decides the encoding.
+    """
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(folder)
+    base = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(base).toString().rstrip("/")
+    raw = (
+        spark.read.option("lineSep", "\n")
+        .option("pathGlobFilter", file_glob)
+        .option("recursiveFileLookup", "true")
+        .text(folder)
+    )
+    rows = raw.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").cast("binary").alias("line"),
+    )
+    splits = rows.groupBy("_path", "_split").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    before = F.sum("_lines").over(Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = splits.select("_path", "_split", "_first", F.coalesce(before, F.lit(0)).alias("_offset"))
+    numbered = rows.join(offsets, ["_path", "_split"])
+    relative = F.regexp_replace("_path", "^" + quote_separator(base) + "/", "")
+    return numbered.select(
+        relative.alias("source_file"),
+        (F.col("_offset") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
+        "line",
+    )
+
+
 def detect_file_encodings(lines: DataFrame, overrides: dict[str, str] | None = None) -> DataFrame:
     """Per source_file, the first of UTF-8, GBK, Latin-1 that decodes every byte.
 

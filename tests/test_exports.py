@@ -160,3 +160,29 @@ def test_records_split_over_blocks_of_the_prefix_scan(spark):
     large = export_records(lines, detect_file_encodings(lines)).orderBy("record_no").collect()
     assert [tuple(r) for r in small] == [tuple(r) for r in large]
     assert len(small) == 20 and small[0].cells == ["1", "line 1\ntail 2"]
+
+
+def test_reading_export_files_keeps_bytes_and_line_numbers(spark, folder):
+    import os
+    import tempfile
+
+    from tallyloom.sources.exports import read_export_lines
+
+    root = tempfile.mkdtemp(prefix="tallyloom-exports-")
+    table = pq.read_table(f"{folder}/survey_export_lines.parquet").to_pylist()
+    bom = b"\xef\xbb\xbf"
+    expected = {
+        (r["source_file"], r["line_no"], bytes(r["line"])[3:] if r["line_no"] == 1 and bytes(r["line"]).startswith(bom) else bytes(r["line"]))
+        for r in table
+    }
+    for name, data in brute_force.export_files(folder).items():
+        os.makedirs(os.path.dirname(f"{root}/{name}"), exist_ok=True)
+        with open(f"{root}/{name}", "wb") as out:
+            out.write(data)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = {(r.source_file, r.line_no, bytes(r.line)) for r in read_export_lines(spark, root).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == expected
