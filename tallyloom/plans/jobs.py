@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.labels import percent_label, percent_label_whole
+from tallyloom.operators import insights
 from tallyloom.operators import requests as req
 from tallyloom.operators import responses as resp
 from tallyloom.operators import shaping, summary, trends
@@ -22,6 +23,8 @@ from tallyloom.plans import store
 from tallyloom.session import table_path
 from tallyloom.sources import exports
 from tallyloom.sources.tables import read_table, spread_input
+from tallyloom.streaming.trend_requests import run_request_stream
+from tallyloom.streaming.year_counts import run_year_counts_stream
 
 DEFAULT_DIMENSION = "language"
 DEFAULT_NAMED_ITEMS = ("Tallow", "Opaline", "Wren", "tallow", "Tallow", "zzz")
@@ -418,8 +421,6 @@ def summary_from_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_year_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream survey_responses into the stored summary; return it once all rows are read."""
-    from tallyloom.streaming.year_counts import run_year_counts_stream
-
     responses, catalog, aliases = _tables(spark, folder, "survey_responses", "question_catalog", "item_aliases")
     return run_year_counts_stream(
         spark,
@@ -434,8 +435,6 @@ def stream_year_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_trend_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Stream trend_requests, answer each request_id once, set rejected ones aside; return the answers."""
-    from tallyloom.streaming.trend_requests import run_request_stream
-
     requests, catalog = _tables(spark, folder, "trend_requests", "question_catalog")
     answers, _ = run_request_stream(
         spark,
@@ -457,33 +456,25 @@ SAMPLE_PROFILE = {"language": ["Tallow", "Quillon"], "database": ["Ferrous DB"],
 
 def salary_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly pay quartiles per experience band, from current responses."""
-    from tallyloom.operators.insights import salary_analysis as pay_by_year
-
     (responses,) = _tables(spark, folder, "survey_responses")
-    return pay_by_year(resp.current_responses(responses))
+    return insights.salary_analysis(resp.current_responses(responses))
 
 
 def personal_advice(spark: SparkSession, folder: str, profile: dict | None = None) -> DataFrame:
     """Top items to learn next per dimension for a visitor's stack (default: SAMPLE_PROFILE)."""
-    from tallyloom.operators.insights import personal_advice as advise
-
     (aliases,) = _tables(spark, folder, "item_aliases")
     arrays = summary.item_arrays(harmonized_answers(spark, folder), aliases)
-    return advise(arrays, stored_summary(spark, folder), SAMPLE_PROFILE if profile is None else profile)
+    return insights.personal_advice(arrays, stored_summary(spark, folder), SAMPLE_PROFILE if profile is None else profile)
 
 
 def item_momentum(spark: SparkSession, folder: str) -> DataFrame:
     """Year-over-year share changes of every item, labelled new, rising, falling or flat."""
-    from tallyloom.operators.insights import item_momentum as movement
-
-    return movement(stored_summary(spark, folder))
+    return insights.item_momentum(stored_summary(spark, folder))
 
 
 def admired_and_desired(spark: SparkSession, folder: str) -> DataFrame:
     """Per item and year: share of its users who want to keep it, and share of all who want it."""
-    from tallyloom.operators.insights import admired_and_desired as admiration
-
     responses, catalog, aliases = _tables(spark, folder, "survey_responses", "question_catalog", "item_aliases")
     answers = resp.harmonized_answers(responses, catalog, carry=("export_release",))
     arrays = summary.item_arrays(answers, aliases, carry=("export_release",))
-    return admiration(summary.keep_current_release(arrays, responses))
+    return insights.admired_and_desired(summary.keep_current_release(arrays, responses))

@@ -2,7 +2,7 @@
 
 Each micro-batch is merged into two stored tables under a state folder:
 
-* `log/batch_id=N`: the rows of batch N, partitioned by batch. Together they
+* `log/batch_id=N/survey_year=Y`: the rows of batch N by year. Together they
   are the current-responses table in log form: per (survey_year,
   response_id) the rows of the greatest release are the current ones.
 * `counts/snapshot_N`: summary counts after batch N, including one base row
@@ -55,13 +55,15 @@ class YearCountsUpdater:
         if batch_id in committed:
             return
         previous = [v for v in committed if v < batch_id]
-        batch = batch.select("response_id", "survey_year", "export_release", "submitted_at", "cells")
-        batch.write.mode("overwrite").parquet(f"{self.log_path}/batch_id={batch_id}")
-        batch = spread_input(spark.read.parquet(f"{self.log_path}/batch_id={batch_id}"))
+        columns = ["response_id", "survey_year", "export_release", "submitted_at", "cells"]
+        batch.select(*columns).write.mode("overwrite").partitionBy("survey_year").parquet(f"{self.log_path}/batch_id={batch_id}")
+        batch = spread_input(spark.read.parquet(f"{self.log_path}/batch_id={batch_id}").select(*columns))
 
         incoming = batch.groupBy(*RESPONDENT_KEY).agg(F.max("export_release").alias("new_release"))
         if previous:
-            log = spark.read.parquet(self.log_path).where(F.col("batch_id") < batch_id).drop("batch_id")
+            # The log is partitioned by batch and year: earlier batches only, and
+            # (through the semi join on survey_year) only the years this batch touches.
+            log = spark.read.parquet(self.log_path).where(F.col("batch_id") < batch_id).select(*columns)
             touched = log.join(incoming.select(*RESPONDENT_KEY), RESPONDENT_KEY, "left_semi")
             held = touched.groupBy(*RESPONDENT_KEY).agg(F.max("export_release").alias("held_release"))
             releases = incoming.join(held, RESPONDENT_KEY, "left")
