@@ -4,7 +4,8 @@ The input `lines` frame has one row per physical line: `source_file`,
 `line_no` (1-based, line 1 is the header) and `line` (the bytes without the
 line feed). Files can be large, so no step gathers a whole file into one
 task: encodings are tested line by line, and records are found with a
-two-level prefix scan over quote parity.
+two-level scan over quote parity (per block of lines, then per file over
+block summaries).
 """
 
 from __future__ import annotations
@@ -144,25 +145,38 @@ def decoded_lines(lines: DataFrame, encodings: DataFrame) -> DataFrame:
     return joined.select("source_file", "survey_year", "line_no", text.alias("text"))
 
 
-def _exclusive_prefix_sum(df: DataFrame, value: str, out: str, block_lines: int) -> DataFrame:
-    """Per source_file, the sum of `value` over all earlier lines (by line_no).
+def _numbered_lines(text: DataFrame, block_lines: int) -> DataFrame:
+    """Give each decoded line its 0-based record number (the header record is 0).
 
-    Two levels keep every window bounded: block totals get a running sum per
-    file (one row per block), and lines get a running sum within their block.
+    A line starts a record when the number of quote characters before it in
+    its file is even. Lines are cut into blocks of `block_lines`; one
+    windowed pass per (file, block) finds each line's quote parity and
+    running start counts within its block, for both possible parities
+    entering the block. A small per-file pass over the block summaries then
+    fixes each block's entering parity and the starts before it, so the
+    lines cross one shuffle and no window ever holds a whole file.
     """
-    blocked = df.withColumn("_block", F.floor((F.col("line_no") - 1) / F.lit(block_lines)))
-    totals = blocked.groupBy("source_file", "_block").agg(F.sum(value).alias("_block_total"))
-    before_block = F.sum("_block_total").over(
-        Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    quotes = ((F.length("text") - F.length(F.regexp_replace("text", '"', ""))) % 2).cast("int")
+    blocked = text.withColumn("_q", quotes).withColumn("_block", F.floor((F.col("line_no") - 1) / F.lit(block_lines)))
+    in_block = Window.partitionBy("source_file", "_block").orderBy("line_no")
+    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    lines = blocked.withColumn("_p", F.coalesce(F.sum("_q").over(before), F.lit(0)) % 2)
+    lines = lines.withColumn("_even_before", F.coalesce(F.sum(1 - F.col("_p")).over(before), F.lit(0))).withColumn(
+        "_odd_before", F.coalesce(F.sum("_p").over(before), F.lit(0))
     )
-    offsets = totals.select("source_file", "_block", F.coalesce(before_block, F.lit(0)).alias("_offset"))
-    within = F.sum(value).over(
-        Window.partitionBy("source_file", "_block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    scanned = blocked.withColumn("_within", F.coalesce(within, F.lit(0)))
-    return scanned.join(offsets, ["source_file", "_block"]).withColumn(out, F.col("_offset") + F.col("_within")).drop(
-        "_block", "_offset", "_within"
+    blocks = lines.groupBy("source_file", "_block").agg(
+        (F.sum("_q") % 2).alias("_bq"),
+        F.count_if(F.col("_p") == 0).alias("_even"),
+        F.count_if(F.col("_p") == 1).alias("_odd"),
     )
+    per_file = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_enter", F.coalesce(F.sum("_bq").over(per_file), F.lit(0)) % 2)
+    blocks = blocks.withColumn("_starts", F.when(F.col("_enter") == 0, F.col("_even")).otherwise(F.col("_odd")))
+    blocks = blocks.withColumn("_starts_before", F.coalesce(F.sum("_starts").over(per_file), F.lit(0)))
+    joined = lines.join(blocks.select("source_file", "_block", "_enter", "_starts_before"), ["source_file", "_block"])
+    starts_before = F.col("_starts_before") + F.when(F.col("_enter") == 0, F.col("_even_before")).otherwise(F.col("_odd_before"))
+    is_start = ((F.col("_enter") + F.col("_p")) % 2 == 0).cast("long")
+    return joined.select("source_file", "survey_year", "line_no", "text", (starts_before + is_start - 1).alias("record_no"))
 
 
 def export_records(lines: DataFrame, encodings: DataFrame, block_lines: int = SCAN_BLOCK_LINES) -> DataFrame:
@@ -173,12 +187,7 @@ def export_records(lines: DataFrame, encodings: DataFrame, block_lines: int = SC
     The header record (record_no 0) supplies `headers` to the file's data
     records. Cells are unquoted but otherwise exact; markers stay as text.
     """
-    text = decoded_lines(lines, encodings)
-    quotes = (F.length("text") - F.length(F.regexp_replace("text", '"', ""))) % 2
-    parity = _exclusive_prefix_sum(text.withColumn("_q", quotes), "_q", "_quotes_before", block_lines)
-    starts = parity.withColumn("_start", ((F.col("_quotes_before") % 2) == 0).cast("long"))
-    numbered = _exclusive_prefix_sum(starts, "_start", "_starts_before", block_lines)
-    numbered = numbered.withColumn("record_no", F.col("_starts_before") + F.col("_start") - 1)
+    numbered = _numbered_lines(decoded_lines(lines, encodings), block_lines)
     records = numbered.groupBy("source_file", "survey_year", "record_no").agg(
         F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("_parts")
     )
