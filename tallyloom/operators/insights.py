@@ -27,7 +27,7 @@ def years_of_coding(c: F.Column | str) -> F.Column:
     return (
         F.when(c == "Less than 1 year", F.lit(0))
         .when(c == "More than 50 years", F.lit(51))
-        .when(c.rlike("^[0-9]+$"), c.try_cast("int"))
+        .when(c.rlike("^[0-9]+\\z"), c.try_cast("int"))
     )
 
 
@@ -45,7 +45,7 @@ def salary_analysis(responses: DataFrame) -> DataFrame:
     marker) are unreported. One row per (survey_year, experience_band) with
     respondents, reported, min, quartiles, max and mean pay.
     """
-    pay = F.when(F.col("comp_yearly").rlike("^[0-9]+$"), F.col("comp_yearly").try_cast("bigint"))
+    pay = F.when(F.col("comp_yearly").rlike("^[0-9]+\\z"), F.col("comp_yearly").try_cast("bigint"))
     rows = responses.select("survey_year", experience_band(years_of_coding("years_code")).alias("band"), pay.alias("pay"))
     stats = rows.rollup("survey_year", "band").agg(
         F.count(F.lit(1)).alias("respondents"),

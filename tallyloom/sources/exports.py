@@ -141,7 +141,7 @@ def decoded_lines(lines: DataFrame, encodings: DataFrame) -> DataFrame:
     text = F.when(
         (F.col("line_no") == 1) & (F.col("encoding") == "utf-8") & text.startswith(BYTE_ORDER_MARK), F.substring(text, 2, 1 << 30)
     ).otherwise(text)
-    text = F.regexp_replace(text, "\r$", "")
+    text = F.regexp_replace(text, "\r\\z", "")
     return joined.select("source_file", "survey_year", "line_no", text.alias("text"))
 
 
@@ -230,8 +230,8 @@ def record_cells(records: DataFrame) -> DataFrame:
     )
 
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def infer_column_types(cells: DataFrame) -> DataFrame:

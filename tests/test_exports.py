@@ -186,3 +186,29 @@ def test_reading_export_files_keeps_bytes_and_line_numbers(spark, folder):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == expected
+
+
+def test_type_inference_reads_whole_values(spark):
+    from tallyloom.sources.exports import infer_column_types
+
+    cells = spark.createDataFrame(
+        [
+            (2020, "ints", "12"), (2020, "ints", "-3"), (2020, "ints", None),
+            (2020, "reals", "1.5"), (2020, "reals", "2"), (2020, "reals", "1e3"),
+            (2020, "padded", " 12"), (2020, "padded", "4"),
+            (2020, "broken", "12\n"),
+            (2020, "empty", None),
+            (2020, "text", "Go;Rust"),
+        ],
+        "survey_year INT, header STRING, value STRING",
+    )
+    got = {r.header: r.inferred_type for r in infer_column_types(cells).collect()}
+    assert got == {"ints": "BIGINT", "reals": "DOUBLE", "padded": "STRING", "broken": "STRING", "empty": "DOUBLE", "text": "STRING"}
+
+
+def test_only_a_final_carriage_return_is_dropped(spark):
+    from tallyloom.sources.exports import decoded_lines, detect_file_encodings
+
+    lines = lines_frame(spark, {"u/survey_results_2020.csv": [b"a,b\r\r", b"1,2\r"]})
+    got = [r.text for r in decoded_lines(lines, detect_file_encodings(lines)).orderBy("line_no").collect()]
+    assert got == ["a,b\r", "1,2"]
