@@ -54,20 +54,42 @@ def known_dimensions(catalog: DataFrame) -> list[str]:
 
 
 def current_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the responses into the stored current-responses table and return it.
+    """Upsert the responses into the stored current-responses table and return it."""
+    (responses,) = _tables(spark, folder, "survey_responses")
+    return upsert_current_responses(spark, responses, _store(spark, folder, "current_responses"))
+
 
-    The stored table is a numbered snapshot: the merged rows are written as a
-    new snapshot before it becomes current, so a rerun or a lost executor
-    never leaves a half-merged table, and merging the same rows again
-    changes nothing.
+def upsert_current_responses(spark: SparkSession, incoming: DataFrame, root: str) -> DataFrame:
+    """Merge `incoming` response rows into the current-responses table at `root`.
+
+    The table keeps numbered snapshots per survey year
+    (`<root>/survey_year=Y/snapshot_N`). Only the years present in the
+    incoming rows are read, merged by (survey_year, response_id) and written
+    as their next snapshot; other years are untouched. A snapshot is
+    complete before it becomes current, so a lost executor never leaves a
+    half-merged year, and merging the same rows again changes nothing.
     """
-    (responses,) = _tables(spark, folder, "survey_responses")
-    root = _store(spark, folder, "current_responses")
-    previous = store.latest_snapshot(spark, root)
-    incoming = resp.current_responses(responses)
-    merged = incoming if previous is None else resp.merge_releases(spark.read.parquet(previous), incoming)
-    path = store.write_snapshot(merged, root)
-    return spark.read.parquet(path)
+    incoming = resp.current_responses(incoming)
+    years = sorted(r.survey_year for r in incoming.select("survey_year").distinct().collect())
+
+    def merge_year(year: int) -> None:
+        year_root = f"{root}/survey_year={year}"
+        rows = incoming.where(F.col("survey_year") == year)
+        previous = store.latest_snapshot(spark, year_root)
+        merged = rows if previous is None else resp.merge_releases(spark.read.parquet(previous), rows)
+        store.write_snapshot(merged, year_root)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(len(years), MAX_CONCURRENT_WRITES))) as pool:
+        list(pool.map(merge_year, years))
+    return read_current_responses(spark, root)
+
+
+def read_current_responses(spark: SparkSession, root: str) -> DataFrame:
+    """The current-responses table: the latest snapshot of every stored year."""
+    paths = [p for p in (store.latest_snapshot(spark, y) for y in store.child_folders(spark, root, "survey_year=")) if p]
+    if not paths:
+        raise ValueError(f"no current responses stored under {root}")
+    return spark.read.parquet(*paths)
 
 
 def harmonized_answers(spark: SparkSession, folder: str) -> DataFrame:

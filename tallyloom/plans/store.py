@@ -3,8 +3,9 @@
 The summary is stored as Parquet partitioned by dimension and survey_year,
 so queries on one dimension read only its folders and a refresh rewrites
 only the years it rebuilds. Tables that a job reads and rewrites in one
-step (the current-responses upsert, streaming state) are written as
-numbered snapshots: a new snapshot is complete before it becomes current.
+step (the current-responses upsert, per survey year, and streaming state)
+are written as numbered snapshots: a new snapshot is complete before it
+becomes current.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, IntegerType
 
 SUMMARY_SCHEMA = StructType(
@@ -127,6 +127,19 @@ def snapshot_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
+def child_folders(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Sub-folders of `root` whose names start with `prefix`, sorted."""
+    fs, jroot = _fs(spark, root)
+    if not fs.exists(jroot):
+        return []
+    out = []
+    for status in fs.listStatus(jroot):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            out.append(f"{root.rstrip('/')}/{name}")
+    return sorted(out)
+
+
 def snapshot_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/snapshot_{version:08d}"
 
@@ -145,9 +158,3 @@ def write_snapshot(df: DataFrame, root: str, version: int | None = None) -> str:
     path = snapshot_path(root, version)
     df.write.mode("overwrite").parquet(path)
     return path
-
-
-def hash_rows(df: DataFrame) -> int:
-    """An order-insensitive fingerprint of a frame's rows (for idempotency checks)."""
-    row = df.select(F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h"), F.count(F.lit(1)).alias("n")).first()
-    return hash((row.h, row.n))

@@ -153,3 +153,21 @@ def test_request_stream_answers_each_request_once_across_restarts(spark, small_f
     key = lambda r: repr(tuple(r))
     assert sorted(answers.collect(), key=key) == sorted(batch_answers.collect(), key=key)
     assert sorted(rejected.collect(), key=key) == sorted(statuses.where("status != 'ok'").collect(), key=key)
+
+
+def test_upsert_rewrites_only_the_years_it_touches(spark, small_folder, scratch):
+    from pyspark.sql import functions as F
+
+    from tallyloom.plans import store
+
+    responses = spark.read.parquet(f"{small_folder}/survey_responses.parquet")
+    root = f"{scratch}/current"
+    first = responses.where(F.col("export_release") == 1)
+    jobs.upsert_current_responses(spark, first, root)
+    corrections = responses.where((F.col("export_release") == 2) & (F.col("survey_year") == 2021))
+    merged = jobs.upsert_current_responses(spark, corrections, root)
+    versions = {y.rsplit("=", 1)[1]: store.snapshot_versions(spark, y) for y in store.child_folders(spark, root, "survey_year=")}
+    assert versions.pop("2021") == [1, 2]
+    assert all(v == [1] for v in versions.values())
+    expected = resp.current_responses(first.unionByName(corrections))
+    assert {tuple(map(str, r)) for r in merged.collect()} == {tuple(map(str, r)) for r in expected.collect()}
