@@ -45,8 +45,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_summary(summary: DataFrame, path: str) -> None:
-    """Replace the stored summary at `path`, partitioned by dimension and year."""
-    summary.select(*SUMMARY_COLUMNS).write.mode("overwrite").partitionBy("dimension", "survey_year").parquet(path)
+    """Replace the stored summary at `path`, partitioned by dimension and year.
+
+    The rebalance hint groups each (dimension, year) into few files, while
+    adaptive execution still splits a year too large for one task.
+    """
+    rows = summary.select(*SUMMARY_COLUMNS).hint("rebalance", "dimension", "survey_year")
+    rows.write.mode("overwrite").partitionBy("dimension", "survey_year").parquet(path)
 
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame:
