@@ -45,8 +45,9 @@ def salary_analysis(responses: DataFrame) -> DataFrame:
     marker) are unreported. One row per (survey_year, experience_band) with
     respondents, reported, min, quartiles, max and mean pay.
     """
-    pay = F.when(F.col("comp_yearly").rlike("^[0-9]+\\z"), F.col("comp_yearly").try_cast("bigint"))
-    rows = responses.select("survey_year", experience_band(years_of_coding("years_code")).alias("band"), pay.alias("pay"))
+    rows = responses.select(
+        "survey_year", experience_band(years_of_coding("years_code")).alias("band"), pay_amount("comp_yearly").alias("pay")
+    )
     stats = rows.rollup("survey_year", "band").agg(
         F.count(F.lit(1)).alias("respondents"),
         F.count("pay").alias("reported"),
@@ -71,36 +72,61 @@ def salary_analysis(responses: DataFrame) -> DataFrame:
     )
 
 
+def pay_amount(c: F.Column | str = "comp_yearly") -> F.Column:
+    """Yearly pay as a number when the text is all digits, else NULL (the NA marker)."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.when(c.rlike("^[0-9]+\\z"), c.try_cast("bigint"))
+
+
 def personal_advice(
-    arrays: DataFrame, summary: DataFrame, profile: Mapping[str, Sequence[str]], per_dimension: int = ADVICE_PER_DIMENSION
+    arrays: DataFrame,
+    summary: DataFrame,
+    profile: Mapping[str, Sequence[str]],
+    years_code: int | None = None,
+    per_dimension: int = ADVICE_PER_DIMENSION,
 ) -> DataFrame:
-    """Items to learn next, per dimension, for a visitor who uses the items in `profile`.
+    """Items to learn next, per dimension, for a visitor with the stack in `profile`.
 
     Peers are the respondents of a dimension's latest year who have worked
     with any of the visitor's items there (everyone, when the visitor names
-    none). Each item the visitor does not use is scored by the share of
-    peers who want to work with it; `lift` compares that with all
-    respondents, and `have_growth` is its change in have share since the
-    previous year with data. `arrays` are `item_arrays` rows.
+    none) and, when `years_code` is given, share the visitor's experience
+    band. Each item the visitor does not use is scored by the share of peers
+    who want to work with it; `lift` compares that with all respondents,
+    `have_growth` is its change in have share since the previous year with
+    data, and `user_median_pay` is the median pay of peers who already work
+    with it, next to `peer_median_pay` for all peers. `arrays` are
+    `item_arrays` rows carrying `years_code` and `comp_yearly`.
     """
     spark = arrays.sparkSession
     entries = [(d, sorted(set(items))) for d, items in profile.items()]
-    known = spark.createDataFrame(entries, "dimension string, known array<string>") if entries else None
+    known = spark.createDataFrame(entries, "dimension string, known array<string>")
     latest = summary.groupBy("dimension").agg(F.max("survey_year").alias("survey_year"))
     rows = arrays.where("in_base").join(F.broadcast(latest), ["dimension", "survey_year"], "left_semi")
-    if known is not None:
-        rows = rows.join(F.broadcast(known), "dimension", "left")
-    else:
-        rows = rows.withColumn("known", F.lit(None).cast("array<string>"))
+    rows = rows.join(F.broadcast(known), "dimension", "left")
     is_peer = F.coalesce(F.arrays_overlap("have_items", "known"), F.lit(False)) | F.coalesce(F.size("known") == 0, F.lit(True))
-    peers = rows.where(is_peer)
+    if years_code is not None:
+        band = experience_band(F.lit(years_code))
+        is_peer = is_peer & (experience_band(years_of_coding("years_code")) == band)
+    peers = rows.where(is_peer).withColumn("pay", pay_amount("comp_yearly"))
     marker = F.array(F.lit(None).cast("string"))
-    wanted = peers.select("dimension", "survey_year", "known", F.explode(F.concat("want_items", marker)).alias("item"))
-    counts = wanted.groupBy("dimension", "survey_year", "item").agg(
-        F.count(F.lit(1)).alias("peer_wants"), F.first("known").alias("known")
+    candidates = F.concat(F.array_union("want_items", "have_items"), marker)
+    per_item = peers.select(
+        "dimension", "survey_year", "known", "want_items", "have_items", "pay", F.explode(candidates).alias("item")
+    )
+    wants = F.coalesce(F.array_contains("want_items", F.col("item")), F.lit(False))
+    has = F.coalesce(F.array_contains("have_items", F.col("item")), F.lit(False))
+    counts = per_item.groupBy("dimension", "survey_year", "item").agg(
+        F.count_if(wants).alias("peer_wants"),
+        F.count(F.lit(1)).alias("rows"),
+        F.percentile_approx(F.when(has | F.col("item").isNull(), F.col("pay")), 0.5, PAY_ACCURACY).alias("median_pay"),
+        F.first("known").alias("known"),
+    )
+    peer_base = counts.where(F.col("item").isNull()).select(
+        "dimension", F.col("rows").alias("peer_respondents"), F.col("median_pay").alias("peer_median_pay")
+    )
+    counts = counts.where(
+        F.col("item").isNotNull() & (F.col("peer_wants") > 0) & ~F.coalesce(F.array_contains("known", F.col("item")), F.lit(False))
     )
-    peer_base = counts.where(F.col("item").isNull()).select("dimension", F.col("peer_wants").alias("peer_respondents"))
-    counts = counts.where(F.col("item").isNotNull() & ~F.coalesce(F.array_contains("known", F.col("item")), F.lit(False)))
     ratios = summary.select(
         "dimension", "item", "survey_year", share("have_count", "base_count").alias("have_ratio"),
         share("want_count", "base_count").alias("want_ratio"),
@@ -125,6 +151,8 @@ def personal_advice(
         "lift",
         "have_ratio",
         "have_growth",
+        F.col("median_pay").alias("user_median_pay"),
+        "peer_median_pay",
     )
 
 

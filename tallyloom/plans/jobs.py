@@ -472,8 +472,9 @@ def stream_trend_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 # Pay and advice
 
-# A sample visitor profile: the items this visitor already works with.
-SAMPLE_PROFILE = {"language": ["Tallow", "Quillon"], "database": ["Ferrous DB"], "platform": ["Harbor Linux"]}
+# A sample visitor: the items this visitor already works with, and years of coding.
+SAMPLE_PROFILE = {"language": ["Tallow", "Quillon"], "database": ["Ferrous DB"], "webframe": ["Spindle.js"]}
+SAMPLE_YEARS_CODE = 8
 
 
 def salary_analysis(spark: SparkSession, folder: str) -> DataFrame:
@@ -482,11 +483,16 @@ def salary_analysis(spark: SparkSession, folder: str) -> DataFrame:
     return insights.salary_analysis(resp.current_responses(responses))
 
 
-def personal_advice(spark: SparkSession, folder: str, profile: dict | None = None) -> DataFrame:
-    """Top items to learn next per dimension for a visitor's stack (default: SAMPLE_PROFILE)."""
-    (aliases,) = _tables(spark, folder, "item_aliases")
-    arrays = summary.item_arrays(harmonized_answers(spark, folder), aliases)
-    return insights.personal_advice(arrays, stored_summary(spark, folder), SAMPLE_PROFILE if profile is None else profile)
+def personal_advice(
+    spark: SparkSession, folder: str, profile: dict | None = None, years_code: int | None = SAMPLE_YEARS_CODE
+) -> DataFrame:
+    """Top items to learn next per dimension for a visitor's stack and experience (default: the sample visitor)."""
+    responses, catalog, aliases = _tables(spark, folder, "survey_responses", "question_catalog", "item_aliases")
+    carry = ("export_release", "years_code", "comp_yearly")
+    answers = resp.harmonized_answers(responses, catalog, carry=carry)
+    arrays = summary.keep_current_release(summary.item_arrays(answers, aliases, carry=carry), responses)
+    chosen = SAMPLE_PROFILE if profile is None else profile
+    return insights.personal_advice(arrays, stored_summary(spark, folder), chosen, years_code)
 
 
 def item_momentum(spark: SparkSession, folder: str) -> DataFrame:
