@@ -152,13 +152,18 @@ def summary_plan(
 def build_stored_summary(spark: SparkSession, folder: str) -> str:
     """Validate catalogued headers, then write the summary by dimension and year.
 
-    Validation runs before anything is written, so a missing header fails
-    the build with the table untouched.
+    The header check and the (checkpointed) counts are independent reads,
+    so they run side by side; the write waits for the check, so a missing
+    header fails the build with the table untouched.
     """
     responses, catalog = _tables(spark, folder, "survey_responses", "question_catalog")
-    resp.require_catalog_headers(resp.validate_catalog_headers(responses, catalog))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        checked = pool.submit(lambda: resp.require_catalog_headers(resp.validate_catalog_headers(responses, catalog)))
+        counted = pool.submit(summary_plan, spark, folder)
+        checked.result()
+        rows = counted.result()
     path = _store(spark, folder, "summary")
-    store.write_summary(summary_plan(spark, folder), path)
+    store.write_summary(rows, path)
     return path
 
 

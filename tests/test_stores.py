@@ -171,3 +171,19 @@ def test_upsert_rewrites_only_the_years_it_touches(spark, small_folder, scratch)
     assert all(v == [1] for v in versions.values())
     expected = resp.current_responses(first.unionByName(corrections))
     assert {tuple(map(str, r)) for r in merged.collect()} == {tuple(map(str, r)) for r in expected.collect()}
+
+
+def test_unknown_dimensions_are_errors(spark, small_folder):
+    with pytest.raises(ValueError, match="valid dimensions"):
+        jobs.scan_dimension(spark, small_folder, " language")
+    with pytest.raises(ValueError, match="unknown dimension"):
+        jobs.dimension_summary(spark, small_folder, "salary")
+    assert jobs.scan_dimension(spark, small_folder, "LANGUAGE").select("dimension").distinct().collect()[0][0] == "language"
+
+
+def test_command_line_runs_a_job(spark, small_folder, scratch, capsys):
+    from tallyloom.__main__ import job_names, main
+
+    assert "trend_series" in job_names() and "all_dimension_summary" in job_names()
+    main(["latest_year", small_folder, "--out", f"{scratch}/latest"])
+    assert spark.read.parquet(f"{scratch}/latest").count() == 7
