@@ -35,11 +35,14 @@ def with_alias_map(answers: DataFrame, aliases: DataFrame) -> DataFrame:
     """Attach each row's own dimension's alias map (NULL when it has none).
 
     Keying the lookup by dimension means one dimension's aliases never apply
-    to another's tokens. The maps hold one row per dimension and are
-    broadcast after a size check; `build_summary` checks the alias count
-    first and takes a join-based path for alias tables too large for that.
+    to another's tokens. The maps hold one row per dimension; they are
+    broadcast when the alias table has at most MAX_BROADCAST_ROWS entries
+    (the bound is on entries, since one map row holds a whole dimension).
+    `build_summary` takes a join-based path for alias tables above it.
     """
-    return answers.join(broadcast_if_small(alias_maps(aliases)), "dimension", "left")
+    maps = alias_maps(aliases)
+    small = aliases.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+    return answers.join(F.broadcast(maps) if small else maps, "dimension", "left")
 
 
 def item_arrays(answers: DataFrame, aliases: DataFrame, separator: str = ";", carry: tuple[str, ...] = ()) -> DataFrame:
