@@ -101,7 +101,9 @@ def item_counts(arrays: DataFrame, weight: F.Column | None = None) -> DataFrame:
     exploded = arrays.where("in_base").select(
         "dimension", "survey_year", "have_items", "want_items", w.cast("bigint").alias("_w"), F.explode(items).alias("item")
     )
-    side = lambda items_col: F.coalesce(F.array_contains(items_col, F.col("item")), F.lit(False)).cast("bigint")
+    def side(items_col: str) -> F.Column:
+        return F.coalesce(F.array_contains(items_col, F.col("item")), F.lit(False)).cast("bigint")
+
     return exploded.groupBy("dimension", "survey_year", "item").agg(
         F.sum(side("have_items") * F.col("_w")).cast("bigint").alias("have_count"),
         F.sum(side("want_items") * F.col("_w")).cast("bigint").alias("want_count"),
