@@ -36,7 +36,12 @@ CSV_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
 EXPORT_FILE_GLOB = "survey_results_*.csv"
 
 BYTE_ORDER_MARK = "﻿"
-REPLACEMENT_CHAR = "�"
+
+# Characters in Java's GBK decoding that mark a byte sequence the GBK code
+# table does not define: the replacement character, the Private Use Area
+# U+E000-U+F8FF (Java maps the user-defined double-byte areas there) and the
+# euro sign (Java maps the undefined pair A2 E3 to it).
+GBK_REJECTED = "[\\uFFFD\\uE000-\\uF8FF\\u20AC]"
 
 
 def enable_legacy_charsets(spark: SparkSession) -> None:
@@ -102,14 +107,15 @@ def detect_file_encodings(lines: DataFrame, overrides: dict[str, str] | None = N
     A line feed byte is never part of a multi-byte character in UTF-8 or GBK,
     so a file decodes exactly when each of its lines does; the test is a
     per-line check folded with `bool_and`, never a whole-file string. A
-    leading byte-order mark is valid UTF-8. `overrides` maps file names to a
+    leading byte-order mark is valid UTF-8. GBK validity is read from Java's
+    decoder output (see GBK_REJECTED). `overrides` maps file names to a
     forced encoding.
     """
     enable_legacy_charsets(lines.sparkSession)
     checks = lines.select(
         "source_file",
         F.is_valid_utf8(F.col("line").cast("string")).alias("utf8_ok"),
-        (F.instr(F.decode("line", "GBK"), REPLACEMENT_CHAR) == 0).alias("gbk_ok"),
+        (~F.decode("line", "GBK").rlike(GBK_REJECTED)).alias("gbk_ok"),
     )
     per_file = checks.groupBy("source_file").agg(F.bool_and("utf8_ok").alias("utf8_ok"), F.bool_and("gbk_ok").alias("gbk_ok"))
     detected = F.when(F.col("utf8_ok"), F.lit("utf-8")).when(F.col("gbk_ok"), F.lit("gbk")).otherwise(F.lit("latin-1"))

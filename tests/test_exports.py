@@ -212,3 +212,23 @@ def test_only_a_final_carriage_return_is_dropped(spark):
     lines = lines_frame(spark, {"u/survey_results_2020.csv": [b"a,b\r\r", b"1,2\r"]})
     got = [r.text for r in decoded_lines(lines, detect_file_encodings(lines)).orderBy("line_no").collect()]
     assert got == ["a,b\r", "1,2"]
+
+
+def test_gbk_check_agrees_with_python_on_every_double_byte_pair(spark):
+    from pyspark.sql import functions as F
+
+    from tallyloom.sources.exports import GBK_REJECTED, enable_legacy_charsets
+
+    enable_legacy_charsets(spark)
+    pairs = [bytes([b]) for b in range(0x80, 0x100)] + [bytes([a, b]) for a in range(0x81, 0xFF) for b in range(0x30, 0x100)]
+
+    def valid(data: bytes) -> bool:
+        try:
+            data.decode("gbk")
+            return True
+        except UnicodeDecodeError:
+            return False
+
+    df = spark.createDataFrame([(bytearray(p), valid(p)) for p in pairs], "b BINARY, expected BOOLEAN")
+    wrong = df.where((~F.decode("b", "GBK").rlike(GBK_REJECTED)) != F.col("expected"))
+    assert wrong.count() == 0
