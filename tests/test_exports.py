@@ -232,3 +232,21 @@ def test_gbk_check_agrees_with_python_on_every_double_byte_pair(spark):
     df = spark.createDataFrame([(bytearray(p), valid(p)) for p in pairs], "b BINARY, expected BOOLEAN")
     wrong = df.where((~F.decode("b", "GBK").rlike(GBK_REJECTED)) != F.col("expected"))
     assert wrong.count() == 0
+
+
+def test_utf8_check_agrees_with_python_on_edge_sequences(spark):
+    from pyspark.sql import functions as F
+
+    cases = [bytes([a]) for a in range(256)] + [bytes([a, b]) for a in range(0xC0, 0x100) for b in range(0x70, 0x100)]
+    cases += [b"\xed\xa0\x80", b"\xed\xbf\xbf", b"\xf4\x90\x80\x80", b"\xf0\x80\x80\x80", b"\xf0\x90\x80\x80"]
+    cases += [b"\xf4\x8f\xbf\xbf", b"\xe0\x80\x80", b"\xe0\xa0\x80", b"\xef\xbb\xbfabc", b"\xc0\x80", b"\xc2\x80"]
+
+    def valid(data: bytes) -> bool:
+        try:
+            data.decode("utf-8")
+            return True
+        except UnicodeDecodeError:
+            return False
+
+    df = spark.createDataFrame([(bytearray(c), valid(c)) for c in cases], "b BINARY, expected BOOLEAN")
+    assert df.where(F.is_valid_utf8(F.col("b").cast("string")) != F.col("expected")).count() == 0
