@@ -27,11 +27,12 @@ _JAVA_CHARSETS = {"utf-8": "UTF-8", "gbk": "GBK", "latin-1": "ISO-8859-1"}
 # each file contributes one row per block to the block-offset window.
 SCAN_BLOCK_LINES = 100_000
 
-# One CSV field after a comma or the record start: a quoted field with
-# doubled quotes, or an unquoted run up to the next comma. The possessive
-# quantifiers make the matcher step over whole runs of text, so a cell of
-# thousands of characters needs no deep backtracking stack.
-CSV_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# One CSV field after its leading comma (records are matched with a comma
+# put in front, so no match is ever empty and no field is skipped): a quoted
+# field with doubled quotes, or an unquoted run up to the next comma. The
+# possessive quantifiers make the matcher step over whole runs of text, so a
+# cell of thousands of characters needs no deep backtracking stack.
+CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 EXPORT_FILE_GLOB = "survey_results_*.csv"
 
@@ -203,7 +204,7 @@ def export_records(lines: DataFrame, encodings: DataFrame, block_lines: int = SC
         "record_no",
         F.array_join(F.transform("_parts", lambda p: p["text"]), "\n").alias("record"),
     )
-    fields = F.regexp_extract_all("record", F.lit(CSV_FIELD), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("record")), F.lit(CSV_FIELD), 1)
     unquoted = F.transform(
         fields,
         lambda f: F.when(

@@ -250,3 +250,12 @@ def test_utf8_check_agrees_with_python_on_edge_sequences(spark):
 
     df = spark.createDataFrame([(bytearray(c), valid(c)) for c in cases], "b BINARY, expected BOOLEAN")
     assert df.where(F.is_valid_utf8(F.col("b").cast("string")) != F.col("expected")).count() == 0
+
+
+def test_empty_first_and_last_fields_are_kept(spark):
+    from tallyloom.sources.exports import detect_file_encodings, export_records
+
+    # A made-up export whose records start or end with empty cells.
+    lines = lines_frame(spark, {"u/survey_results_2020.csv": [b"a,b,c", b",,", b",x,", b'"",,""', b"y,,"]})
+    got = [r.cells for r in export_records(lines, detect_file_encodings(lines)).orderBy("record_no").collect()]
+    assert got == [["", "", ""], ["", "x", ""], ["", "", ""], ["y", "", ""]]

@@ -41,3 +41,37 @@ def test_counts_match_python_and_ignore_row_order(spark, rows, seed):
     assert got == expected
     for _, _, _, have, want, base in got:
         assert 0 <= have <= base and 0 <= want <= base and have + want >= 1
+
+
+field = st.text(alphabet=st.sampled_from(list('ab ,"\n;é中')), max_size=6)
+
+
+def csv_bytes(rows: list[list[str]], crlf: bool) -> list[bytes]:
+    """The physical lines of a CSV file written with minimal quoting."""
+    import csv
+    import io
+
+    out = io.StringIO()
+    csv.writer(out, lineterminator="\r\n" if crlf else "\n").writerows(rows)
+    text = out.getvalue()
+    return [line.encode("utf-8") for line in text.split("\n")[:-1]]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    body=st.lists(st.lists(field, min_size=3, max_size=3), min_size=1, max_size=8),
+    crlf=st.booleans(),
+    block=st.integers(1, 4),
+)
+def test_records_match_python_csv_for_random_files(spark, body, crlf, block):
+    from tallyloom.sources.exports import detect_file_encodings, export_records
+
+    rows = [["h1", "h2", "h3"]] + body
+    lines = csv_bytes(rows, crlf)
+    frame = spark.createDataFrame(
+        [("u/survey_results_2020.csv", i + 1, bytearray(b)) for i, b in enumerate(lines)], "source_file STRING, line_no BIGINT, line BINARY"
+    )
+    got = export_records(frame, detect_file_encodings(frame), block_lines=block).orderBy("record_no").collect()
+    expected = [[cell.replace("\r\n", "\n") for cell in row] for row in body]
+    assert [r.cells for r in got] == expected
+    assert all(r.headers == ["h1", "h2", "h3"] for r in got)
