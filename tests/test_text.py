@@ -31,3 +31,18 @@ def test_helpers_on_tricky_values(spark):
 def test_split_on_a_white_space_separator(spark):
     df = spark.createDataFrame([("a\tb \t c\t\t",)], "v STRING")
     assert df.select(split_tokens("v", "\t")).first()[0] == ["a", "b", "c"]
+
+
+def test_percent_labels_round_the_exact_binary_value_half_up(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from tallyloom.functions.labels import percent_label, percent_label_whole
+
+    ratios = sorted({c / b for b in range(1, 301) for c in range(0, b + 1)})
+    df = spark.createDataFrame([(r,) for r in ratios], "r DOUBLE")
+    got = [(r[0], r[1]) for r in df.orderBy("r").select(percent_label("r"), percent_label_whole("r")).collect()]
+    expected = []
+    for r in ratios:
+        v = Decimal(r * 100)
+        expected.append((f"{v.quantize(Decimal('0.1'), ROUND_HALF_UP)}%", f"{v.quantize(Decimal('1'), ROUND_HALF_UP)}%"))
+    assert got == expected
