@@ -187,3 +187,27 @@ def test_command_line_runs_a_job(spark, small_folder, scratch, capsys):
     assert "trend_series" in job_names() and "all_dimension_summary" in job_names()
     main(["latest_year", small_folder, "--out", f"{scratch}/latest"])
     assert spark.read.parquet(f"{scratch}/latest").count() == 7
+
+
+@pytest.mark.parametrize("seed", [7, 11])
+def test_stream_matches_batch_summary_for_random_arrival_orders(spark, small_folder, scratch, seed):
+    import random
+
+    table = pq.read_table(f"{small_folder}/survey_responses.parquet")
+    order = list(range(table.num_rows))
+    rng = random.Random(seed)
+    rng.shuffle(order)
+    cuts = sorted(rng.sample(range(1, table.num_rows), rng.randint(2, 5)))
+    bounds = [0] + cuts + [table.num_rows]
+    shuffled = table.take(order)
+    parts = [shuffled.slice(a, b - a) for a, b in zip(bounds, bounds[1:])]
+    source = f"{scratch}/random-{seed}"
+    os.makedirs(source)
+    write_parts(shuffled, source, parts)
+    catalog = spark.read.parquet(f"{small_folder}/question_catalog.parquet")
+    aliases = spark.read.parquet(f"{small_folder}/item_aliases.parquet")
+    schema = spark.read.parquet(f"{small_folder}/survey_responses.parquet").schema
+    result = run_year_counts_stream(
+        spark, source, "survey_responses_part_*.parquet", schema, catalog, aliases, f"{scratch}/state-{seed}", 1
+    )
+    assert summary_set(result) == batch_summary(spark, small_folder)
