@@ -144,9 +144,21 @@ def summary_plan(
     if aliases.limit(summary.MAX_BROADCAST_ROWS + 1).count() > summary.MAX_BROADCAST_ROWS:
         answers = resp.harmonized_answers(resp.current_responses(responses), catalog)
         return summary.build_summary_by_join(answers, aliases)
-    answers = resp.harmonized_answers(responses, catalog, carry=("export_release",))
-    arrays = summary.item_arrays(answers, aliases, carry=("export_release",))
-    return summary.summarize_items(summary.keep_current_release(arrays, responses))
+    return summary.summarize_items(current_item_arrays(responses, catalog, aliases))
+
+
+def current_item_arrays(
+    responses: DataFrame, catalog: DataFrame, aliases: DataFrame, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """`item_arrays` rows of the current release of each respondent.
+
+    Answers are projected and turned into item arrays first, and the
+    latest-release filter runs on those compact rows, so the shuffle it
+    needs never carries the responses' full cells.
+    """
+    keep = ("export_release", *[c for c in carry if c != "export_release"])
+    answers = resp.harmonized_answers(responses, catalog, carry=keep)
+    return summary.keep_current_release(summary.item_arrays(answers, aliases, carry=keep), responses)
 
 
 def build_stored_summary(spark: SparkSession, folder: str) -> str:
@@ -493,9 +505,7 @@ def personal_advice(
 ) -> DataFrame:
     """Top items to learn next per dimension for a visitor's stack and experience (default: the sample visitor)."""
     responses, catalog, aliases = _tables(spark, folder, "survey_responses", "question_catalog", "item_aliases")
-    carry = ("export_release", "years_code", "comp_yearly")
-    answers = resp.harmonized_answers(responses, catalog, carry=carry)
-    arrays = summary.keep_current_release(summary.item_arrays(answers, aliases, carry=carry), responses)
+    arrays = current_item_arrays(responses, catalog, aliases, carry=("years_code", "comp_yearly"))
     chosen = SAMPLE_PROFILE if profile is None else profile
     return insights.personal_advice(arrays, stored_summary(spark, folder), chosen, years_code)
 
@@ -508,6 +518,4 @@ def item_momentum(spark: SparkSession, folder: str) -> DataFrame:
 def admired_and_desired(spark: SparkSession, folder: str) -> DataFrame:
     """Per item and year: share of its users who want to keep it, and share of all who want it."""
     responses, catalog, aliases = _tables(spark, folder, "survey_responses", "question_catalog", "item_aliases")
-    answers = resp.harmonized_answers(responses, catalog, carry=("export_release",))
-    arrays = summary.item_arrays(answers, aliases, carry=("export_release",))
-    return insights.admired_and_desired(summary.keep_current_release(arrays, responses))
+    return insights.admired_and_desired(current_item_arrays(responses, catalog, aliases))
