@@ -94,7 +94,10 @@ def read_export_lines(spark: SparkSession, folder: str, file_glob: str = EXPORT_
     before = F.sum("_lines").over(Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1))
     offsets = splits.select("_path", "_split", "_first", F.coalesce(before, F.lit(0)).alias("_offset"))
     numbered = rows.join(offsets, ["_path", "_split"])
-    relative = F.regexp_replace("_path", "^" + quote_separator(base) + "/", "")
+    # File paths come back percent-encoded; decode them (protecting a literal
+    # '+' from url_decode), then strip the folder's qualified path.
+    decoded = F.url_decode(F.regexp_replace("_path", "\\+", "%2B"))
+    relative = F.regexp_replace(decoded, "^" + quote_separator(base) + "/", "")
     return numbered.select(
         relative.alias("source_file"),
         (F.col("_offset") + F.col("_id") - F.col("_first") + 1).alias("line_no"),

@@ -259,3 +259,17 @@ def test_empty_first_and_last_fields_are_kept(spark):
     lines = lines_frame(spark, {"u/survey_results_2020.csv": [b"a,b,c", b",,", b",x,", b'"",,""', b"y,,"]})
     got = [r.cells for r in export_records(lines, detect_file_encodings(lines)).orderBy("record_no").collect()]
     assert got == [["", "", ""], ["", "x", ""], ["", "", ""], ["y", "", ""]]
+
+
+def test_export_file_names_with_spaces_and_plus_signs(spark):
+    import os
+    import tempfile
+
+    from tallyloom.sources.exports import read_export_lines
+
+    root = tempfile.mkdtemp(prefix="tallyloom exports+")
+    os.makedirs(f"{root}/up load/a+b")
+    with open(f"{root}/up load/a+b/survey_results_2020.csv", "wb") as out:
+        out.write(b"id,v\n1,x\n")
+    got = sorted((r.source_file, r.line_no) for r in read_export_lines(spark, root).collect())
+    assert got == [("up load/a+b/survey_results_2020.csv", 1), ("up load/a+b/survey_results_2020.csv", 2)]
