@@ -39,6 +39,8 @@ def test_counts_match_python_and_ignore_row_order(spark, rows, seed):
     answers = spark.createDataFrame(data, ANSWERS_SCHEMA).repartition(1 + seed % 3)
     got = {tuple(r) for r in summary.build_summary(answers, aliases).collect()}
     assert got == expected
+    by_join = {tuple(r) for r in summary.build_summary(answers, aliases, max_broadcast_aliases=0).collect()}
+    assert by_join == expected
     for _, _, _, have, want, base in got:
         assert 0 <= have <= base and 0 <= want <= base and have + want >= 1
 
