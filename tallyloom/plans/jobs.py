@@ -93,21 +93,25 @@ def read_current_responses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def harmonized_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current response projected onto every catalogued dimension of its year: raw have and want text."""
     responses, catalog = _tables(spark, folder, "survey_responses", "question_catalog")
     return resp.harmonized_answers(resp.current_responses(responses), catalog)
 
 
 def cell_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year and header: how many cells are missing, null markers, blank or answered."""
     (responses,) = _tables(spark, folder, "survey_responses")
     return resp.cell_null_profile(responses)
 
 
 def validate_catalog_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalog entry: whether its have and want headers occur in that year's responses."""
     responses, catalog = _tables(spark, folder, "survey_responses", "question_catalog")
     return resp.validate_catalog_headers(responses, catalog)
 
 
 def submission_window_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year: responses submitted before, during and after the collection window."""
     responses, editions = _tables(spark, folder, "survey_responses", "survey_editions")
     return resp.submission_window_check(responses, editions)
 
@@ -116,11 +120,13 @@ def submission_window_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def base_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalog entry: respondents with any have or want answer, the denominator of every share."""
     (catalog,) = _tables(spark, folder, "question_catalog")
     return summary.base_counts(harmonized_answers(spark, folder), catalog)
 
 
 def respondent_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Each respondent's distinct canonical items per dimension, year and side."""
     (aliases,) = _tables(spark, folder, "item_aliases")
     return summary.respondent_items(harmonized_answers(spark, folder), aliases)
 
@@ -201,10 +207,12 @@ def dimension_summary(spark: SparkSession, folder: str, dimension: str = DEFAULT
 
 
 def summary_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored summary with have and want shares of the year's respondents."""
     return summary.with_ratios(stored_summary(spark, folder))
 
 
 def percent_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Every share of the stored summary as a one-decimal and a whole-number percentage label."""
     rows = summary.with_ratios(stored_summary(spark, folder))
     return rows.select(
         "dimension",
@@ -218,19 +226,23 @@ def percent_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spelling_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw spelling per dimension, what it counts as, how often and in which years."""
     (aliases,) = _tables(spark, folder, "item_aliases")
     return summary.spelling_inventory(harmonized_answers(spark, folder), aliases)
 
 
 def alias_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Item names of one dimension that differ only in case, spacing or punctuation."""
     return summary.alias_candidates(stored_summary(spark, folder))
 
 
 def approx_distinct_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct raw spellings per dimension and year (HyperLogLog)."""
     return summary.approx_distinct_spellings(harmonized_answers(spark, folder))
 
 
 def approx_item_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated yearly have and want counts from a deterministic sample, with the exact base."""
     (aliases,) = _tables(spark, folder, "item_aliases")
     return summary.approx_item_counts(harmonized_answers(spark, folder), aliases)
 
@@ -258,20 +270,24 @@ def refresh_summary_years(spark: SparkSession, folder: str, years: tuple[int, ..
 
 
 def scan_dimension(spark: SparkSession, folder: str, name: str = "WebFrame") -> DataFrame:
+    """One dimension's stored summary, named case-insensitively; unknown names are errors."""
     (catalog,) = _tables(spark, folder, "question_catalog")
     dimension = trends.resolve_dimension(name, known_dimensions(catalog))
     return trends.scan_dimension(stored_summary(spark, folder), dimension)
 
 
 def latest_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dimension, the latest year with summary rows."""
     return trends.latest_years(stored_summary(spark, folder))
 
 
 def top_items(spark: SparkSession, folder: str, top_n: int = trends.DEFAULT_TOP_N) -> DataFrame:
+    """Per dimension, the top N items by have count in its latest year."""
     return trends.top_items(stored_summary(spark, folder), top_n)
 
 
 def latest_year_slice(spark: SparkSession, folder: str) -> DataFrame:
+    """Every item's counts and shares in its dimension's latest year."""
     return trends.latest_year_slice(stored_summary(spark, folder)).select(
         "dimension", "survey_year", "item", "have_count", "want_count", "base_count", "have_ratio", "want_ratio"
     )
@@ -303,6 +319,7 @@ def trend_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_trend_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct request's status (ok, bad_top_n, bad_dimension, no_data) and series count."""
     requests, catalog = _tables(spark, folder, "trend_requests", "question_catalog")
     screened = req.screen_requests(requests, catalog.select("dimension"))
     answers = req.answer_requests(screened, stored_summary(spark, folder))
@@ -310,6 +327,7 @@ def validate_trend_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def answer_trend_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The share series answering every valid request: its named items, or its top N."""
     requests, catalog = _tables(spark, folder, "trend_requests", "question_catalog")
     screened = req.screen_requests(requests, catalog.select("dimension"))
     return req.answer_requests(screened, stored_summary(spark, folder))
@@ -319,29 +337,35 @@ def answer_trend_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ranked_series(spark: SparkSession, folder: str, top_n: int = DASHBOARD_TOP_N, as_of: int = RANKING_AS_OF) -> DataFrame:
+    """Top series per dimension ranked by have share in the as-of year, with colour slots and the default selection."""
     return shaping.ranked_series(trend_series(spark, folder, top_n), as_of)
 
 
 def year_axis(spark: SparkSession, folder: str, top_n: int = DASHBOARD_TOP_N) -> DataFrame:
+    """Per dimension, the years on the shared chart axis of its top series, with positions."""
     return shaping.year_axis(trend_series(spark, folder, top_n))
 
 
 def isolated_points(spark: SparkSession, folder: str, top_n: int = trends.DEFAULT_TOP_N) -> DataFrame:
+    """Points of the top-five series with no neighbour on the shared year axis."""
     return shaping.isolated_points(trend_series(spark, folder, top_n))
 
 
 def dashboard_dataset(
     spark: SparkSession, folder: str, top_n: int = DASHBOARD_TOP_N, as_of: int = DASHBOARD_AS_OF, metric: str = "have"
 ) -> DataFrame:
+    """Chart rows of every dimension card: ranked series on the shared axis, gaps, isolated points, padded peak."""
     return shaping.dashboard_dataset(trend_series(spark, folder, top_n), as_of, metric)
 
 
 def chart_peaks(spark: SparkSession, folder: str, top_n: int = DASHBOARD_TOP_N, as_of: int = DASHBOARD_AS_OF) -> DataFrame:
+    """Per dimension card, the padded peak of its default selection in have and in want mode."""
     series = trend_series(spark, folder, top_n)
     return shaping.chart_peaks(series, shaping.ranked_series(series, as_of))
 
 
 def comparison_matrix(spark: SparkSession, folder: str, dimension: str = DEFAULT_DIMENSION) -> DataFrame:
+    """One row per axis year and one share column per selected item of a dimension."""
     grid = dashboard_dataset(spark, folder)
     return shaping.comparison_matrix(grid, dimension)
 
@@ -350,20 +374,24 @@ def comparison_matrix(spark: SparkSession, folder: str, dimension: str = DEFAULT
 
 
 def detect_file_encodings(spark: SparkSession, folder: str, overrides: dict[str, str] | None = None) -> DataFrame:
+    """The encoding each export file is read with: UTF-8, GBK or Latin-1, first that decodes it all."""
     (lines,) = _tables(spark, folder, "survey_export_lines")
     return exports.detect_file_encodings(lines, overrides)
 
 
 def export_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every CSV record of the loadable export files, with its file's headers and its unquoted cells."""
     (lines,) = _tables(spark, folder, "survey_export_lines")
     return exports.export_records(lines, exports.detect_file_encodings(lines))
 
 
 def parse_export_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The export records in long form: one row per record and header, null markers as NULL."""
     return exports.record_cells(export_records(spark, folder))
 
 
 def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Per loaded year and header, the inferred BIGINT, DOUBLE or STRING type."""
     return exports.infer_column_types(parse_export_records(spark, folder))
 
 
@@ -397,6 +425,7 @@ def ingest_exports(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
 
 
 def ingest_yearly_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the exports into one raw table per year and report files, records and headers per year."""
     _, report = ingest_exports(spark, folder)
     return report
 
