@@ -406,8 +406,7 @@ def ingest_exports(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
     records_path = f"{root}/records"
     export_records(spark, folder).write.mode("overwrite").partitionBy("survey_year").parquet(records_path)
     records = spark.read.parquet(records_path)
-    types = exports.infer_column_types(exports.record_cells(records))
-    tables = exports.year_table_columns(types, records)
+    tables = exports.year_table_columns(records)
 
     def write_year(year: int) -> None:
         exports.year_table(records, year, tables[year]).write.mode("overwrite").parquet(f"{root}/year={year}")

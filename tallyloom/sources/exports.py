@@ -244,41 +244,49 @@ INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
+def _type_stats(value: F.Column) -> list[F.Column]:
+    present = value.isNotNull()
+    return [
+        F.count_if(present).alias("_n"),
+        F.count_if(present & value.rlike(INTEGER_TEXT)).alias("_ints"),
+        F.count_if(present & value.rlike(DECIMAL_TEXT)).alias("_decimals"),
+    ]
+
+
+def _inferred_type() -> F.Column:
+    return (
+        F.when(F.col("_n") == 0, F.lit("DOUBLE"))
+        .when(F.col("_ints") == F.col("_n"), F.lit("BIGINT"))
+        .when(F.col("_decimals") == F.col("_n"), F.lit("DOUBLE"))
+        .otherwise(F.lit("STRING"))
+    )
+
+
 def infer_column_types(cells: DataFrame) -> DataFrame:
     """Per (survey_year, header): BIGINT, DOUBLE or STRING from its non-null values.
 
     All values integers gives BIGINT; all decimal numbers gives DOUBLE; a
     column with no value at all is DOUBLE; anything else is STRING. Values
-    are not trimmed.
+    are not trimmed. One grouping with map-side partial counts.
     """
-    stats = cells.where(F.col("value").isNotNull()).groupBy("survey_year", "header").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count_if(F.col("value").rlike(INTEGER_TEXT)).alias("_ints"),
-        F.count_if(F.col("value").rlike(DECIMAL_TEXT)).alias("_decimals"),
-    )
-    columns = cells.select("survey_year", "header").distinct()
-    joined = columns.join(stats, ["survey_year", "header"], "left")
-    inferred = (
-        F.when(F.col("_n").isNull(), F.lit("DOUBLE"))
-        .when(F.col("_ints") == F.col("_n"), F.lit("BIGINT"))
-        .when(F.col("_decimals") == F.col("_n"), F.lit("DOUBLE"))
-        .otherwise(F.lit("STRING"))
-    )
-    return joined.select("survey_year", "header", inferred.alias("inferred_type"))
+    stats = cells.groupBy("survey_year", "header").agg(*_type_stats(F.col("value")))
+    return stats.select("survey_year", "header", _inferred_type().alias("inferred_type"))
 
 
-def year_table_columns(types: DataFrame, records: DataFrame) -> dict[int, list[tuple[str, str]]]:
+def year_table_columns(records: DataFrame) -> dict[int, list[tuple[str, str]]]:
     """Per loaded year, its columns in header order with their inferred types.
 
-    This is schema metadata (headers times years), the only thing the raw
-    table writer needs on the driver to name columns.
+    One grouping over (year, header) gives each header's first position and
+    its type. This is schema metadata (headers times years), the only thing
+    the raw table writer needs on the driver to name columns.
     """
-    positions = records.select("survey_year", F.posexplode("headers").alias("pos", "header")).groupBy(
-        "survey_year", "header"
-    ).agg(F.min("pos").alias("pos"))
-    rows = positions.join(types, ["survey_year", "header"]).orderBy("survey_year", "pos", "header").collect()
+    cells = records.select("survey_year", "cells", F.posexplode("headers").alias("pos", "header"))
+    value = F.get(F.col("cells"), F.col("pos"))
+    value = F.when(~value.isin(*NULL_MARKERS), value)
+    stats = cells.groupBy("survey_year", "header").agg(F.min("pos").alias("pos"), *_type_stats(value))
+    rows = stats.select("survey_year", "header", "pos", _inferred_type().alias("inferred_type"))
     out: dict[int, list[tuple[str, str]]] = {}
-    for row in rows:
+    for row in rows.orderBy("survey_year", "pos", "header").collect():
         out.setdefault(row.survey_year, []).append((row.header, row.inferred_type))
     return out
 
