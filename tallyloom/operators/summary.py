@@ -271,7 +271,8 @@ def approx_item_counts(
         "base_count",
         F.least(F.lit(1.0), F.lit(float(target_rows)) / F.greatest(F.col("base_count"), F.lit(1))).alias("rate"),
     )
-    unit = (F.abs(F.xxhash64("dimension", "survey_year", "response_id", "have_raw", "want_raw")) % 1_000_000) / 1_000_000.0
+    row_hash = F.xxhash64("dimension", "survey_year", "response_id", "have_raw", "want_raw")
+    unit = F.pmod(row_hash, F.lit(1_000_000)) / 1_000_000.0
     sampled = answers.join(F.broadcast(rates), ["dimension", "survey_year"]).where(unit < F.col("rate"))
     arrays = item_arrays(sampled.drop("base_count", "rate"), aliases, separator)
     arrays = arrays.join(F.broadcast(rates), ["dimension", "survey_year"])
