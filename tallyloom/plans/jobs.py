@@ -311,11 +311,17 @@ def named_item_trends(
 
 
 def trend_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """One nested document per dimension for its default top-five request, also written as JSON lines."""
+    """One nested document per dimension for its default top-five request, each written as its own JSON file.
+
+    Documents are written to `document=<dimension>/` folders (one row each,
+    so one small file per dimension), keeping the dimension inside the
+    document as well.
+    """
     docs = trends.trend_documents(trend_series(spark, folder, trends.DEFAULT_TOP_N))
     path = _store(spark, folder, "trend_documents")
-    docs.write.mode("overwrite").json(path)
-    return spark.read.schema(docs.schema).json(path)
+    keyed = docs.withColumn("document", F.col("dimension")).repartition("document")
+    keyed.write.mode("overwrite").partitionBy("document").json(path)
+    return spark.read.schema(docs.schema).json(path).select(*docs.columns)
 
 
 def validate_trend_requests(spark: SparkSession, folder: str) -> DataFrame:
