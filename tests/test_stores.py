@@ -211,3 +211,16 @@ def test_stream_matches_batch_summary_for_random_arrival_orders(spark, small_fol
         spark, source, "survey_responses_part_*.parquet", schema, catalog, aliases, f"{scratch}/state-{seed}", 1
     )
     assert summary_set(result) == batch_summary(spark, small_folder)
+
+
+def test_trend_documents_round_trip_to_the_trend_rows(spark, small_folder):
+    from pyspark.sql import functions as F
+
+    docs = jobs.trend_documents(spark, small_folder)
+    flat = docs.select("dimension", F.inline("items")).select("dimension", "item", F.inline("points"))
+    got = {tuple(r) for r in flat.collect()}
+    rows = jobs.trend_series(spark, small_folder).select(
+        "dimension", "item", F.col("survey_year").alias("year"), "have_ratio", "want_ratio", "have_count", "want_count", "base_count"
+    )
+    assert got == {tuple(r) for r in rows.collect()}
+    assert docs.count() == docs.select("dimension").distinct().count()
