@@ -39,28 +39,38 @@ def experience_band(years: F.Column) -> F.Column:
 
 
 def salary_analysis(responses: DataFrame) -> DataFrame:
-    """Yearly pay per experience band and for all respondents ('all').
+    """Yearly pay per experience band, per country and for all respondents.
 
     Pay is `comp_yearly` when it is all digits; other values (the NA
-    marker) are unreported. One row per (survey_year, experience_band) with
-    respondents, reported, min, quartiles, max and mean pay.
+    marker) are unreported. One grouping-sets aggregation gives rows for
+    (year, band), (year, country) and (year); the column not grouped on
+    reads 'all', and an unanswered country reads 'unknown'. Each row has
+    respondents, reported, min, quartiles, max and mean pay. A country
+    holding a large share of the rows is combined map-side like any other
+    key: the quartiles come from mergeable sketches.
     """
     rows = responses.select(
-        "survey_year", experience_band(years_of_coding("years_code")).alias("band"), pay_amount("comp_yearly").alias("pay")
+        "survey_year",
+        experience_band(years_of_coding("years_code")).alias("band"),
+        F.coalesce(F.col("country"), F.lit("unknown")).alias("place"),
+        pay_amount("comp_yearly").alias("pay"),
     )
-    stats = rows.rollup("survey_year", "band").agg(
+    stats = rows.groupingSets(
+        [["survey_year", "band"], ["survey_year", "place"], ["survey_year"]], "survey_year", "band", "place"
+    ).agg(
         F.count(F.lit(1)).alias("respondents"),
         F.count("pay").alias("reported"),
         F.min("pay").alias("min_pay"),
         F.percentile_approx("pay", [0.25, 0.5, 0.75], PAY_ACCURACY).alias("_q"),
         F.max("pay").alias("max_pay"),
         F.avg("pay").alias("mean_pay"),
-        F.grouping("band").alias("_all"),
+        F.grouping("band").alias("_all_bands"),
+        F.grouping("place").alias("_all_places"),
     )
-    stats = stats.where(F.col("survey_year").isNotNull())
     return stats.select(
         "survey_year",
-        F.when(F.col("_all") == 1, F.lit("all")).otherwise(F.col("band")).alias("experience_band"),
+        F.when(F.col("_all_places") == 1, F.lit("all")).otherwise(F.col("place")).alias("country"),
+        F.when(F.col("_all_bands") == 1, F.lit("all")).otherwise(F.col("band")).alias("experience_band"),
         "respondents",
         "reported",
         "min_pay",

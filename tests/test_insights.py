@@ -49,10 +49,13 @@ def test_salary_analysis_matches_python(spark, medium_folder):
         if r["export_release"] != latest[(r["survey_year"], r["response_id"])]:
             continue
         pay = int(r["comp_yearly"]) if r["comp_yearly"] is not None and r["comp_yearly"].isdigit() else None
-        for key in ((r["survey_year"], band(years_of(r["years_code"]))), (r["survey_year"], "all")):
+        year, place = r["survey_year"], r["country"] if r["country"] is not None else "unknown"
+        for key in ((year, "all", band(years_of(r["years_code"]))), (year, place, "all"), (year, "all", "all")):
             groups[key].append(pay)
     responses = spark.read.parquet(f"{medium_folder}/survey_responses.parquet")
-    got = {(r.survey_year, r.experience_band): r for r in insights.salary_analysis(resp.current_responses(responses)).collect()}
+    result = insights.salary_analysis(resp.current_responses(responses)).collect()
+    got = {(r.survey_year, r.country, r.experience_band): r for r in result}
+    assert len(got) == len(result)
     assert set(got) == set(groups)
     for key, pays in groups.items():
         known = [p for p in pays if p is not None]
