@@ -142,7 +142,11 @@ def _decoded_text(line: F.Column, encoding: F.Column) -> F.Column:
 
 
 def decoded_lines(lines: DataFrame, encodings: DataFrame) -> DataFrame:
-    """Lines of loadable exports as text, without the byte-order mark or a trailing CR."""
+    """Lines of loadable exports as text, without the byte-order mark.
+
+    A trailing carriage return stays: it ends the record (CRLF) unless the
+    line break lies inside a quoted cell, which `export_records` decides.
+    """
     enable_legacy_charsets(lines.sparkSession)
     year = export_year()
     loadable = lines.withColumn("survey_year", year).where(F.col("survey_year").between(FIRST_EXPORT_YEAR, LAST_EXPORT_YEAR))
@@ -151,7 +155,6 @@ def decoded_lines(lines: DataFrame, encodings: DataFrame) -> DataFrame:
     text = F.when(
         (F.col("line_no") == 1) & (F.col("encoding") == "utf-8") & text.startswith(BYTE_ORDER_MARK), F.substring(text, 2, 1 << 30)
     ).otherwise(text)
-    text = F.regexp_replace(text, "\r\\z", "")
     return joined.select("source_file", "survey_year", "line_no", text.alias("text"))
 
 
@@ -186,7 +189,11 @@ def _numbered_lines(text: DataFrame, block_lines: int) -> DataFrame:
     joined = lines.join(blocks.select("source_file", "_block", "_enter", "_starts_before"), ["source_file", "_block"])
     starts_before = F.col("_starts_before") + F.when(F.col("_enter") == 0, F.col("_even_before")).otherwise(F.col("_odd_before"))
     is_start = ((F.col("_enter") + F.col("_p")) % 2 == 0).cast("long")
-    return joined.select("source_file", "survey_year", "line_no", "text", (starts_before + is_start - 1).alias("record_no"))
+    # A CRLF line break between records drops its CR; inside a quoted cell
+    # the cell keeps the CR as part of its text.
+    ends_record = (F.col("_enter") + F.col("_p") + F.col("_q")) % 2 == 0
+    text = F.when(ends_record, F.regexp_replace("text", "\r\\z", "")).otherwise(F.col("text"))
+    return joined.select("source_file", "survey_year", "line_no", text.alias("text"), (starts_before + is_start - 1).alias("record_no"))
 
 
 def export_records(lines: DataFrame, encodings: DataFrame, block_lines: int = SCAN_BLOCK_LINES) -> DataFrame:

@@ -34,8 +34,7 @@ def detect(data: bytes) -> str:
 
 
 def decode(data: bytes, encoding: str) -> str:
-    text = data.decode("utf-8-sig" if encoding == "utf-8" else encoding)
-    return "\n".join(line[:-1] if line.endswith("\r") else line for line in text.split("\n"))
+    return data.decode("utf-8-sig" if encoding == "utf-8" else encoding)
 
 
 def parsed_records(folder: str) -> list[tuple]:

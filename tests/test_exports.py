@@ -143,7 +143,7 @@ def test_quoting_line_breaks_and_markers(spark):
     rows = record_cells(export_records(lines, detect_file_encodings(lines))).collect()
     got = {(r.record_no, r.header): r.value for r in rows}
     assert got == {
-        (1, "id"): "1", (1, "a"): 'x, "quoted"\nsecond line', (1, "b"): None,
+        (1, "id"): "1", (1, "a"): 'x, "quoted"\r\nsecond line', (1, "b"): None,
         (2, "id"): "2", (2, "a"): None, (2, "b"): "NA;Go",
         (3, "id"): "3", (3, "a"): None, (3, "b"): None,
         (4, "id"): "4", (4, "a"): None, (4, "b"): '"',
@@ -207,11 +207,12 @@ def test_type_inference_reads_whole_values(spark):
 
 
 def test_only_a_final_carriage_return_is_dropped(spark):
-    from tallyloom.sources.exports import decoded_lines, detect_file_encodings
+    from tallyloom.sources.exports import detect_file_encodings, export_records
 
-    lines = lines_frame(spark, {"u/survey_results_2020.csv": [b"a,b\r\r", b"1,2\r"]})
-    got = [r.text for r in decoded_lines(lines, detect_file_encodings(lines)).orderBy("line_no").collect()]
-    assert got == ["a,b\r", "1,2"]
+    # A made-up export: a header ending in two CRs, and a CRLF inside a quoted cell.
+    lines = lines_frame(spark, {"u/survey_results_2020.csv": [b"a,b\r\r", b'1,"x\r', b'y"\r']})
+    got = export_records(lines, detect_file_encodings(lines)).collect()
+    assert [(r.headers, r.cells) for r in got] == [(["a", "b\r"], ["1", "x\r\ny"])]
 
 
 def test_gbk_check_agrees_with_python_on_every_double_byte_pair(spark):

@@ -45,7 +45,7 @@ def test_counts_match_python_and_ignore_row_order(spark, rows, seed):
         assert 0 <= have <= base and 0 <= want <= base and have + want >= 1
 
 
-field = st.text(alphabet=st.sampled_from(list('ab ,"\n;é中')), max_size=6)
+field = st.text(alphabet=st.sampled_from(list('ab ,"\n\r;é中')), max_size=6)
 
 
 def csv_bytes(rows: list[list[str]], crlf: bool) -> list[bytes]:
@@ -74,6 +74,6 @@ def test_records_match_python_csv_for_random_files(spark, body, crlf, block):
         [("u/survey_results_2020.csv", i + 1, bytearray(b)) for i, b in enumerate(lines)], "source_file STRING, line_no BIGINT, line BINARY"
     )
     got = export_records(frame, detect_file_encodings(frame), block_lines=block).orderBy("record_no").collect()
-    expected = [[cell.replace("\r\n", "\n") for cell in row] for row in body]
+    expected = body
     assert [r.cells for r in got] == expected
     assert all(r.headers == ["h1", "h2", "h3"] for r in got)
