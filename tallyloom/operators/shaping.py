@@ -136,13 +136,21 @@ def chart_peaks(series: DataFrame, ranked: DataFrame) -> DataFrame:
 def comparison_matrix(grid: DataFrame, dimension: str) -> DataFrame:
     """One row per axis year, one share column per selected item of `dimension`.
 
-    The pivot values are the selected item names in rank order (a handful,
-    read from the ranked rows), so Spark needs no extra pass to find them.
-    Missing points stay NULL.
+    Columns are named after the selected items in rank order (a handful,
+    read from the ranked rows, so Spark needs no extra pass to find pivot
+    values). Spark resolves column names without regard to case, so a name
+    that differs from an earlier one only in case, or equals
+    `survey_year`, gets its rank appended ('tallow #3'). Missing points
+    stay NULL.
     """
     rows = grid.where((F.col("dimension") == dimension) & F.col("selected"))
-    names = [r.item for r in rows.select("item", "rank").distinct().orderBy("rank").collect()]
-    if len(names) != len({n.lower() for n in names}) or "survey_year" in names:
-        raise ValueError(f"selected item names collide as column names: {names}")
-    matrix = rows.groupBy("survey_year").pivot("item", names).agg(F.first("value"))
+    chosen = rows.select("item", "rank").distinct().orderBy("rank").collect()
+    labels, seen = {}, {"survey_year"}
+    for row in chosen:
+        label = row.item if row.item.lower() not in seen else f"{row.item} #{row.rank}"
+        seen.add(label.lower())
+        labels[row.item] = label
+    mapping = F.create_map(*[F.lit(x) for pair in labels.items() for x in pair]) if labels else None
+    labelled = rows.withColumn("label", F.try_element_at(mapping, F.col("item")) if mapping is not None else F.col("item"))
+    matrix = labelled.groupBy("survey_year").pivot("label", list(labels.values())).agg(F.first("value"))
     return matrix.orderBy("survey_year")

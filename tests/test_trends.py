@@ -162,3 +162,14 @@ def test_requests_are_screened_then_answered_once(spark, summary):
     }
     per_request = {r.request_id: r.n for r in answers.groupBy("request_id").agg(F.count_distinct("item").alias("n")).collect()}
     assert per_request == {1: 3, 2: 1, 6: 3}
+
+
+def test_matrix_names_colliding_in_case_get_their_rank(spark):
+    series = spark.createDataFrame(
+        [("lang", y, item, 0.5, 0.1, 1, 1, 2) for item in ("Go", "go") for y in (2019, 2020, 2021)],
+        "dimension STRING, survey_year INT, item STRING, have_ratio DOUBLE, want_ratio DOUBLE, have_count BIGINT, want_count BIGINT, base_count BIGINT",
+    )
+    grid = shaping.dashboard_dataset(series, 2027)
+    matrix = shaping.comparison_matrix(grid, "lang")
+    assert matrix.columns == ["survey_year", "Go", "go #2"]
+    assert [tuple(r) for r in matrix.collect()] == [(2019, 0.5, 0.5), (2020, 0.5, 0.5), (2021, 0.5, 0.5)]
