@@ -250,3 +250,22 @@ def test_release_filter_on_derived_rows_matches_filter_on_responses(spark, mediu
     late = resp.harmonized_answers(responses, catalog, carry=("export_release",))
     arrays = summary.keep_current_release(summary.item_arrays(late, aliases, carry=("export_release",)), responses)
     assert summary_set(summary.summarize_items(arrays)) == summary_set(summary.build_summary(first, aliases))
+
+
+def test_submission_window_bounds_are_inclusive(spark):
+    opens, closes = dt.datetime(2020, 5, 1), dt.datetime(2020, 5, 28)
+    editions = spark.createDataFrame(
+        [(2020, opens, closes, "survey_results_2020.csv")],
+        "survey_year INT, opens_at TIMESTAMP, closes_at TIMESTAMP, export_file STRING",
+    )
+    when = [
+        opens,
+        closes,
+        closes + dt.timedelta(microseconds=1),
+        closes + dt.timedelta(days=2, seconds=3, microseconds=900_000),
+        opens - dt.timedelta(seconds=1),
+    ]
+    rows = [(i, 2020, 1, t, None, None, None, []) for i, t in enumerate(when)] + [(9, 2019, 1, opens, None, None, None, [])]
+    responses = spark.createDataFrame(rows, RESPONSES_SCHEMA)
+    got = {r.survey_year: tuple(r)[1:] for r in resp.submission_window_check(responses, editions).collect()}
+    assert got == {2020: (True, 5, 1, 2, 2, 2 * 86400 + 3), 2019: (False, 1, 0, 1, 0, None)}
