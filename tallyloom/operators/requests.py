@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators.summary import with_ratios
-from tallyloom.operators.trends import DEFAULT_TOP_N, MAX_TOP_N, MIN_YEARS_FOR_TREND, SERIES_COLUMNS, top_items
+from tallyloom.operators.trends import DEFAULT_TOP_N, MAX_TOP_N, MIN_YEARS_FOR_TREND, SERIES_COLUMNS, trends
 
 ANSWER_COLUMNS = ["request_id", "dimension", "item", "survey_year", *SERIES_COLUMNS]
 
@@ -44,9 +44,9 @@ def answer_requests(screened: DataFrame, summary: DataFrame) -> DataFrame:
     """Answer rows of every request whose status is still NULL.
 
     Named requests join their distinct items to the summary on (dimension,
-    item). Top-N requests join the top-50 series of their dimension, cut at
-    their own N; those series are at most 50 per dimension, so they are
-    broadcast. Both then keep items with at least three yearly rows.
+    item) and keep items with at least three yearly rows. Top-N requests
+    join the gated top-50 series of their dimension, cut at their own N;
+    those series are at most 50 items per dimension, so they are broadcast.
     """
     ok = screened.where(F.col("status").isNull())
     named = ok.where(F.size(F.coalesce("items", F.array())) > 0).select(
@@ -56,10 +56,9 @@ def answer_requests(screened: DataFrame, summary: DataFrame) -> DataFrame:
     points = F.count(F.lit(1)).over(Window.partitionBy("request_id", "item"))
     named_rows = named_rows.withColumn("_points", points).where(F.col("_points") >= MIN_YEARS_FOR_TREND)
 
-    ranked = F.broadcast(top_items(summary, MAX_TOP_N).select("dimension", "item", "rank"))
-    candidates = with_ratios(summary).join(ranked, ["dimension", "item"])
-    candidates = candidates.withColumn("_points", F.count(F.lit(1)).over(Window.partitionBy("dimension", "item")))
-    candidates = candidates.where(F.col("_points") >= MIN_YEARS_FOR_TREND)
+    # Ranks do not depend on N and the gate is per item, so the top-n series
+    # of any request are the gated top-50 series with rank <= n.
+    candidates = trends(summary, MAX_TOP_N)
     top = ok.where(F.size(F.coalesce("items", F.array())) == 0).select("request_id", "dimension", "n")
     top_rows = top.join(F.broadcast(candidates), "dimension").where(F.col("rank") <= F.col("n"))
 
