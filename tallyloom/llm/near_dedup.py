@@ -7,9 +7,11 @@ form a band; documents that share a band are candidates. At a similarity of 0.8
 all 32 bands differ with a chance below one in ten million.
 
 Documents with equal sets are one node of the graph. To find the components
-without all pairs of a group, each node is first compared with the least node
-of its bands only. What then still lies in a common band but in different
-components is compared in full.
+without all pairs of a group, each node is first compared with the least node of
+its bands only, which joins most of them. Nodes that share a band but are still
+apart go through a prefix filter: with shingles in one fixed order, rare ones
+first, two similar sets must share one of their first few. A much edited copy
+has rare shingles there, and so meets few others.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.bloom import build_filter, may_hold
 from tallyloom.llm.common import stored
-from tallyloom.llm.components import components
+from tallyloom.llm.components import components, relabelled
 
 FUNCTIONS, REGISTERS = 32, 4
 MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -36,6 +38,7 @@ COLLISION = 2.0**-10 / 3
 # Standard deviations of the estimate by which a candidate may fall short before
 # it is confirmed or dropped on the full sets.
 MARGIN = 5
+SLOT_BITS = 16
 LINKS = "a binary, b binary"
 
 
@@ -142,7 +145,7 @@ def digest(shingles: np.ndarray) -> bytes | None:
 
 
 def similar_enough(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
-    """Drop pairs whose estimated similarity is far below the threshold."""
+    """Estimate each pair's similarity as `likely`, and drop pairs far below the threshold."""
     for side in ("a", "b"):
         pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("bands").alias(f"bands_{side}")), side)
 
@@ -152,20 +155,32 @@ def similar_enough(pairs: DataFrame, nodes: DataFrame, threshold: float) -> Data
                 continue
             a, b = (batch.column(f"bands_{s}").flatten().to_numpy(zero_copy_only=False).view(np.uint16).reshape(batch.num_rows, -1) for s in "ab")
             likely, deviation = estimated_similarity(a, b)
-            yield batch.select(["a", "b"]).filter(pa.array(likely >= threshold - MARGIN * deviation))
+            held = likely >= threshold - MARGIN * deviation
+            yield pa.RecordBatch.from_arrays([*batch.select(["a", "b"]).filter(pa.array(held)).columns, pa.array(likely[held])], names=["a", "b", "likely"])
+
+    return pairs.mapInArrow(keep, LINKS + ", likely double")
+
+
+def across(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """Those of `pairs` that lead from one component to another, with the roots of their ends."""
+    placed = pairs.withColumns({"root_a": F.col("a"), "root_b": F.col("b")})
+    return relabelled(relabelled(placed, roots, "root_a"), roots, "root_b").filter("root_a != root_b")
 
-    return pairs.mapInArrow(keep, LINKS)
 
+def likeliest(pairs: DataFrame) -> DataFrame:
+    """The likeliest pair of each node."""
+    ends = pairs.select("a", "b", "likely", F.explode(F.array("a", "b")).alias("node"))
+    best = ends.groupBy("node").agg(F.max(F.struct("likely", "a", "b")).alias("best"))
+    return best.select("best.a", "best.b").distinct().checkpoint()
 
-def confirmed(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, words: int, threshold: float) -> DataFrame:
-    """Keep the pairs whose full shingle sets are similar enough.
 
-    The sets are computed anew, for one document of each node in `pairs`. A
-    filter of these documents' ids, of bounded size, spares the others; the join
-    on the node drops what it lets through in excess.
+def full_sets(docs: DataFrame, sketches: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """The shingle sets of `nodes`, computed anew from one document of each.
+
+    A filter of these documents' ids, of bounded size, spares the others; the
+    join on the node drops what it lets through in excess.
     """
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    holders = sketches.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    holders = sketches.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     ids = docs.sparkSession.sparkContext.broadcast(build_filter(holders.select(F.xxhash64("doc_id").alias("hash")).checkpoint()))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,9 +190,14 @@ def confirmed(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, words: int
             yield pa.RecordBatch.from_arrays([pa.array(map(digest, found), pa.binary()), pa.array([s.tobytes() for s in found], pa.binary())], names=["node", "shingles"])
 
     rows = docs.select(F.xxhash64(F.col("doc_id").cast("long")).alias("hash"), F.col("text").cast("string"))
-    full = stored(rows.mapInArrow(sets, "node binary, shingles binary").join(wanted, "node", "left_semi").dropDuplicates(["node"]), "shingle-sets")
+    found = rows.mapInArrow(sets, "node binary, shingles binary").join(nodes, "node", "left_semi")
+    return stored(found.dropDuplicates(["node"]), "shingle-sets")
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Keep the pairs whose full shingle sets are similar enough."""
     for side in ("a", "b"):
-        pairs = pairs.join(full.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,6 +211,75 @@ def confirmed(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, words: int
     return pairs.mapInArrow(keep, LINKS)
 
 
+def slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def slot_counts(sets: DataFrame) -> np.ndarray:
+    """How many shingles of `sets` fall into each of a fixed number of hash slots."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(1 << SLOT_BITS, dtype=np.int64)
+        for batch in batches:
+            for shingles in batch.column(0):
+                seen += np.bincount(slots(np.frombuffer(shingles.as_buffer(), dtype=np.uint64)), minlength=len(seen))
+        held = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(seen[held])], names=["slot", "n"])
+
+    out = np.zeros(1 << SLOT_BITS, dtype=np.int64)
+    for row in sets.select("shingles").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).collect():
+        out[row.slot] = row.n
+    return out
+
+
+def prefixes(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each node's first shingles, those in rare slots first, with their position.
+
+    Any fixed order is right; the slots' counts only make it a good one.
+    """
+    counts = sets.sparkSession.sparkContext.broadcast(slot_counts(sets))
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts, positions, at = [], [], []
+            for i, shingles in enumerate(batch.column("shingles")):
+                shingles = np.frombuffer(shingles.as_buffer(), dtype=np.uint64)
+                ordered = shingles[np.lexsort((shingles, counts.value[slots(shingles)]))]
+                length = len(ordered) - -(-round(100 * threshold) * len(ordered) // 100) + 1
+                firsts.append(ordered[:length].view(np.int64))
+                positions.append(np.arange(length))
+                at.append(np.full(length, i))
+            if firsts:
+                rows = batch.select(["node", "root", "size"]).take(pa.array(np.concatenate(at)))
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(np.concatenate(firsts)), pa.array(np.concatenate(positions))], names=["node", "root", "size", "shingle", "position"])
+
+    return sets.mapInArrow(first, "node binary, root binary, size long, shingle long, position long")
+
+
+def pairs_apart(shared: DataFrame, roots: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs that may be similar among nodes that share a band but no component.
+
+    In each band, the component with most nodes is the main one; two nodes that
+    are apart can't both be in it, so one side of the join is the others only.
+    """
+    placed = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    split = placed.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key")
+    main = split.agg(F.max_by("root", "n").alias("main"), F.count("*").alias("roots")).filter("roots > 1").select("key", "main")
+    apart = placed.join(main, "key").groupBy("node").agg(F.first("root").alias("root"), F.first("size").alias("size"), F.max(F.col("root") != F.col("main")).alias("stray"))
+    apart = stored(apart, "nodes-apart")
+    first = stored(prefixes(sets.join(apart, "node").select("node", "root", "size", "shingles"), threshold), "prefixes")
+    strays = first.join(apart.filter("stray").select("node"), "node", "left_semi")
+    strays = strays.select("shingle", *(F.col(c).alias(f"stray_{c}") for c in ("node", "root", "size", "position")))
+    # So many shingles must be common; those before the shared one can't be.
+    needed = (F.col("size") + F.col("stray_size")) * (threshold / (1 + threshold)) - 1e-6
+    return (
+        strays.join(first, "shingle")
+        .filter((F.col("root") != F.col("stray_root")) & (F.col("size") - F.col("position") >= needed) & (F.col("stray_size") - F.col("stray_position") >= needed))
+        .select(F.least("node", "stray_node").alias("a"), F.greatest("node", "stray_node").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Group documents whose sets of `words`-word shingles have a Jaccard similarity of `threshold` or more.
 
@@ -204,30 +293,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
     nodes = sketches.filter("node IS NOT NULL").groupBy("node").agg(F.first("bands").alias("bands"), F.first("n_shingles").alias("size"))
     nodes = stored(nodes, "shingle-nodes")
     bands = nodes.select("node", "size", F.posexplode("bands").alias("band", "value"))
+    bands = bands.select("node", "size", F.xxhash64("band", "value").alias("key"))
+    # Most bands belong to one node alone; only those that nodes share go on.
+    least = bands.groupBy("key").agg(F.min("node").alias("least"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    shared = stored(bands.join(least, "key"), "shared-bands")
 
-    least = bands.groupBy("band", "value").agg(F.min("node").alias("a"), F.count("*").alias("n")).filter("n > 1")
-    to_least = bands.join(least, ["band", "value"]).filter("a != node").select("a", F.col("node").alias("b")).distinct()
+    to_least = shared.filter("least != node").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct()
     candidates = similar_enough(to_least, nodes, threshold).checkpoint()
-    # One comparison joins most nodes to their group; the others follow only where that failed.
-    first = candidates.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = confirmed(first.checkpoint(), docs, sketches, words, threshold).checkpoint()
-    roots = components(links)
-
-    placed = bands.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    split = placed.groupBy("band", "value", "root").agg(F.count("*").alias("n")).groupBy("band", "value")
-    main = split.agg(F.max_by("root", "n").alias("main"), F.count("*").alias("roots")).filter("roots > 1").select("band", "value", "main")
-    apart = placed.join(main, ["band", "value"])
-    strays = apart.filter("root != main").select("band", "value", *(F.col(c).alias(f"stray_{c}") for c in ("node", "root", "size")))
-    across = (
-        strays.join(apart, ["band", "value"])
-        .filter(F.col("root") != F.col("stray_root"))
-        .filter(F.least("size", "stray_size") >= threshold * F.greatest("size", "stray_size"))
-        .select(F.least("node", "stray_node").alias("a"), F.greatest("node", "stray_node").alias("b"))
-        .distinct()
-    )
-    rest = similar_enough(across, nodes, threshold).join(first, ["a", "b"], "left_anti").checkpoint()
-    links = links.unionByName(confirmed(rest, docs, sketches, words, threshold))
-    roots = components(links)
+    sets = full_sets(docs, sketches, shared.select("node").distinct().checkpoint(), words)
+    # A node's likeliest link joins it to its group in most cases; the others are tried where it doesn't.
+    links = confirmed(likeliest(candidates), sets, threshold).checkpoint()
+    others = across(candidates, components(links)).select("a", "b").checkpoint()
+    links = links.unionByName(confirmed(others, sets, threshold)).checkpoint()
+    rest = similar_enough(pairs_apart(shared, components(links), sets, threshold), nodes, threshold)
+    roots = components(links.unionByName(confirmed(rest, sets, threshold)))
 
     labelled = sketches.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     ids = labelled.filter("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("component_id"))
