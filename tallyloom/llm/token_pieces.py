@@ -49,8 +49,10 @@ class PieceCache:
     def all(self, pieces: list[str]) -> list:
         """The encoded form of each piece."""
         found = list(map(self.known.get, pieces))
-        if None in found:
-            found = [self[piece] if value is None else value for piece, value in zip(pieces, found)]
+        at = -1
+        for _ in range(found.count(None)):
+            at = found.index(None, at + 1)
+            found[at] = self[pieces[at]]
         return found
 
 
