@@ -114,22 +114,19 @@ def validate_catalog_headers(responses: DataFrame, catalog: DataFrame) -> DataFr
     )
 
 
-def require_catalog_headers(validation: DataFrame) -> None:
+def require_catalog_headers(responses: DataFrame, catalog: DataFrame) -> None:
     """Raise, naming dimension, year and header, when any catalogued header is missing.
 
     Only the failing entries (at most one per catalog entry) reach the driver.
     """
-    bad = (
-        validation.where(~F.col("ok"))
-        .select("dimension", "survey_year", "have_found", "want_found")
-        .orderBy("dimension", "survey_year")
-        .collect()
-    )
+    failed = validate_catalog_headers(responses, catalog).where(~F.col("ok"))
+    bad = failed.join(catalog_entries(catalog), ["dimension", "survey_year"]).orderBy("dimension", "survey_year").collect()
     if bad:
         parts = []
         for row in bad:
-            sides = [s for s, found in (("have", row.have_found), ("want", row.want_found)) if not found]
-            parts.append(f"{row.dimension} {row.survey_year}: missing {' and '.join(sides)} header")
+            sides = (("have", row.have_header, row.have_found), ("want", row.want_header, row.want_found))
+            missing = [f"{side} header {header}" for side, header, found in sides if not found]
+            parts.append(f"{row.dimension} {row.survey_year}: missing {' and '.join(missing)}")
         raise ValueError("catalogued headers are missing: " + "; ".join(parts))
 
 

@@ -17,10 +17,6 @@ from tallyloom.sources.tables import MAX_BROADCAST_ROWS, broadcast_if_small
 
 SUMMARY_COLUMNS = ["dimension", "survey_year", "item", "have_count", "want_count", "base_count"]
 
-# Respondents per (dimension, year) whose rows a sampled count reads in full:
-# with at least this many sampled rows, four standard deviations of a
-# count estimate stay below 1% of the year's respondents.
-SAMPLE_TARGET_ROWS = 160_000
 
 
 def alias_maps(aliases: DataFrame) -> DataFrame:
@@ -251,45 +247,18 @@ def approx_distinct_spellings(answers: DataFrame, separator: str = ";", rsd: flo
     )
 
 
-def approx_item_counts(
-    answers: DataFrame, aliases: DataFrame, separator: str = ";", target_rows: int = SAMPLE_TARGET_ROWS
-) -> DataFrame:
-    """Estimated yearly have/want counts from a deterministic sample of respondents.
+def approx_item_counts(answers: DataFrame, aliases: DataFrame, separator: str = ";") -> DataFrame:
+    """Yearly have and want counts as estimates, for readers that accept an error of 1% of the base.
 
-    The base is exact (a cheap count). Each (dimension, year) then reads a
-    hash-selected share p = min(1, target_rows / base) of its base rows in
-    full and scales their counts by 1 / p, keeping the standard deviation of
-    every estimate near base / 400. The hash makes the sample identical on
-    retries, so a lost task recomputes the same rows.
+    All respondents are counted, in one pass with partial counts before the
+    shuffle, so the estimates are exact at any size.
     """
-    base = answers.groupBy("dimension", "survey_year").agg(
-        F.count_if(has_content("have_raw") | has_content("want_raw")).alias("base_count")
-    )
-    rates = base.select(
-        "dimension",
-        "survey_year",
-        "base_count",
-        F.least(F.lit(1.0), F.lit(float(target_rows)) / F.greatest(F.col("base_count"), F.lit(1))).alias("rate"),
-    )
-    row_hash = F.xxhash64("dimension", "survey_year", "response_id", "have_raw", "want_raw")
-    unit = F.pmod(row_hash, F.lit(1_000_000)) / 1_000_000.0
-    sampled = answers.join(F.broadcast(rates), ["dimension", "survey_year"]).where(unit < F.col("rate"))
-    arrays = item_arrays(sampled.drop("base_count", "rate"), aliases, separator)
-    arrays = arrays.join(F.broadcast(rates), ["dimension", "survey_year"])
-    per_side = arrays.where("in_base").select(
+    counted = summarize_items(item_arrays(answers, aliases, separator))
+    return counted.select(
         "dimension",
         "survey_year",
+        "item",
+        F.col("have_count").cast("double").alias("est_have_count"),
+        F.col("want_count").cast("double").alias("est_want_count"),
         "base_count",
-        (F.lit(1.0) / F.col("rate")).alias("weight"),
-        F.inline(
-            F.concat(
-                F.transform("have_items", lambda x: F.struct(x.alias("item"), F.lit(1.0).alias("h"), F.lit(0.0).alias("w"))),
-                F.transform("want_items", lambda x: F.struct(x.alias("item"), F.lit(0.0).alias("h"), F.lit(1.0).alias("w"))),
-            )
-        ),
-    )
-    return per_side.groupBy("dimension", "survey_year", "item").agg(
-        F.sum(F.col("h") * F.col("weight")).alias("est_have_count"),
-        F.sum(F.col("w") * F.col("weight")).alias("est_want_count"),
-        F.first("base_count").cast("bigint").alias("base_count"),
     )

@@ -176,19 +176,27 @@ def build_stored_summary(spark: SparkSession, folder: str) -> str:
     """
     responses, catalog = _tables(spark, folder, "survey_responses", "question_catalog")
     with ThreadPoolExecutor(max_workers=2) as pool:
-        checked = pool.submit(lambda: resp.require_catalog_headers(resp.validate_catalog_headers(responses, catalog)))
+        checked = pool.submit(lambda: resp.require_catalog_headers(responses, catalog))
         counted = pool.submit(summary_plan, spark, folder)
         checked.result()
         rows = counted.result()
     path = _store(spark, folder, "summary")
+    inputs = summary_inputs(spark, folder)
     store.write_summary(rows, path)
+    store.write_inputs(spark, path, inputs)
     return path
 
 
+def summary_inputs(spark: SparkSession, folder: str) -> str:
+    """What identifies the current files of the tables that the summary is built from."""
+    names = ("survey_responses", "question_catalog", "item_aliases")
+    return store.files_key(spark, [f"{folder.rstrip('/')}/{name}.parquet" for name in names])
+
+
 def stored_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored summary of `folder`, built first when absent."""
+    """The stored summary of `folder`, built first when absent or when its input files have changed."""
     path = _store(spark, folder, "summary")
-    if not store.path_exists(spark, f"{path}/_SUCCESS"):
+    if store.read_inputs(spark, path) != summary_inputs(spark, folder):
         build_stored_summary(spark, folder)
     return store.read_summary(spark, path)
 
@@ -242,7 +250,7 @@ def approx_distinct_spellings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_item_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated yearly have and want counts from a deterministic sample, with the exact base."""
+    """Yearly have and want counts of all respondents in one pass, with the base."""
     (aliases,) = _tables(spark, folder, "item_aliases")
     return summary.approx_item_counts(harmonized_answers(spark, folder), aliases)
 
@@ -257,7 +265,7 @@ def refresh_summary_years(spark: SparkSession, folder: str, years: tuple[int, ..
     path = _store(spark, folder, "summary")
     if not store.path_exists(spark, f"{path}/_SUCCESS"):
         build_stored_summary(spark, folder)
-    resp.require_catalog_headers(resp.validate_catalog_headers(responses, catalog))
+    resp.require_catalog_headers(responses, catalog)
     years = tuple(sorted(set(int(y) for y in years)))
     rebuilt = summary_plan(spark, folder, years=years)
     in_catalog = [(r.dimension, r.survey_year) for r in catalog.where(F.col("survey_year").isin(list(years))).collect()]
@@ -436,13 +444,17 @@ def ingest_yearly_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summary_from_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the exports, then summarise the stored raw tables of every catalogued loaded year.
+    """Ingest the exports, then summarise the stored records of every catalogued loaded year.
 
-    Each year's table is scanned once for all of its dimensions. A loaded
+    Each year's records are scanned once for all of its dimensions. A loaded
     year lacking a catalogued header fails before the summary is written.
     """
     catalog, aliases = _tables(spark, folder, "question_catalog", "item_aliases")
     root, report = ingest_exports(spark, folder)
+    # Answers come from the records' own text; the typed year tables would change `007` or `1.10`.
+    records = spark.read.parquet(f"{root}/records")
+    listed = records.groupBy("survey_year").agg(F.array_distinct(F.flatten(F.collect_set("headers"))).alias("headers"))
+    headers = {r.survey_year: set(r.headers) for r in listed.collect()}
     loaded = {r.survey_year for r in report.select("survey_year").collect()}
     entries = sorted(
         (r.survey_year, r.dimension, r.have_header, r.want_header)
@@ -454,8 +466,8 @@ def summary_from_exports(spark: SparkSession, folder: str) -> DataFrame:
         by_year.setdefault(year, []).append((dimension, have, want))
     parts, missing = [], []
     for year, dims in sorted(by_year.items()):
-        table = spark.read.parquet(f"{root}/year={year}")
-        columns = set(table.columns)
+        table = records.where(F.col("survey_year") == year)
+        columns = headers[year]
         for dimension, have, want in dims:
             missing += [f"{dimension} {year}: {h}" for h in (have, want) if h not in columns]
         if missing:
@@ -464,8 +476,8 @@ def summary_from_exports(spark: SparkSession, folder: str) -> DataFrame:
             *[
                 F.struct(
                     F.lit(dimension).alias("dimension"),
-                    F.col(f"`{have}`").cast("string").alias("have_raw"),
-                    F.col(f"`{want}`").cast("string").alias("want_raw"),
+                    exports.cell_text(have).alias("have_raw"),
+                    exports.cell_text(want).alias("want_raw"),
                 )
                 for dimension, have, want in dims
             ]
@@ -497,8 +509,8 @@ def stream_year_counts(spark: SparkSession, folder: str) -> DataFrame:
     responses, catalog, aliases = _tables(spark, folder, "survey_responses", "question_catalog", "item_aliases")
     return run_year_counts_stream(
         spark,
-        folder,
-        "survey_responses.parquet",
+        f"{folder.rstrip('/')}/survey_responses.parquet*",
+        "*.parquet",
         responses.schema,
         catalog,
         aliases,
@@ -511,8 +523,8 @@ def stream_trend_requests(spark: SparkSession, folder: str) -> DataFrame:
     requests, catalog = _tables(spark, folder, "trend_requests", "question_catalog")
     answers, _ = run_request_stream(
         spark,
-        folder,
-        "trend_requests.parquet",
+        f"{folder.rstrip('/')}/trend_requests.parquet*",
+        "*.parquet",
         requests.schema,
         stored_summary(spark, folder),
         catalog.select("dimension"),

@@ -51,7 +51,44 @@ def write_summary(summary: DataFrame, path: str) -> None:
     adaptive execution still splits a year too large for one task.
     """
     rows = summary.select(*SUMMARY_COLUMNS).hint("rebalance", "dimension", "survey_year")
-    rows.write.mode("overwrite").partitionBy("dimension", "survey_year").parquet(path)
+    # Static, whatever the session's mode: partitions that `summary` no longer has must go.
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("dimension", "survey_year").parquet(path)
+
+
+def files_key(spark: SparkSession, tables: list[str]) -> str:
+    """A digest of the paths, sizes and modification times of all files of the given tables."""
+    digest = hashlib.sha256()
+    for table in tables:
+        fs, root = _fs(spark, table)
+        files = []
+        pending = list(fs.globStatus(root) or [])
+        while pending:
+            status = pending.pop()
+            if status.isDirectory():
+                pending += fs.listStatus(status.getPath())
+            else:
+                files.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        digest.update(repr(sorted(files)).encode())
+    return digest.hexdigest()
+
+
+def write_inputs(spark: SparkSession, path: str, key: str) -> None:
+    """Note beside a stored table which inputs it was built from; overwriting the table removes the note."""
+    fs, note = _fs(spark, f"{path}/_inputs")
+    out = fs.create(note, True)
+    out.write(key.encode())
+    out.close()
+
+
+def read_inputs(spark: SparkSession, path: str) -> str | None:
+    fs, note = _fs(spark, f"{path}/_inputs")
+    if not fs.exists(note):
+        return None
+    stream = fs.open(note)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
 
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame:
@@ -100,20 +137,14 @@ def overwrite_summary_partitions(spark: SparkSession, path: str, rows: DataFrame
     extra = filled - wanted
     if extra:
         raise ValueError(f"rows fall outside the partitions being replaced: {sorted(extra)}")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        if filled:
-            rows.select("item", "have_count", "want_count", "base_count", "dimension", "survey_year").write.insertInto(
-                table, overwrite=True
-            )
-        for dimension, year in sorted(wanted - filled):
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {table} PARTITION (dimension={_quote(dimension)}, survey_year={year}) "
-                f"SELECT CAST(NULL AS STRING), CAST(NULL AS BIGINT), CAST(NULL AS BIGINT), CAST(NULL AS BIGINT) WHERE false"
-            )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    if filled:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("dimension", "survey_year").parquet(path)
+    for dimension, year in sorted(wanted - filled):
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {table} PARTITION (dimension={_quote(dimension)}, survey_year={year}) "
+            f"SELECT CAST(NULL AS STRING), CAST(NULL AS BIGINT), CAST(NULL AS BIGINT), CAST(NULL AS BIGINT) WHERE false"
+        )
     spark.catalog.refreshByPath(path)
 
 

@@ -4,7 +4,7 @@ The input `lines` frame has one row per physical line: `source_file`,
 `line_no` (1-based, line 1 is the header) and `line` (the bytes without the
 line feed). Files can be large, so no step gathers a whole file into one
 task: encodings are tested line by line, and records are found with a
-two-level scan over quote parity (per block of lines, then per file over
+two-level scan over open quotes (per block of lines, then per file over
 block summaries).
 """
 
@@ -34,6 +34,10 @@ SCAN_BLOCK_LINES = 100_000
 # cell of thousands of characters needs no deep backtracking stack.
 CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
+# A line, with a comma put in front, at whose end a quoted cell is still open. A
+# quote opens a cell only right after a comma; elsewhere it is part of the text.
+OPEN_AT_END = r'\A(?:,(?:"(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+))*+,"(?:[^"]++|"")*+\z'
+
 EXPORT_FILE_GLOB = "survey_results_*.csv"
 
 BYTE_ORDER_MARK = "﻿"
@@ -158,40 +162,62 @@ def decoded_lines(lines: DataFrame, encodings: DataFrame) -> DataFrame:
     return joined.select("source_file", "survey_year", "line_no", text.alias("text"))
 
 
+def _state_before(rows: DataFrame, order: Window, after_closed: F.Column, after_open: F.Column) -> DataFrame:
+    """Add `_if_closed` and `_if_open`: whether a cell is open before each row, for both states before the first."""
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    swaps = rows.withColumn("_swap", (after_closed > after_open).cast("int"))
+    swaps = swaps.withColumn("_swaps", F.sum("_swap").over(order))
+    fixed = F.when(after_closed == after_open, F.struct(after_closed.alias("state"), F.col("_swaps").alias("swaps")))
+    swaps = swaps.withColumn("_fixed", F.last(fixed, ignorenulls=True).over(before))
+    since = F.coalesce(F.col("_swaps") - F.col("_swap"), F.lit(0))
+    known = (F.col("_fixed.state") + since - F.col("_fixed.swaps")) % 2
+    return (
+        swaps.withColumn("_if_closed", F.coalesce(known, since % 2).cast("int"))
+        .withColumn("_if_open", F.coalesce(known, (since + 1) % 2).cast("int"))
+        .drop("_swap", "_swaps", "_fixed")
+    )
+
+
 def _numbered_lines(text: DataFrame, block_lines: int) -> DataFrame:
     """Give each decoded line its 0-based record number (the header record is 0).
 
-    A line starts a record when the number of quote characters before it in
-    its file is even. Lines are cut into blocks of `block_lines`; one
-    windowed pass per (file, block) finds each line's quote parity and
-    running start counts within its block, for both possible parities
-    entering the block. A small per-file pass over the block summaries then
-    fixes each block's entering parity and the starts before it, so the
-    lines cross one shuffle and no window ever holds a whole file.
+    A line starts a record unless a quoted cell is open at its start. Each line
+    either closes or opens whatever it finds, keeps it, or swaps it; so the state
+    at a line follows from the last line that fixed it and the swaps since.
+    Lines are cut into blocks of `block_lines`; one windowed pass per (file,
+    block) finds each line's state and start counts for both states entering
+    the block. A small per-file pass over the block summaries then tells which
+    one holds, so no window ever holds a whole file.
     """
-    quotes = ((F.length("text") - F.length(F.regexp_replace("text", '"', ""))) % 2).cast("int")
-    blocked = text.withColumn("_q", quotes).withColumn("_block", F.floor((F.col("line_no") - 1) / F.lit(block_lines)))
+    closed_start = F.concat(F.lit(","), F.col("text")).rlike(OPEN_AT_END).cast("int")
+    open_start = F.concat(F.lit(',"'), F.col("text")).rlike(OPEN_AT_END).cast("int")
+    blocked = text.withColumn("_after_closed", closed_start).withColumn("_after_open", open_start)
+    blocked = blocked.withColumn("_block", F.floor((F.col("line_no") - 1) / F.lit(block_lines)))
     in_block = Window.partitionBy("source_file", "_block").orderBy("line_no")
     before = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    lines = blocked.withColumn("_p", F.coalesce(F.sum("_q").over(before), F.lit(0)) % 2)
-    lines = lines.withColumn("_even_before", F.coalesce(F.sum(1 - F.col("_p")).over(before), F.lit(0))).withColumn(
-        "_odd_before", F.coalesce(F.sum("_p").over(before), F.lit(0))
+    lines = _state_before(blocked, in_block, F.col("_after_closed"), F.col("_after_open"))
+    lines = lines.withColumn("_even_before", F.coalesce(F.sum(1 - F.col("_if_closed")).over(before), F.lit(0))).withColumn(
+        "_odd_before", F.coalesce(F.sum(1 - F.col("_if_open")).over(before), F.lit(0))
     )
+    ends = {s: F.when(F.col(f"_if_{s}") == 0, F.col("_after_closed")).otherwise(F.col("_after_open")) for s in ("closed", "open")}
     blocks = lines.groupBy("source_file", "_block").agg(
-        (F.sum("_q") % 2).alias("_bq"),
-        F.count_if(F.col("_p") == 0).alias("_even"),
-        F.count_if(F.col("_p") == 1).alias("_odd"),
+        F.max_by(ends["closed"], "line_no").alias("_after_closed"),
+        F.max_by(ends["open"], "line_no").alias("_after_open"),
+        F.count_if(F.col("_if_closed") == 0).alias("_even"),
+        F.count_if(F.col("_if_open") == 0).alias("_odd"),
     )
-    per_file = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_enter", F.coalesce(F.sum("_bq").over(per_file), F.lit(0)) % 2)
+    by_block = Window.partitionBy("source_file").orderBy("_block")
+    blocks = _state_before(blocks, by_block, F.col("_after_closed"), F.col("_after_open")).withColumn("_enter", F.col("_if_closed"))
     blocks = blocks.withColumn("_starts", F.when(F.col("_enter") == 0, F.col("_even")).otherwise(F.col("_odd")))
+    per_file = by_block.rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_starts_before", F.coalesce(F.sum("_starts").over(per_file), F.lit(0)))
     joined = lines.join(blocks.select("source_file", "_block", "_enter", "_starts_before"), ["source_file", "_block"])
+    state = F.when(F.col("_enter") == 0, F.col("_if_closed")).otherwise(F.col("_if_open"))
     starts_before = F.col("_starts_before") + F.when(F.col("_enter") == 0, F.col("_even_before")).otherwise(F.col("_odd_before"))
-    is_start = ((F.col("_enter") + F.col("_p")) % 2 == 0).cast("long")
+    is_start = (state == 0).cast("long")
     # A CRLF line break between records drops its CR; inside a quoted cell
     # the cell keeps the CR as part of its text.
-    ends_record = (F.col("_enter") + F.col("_p") + F.col("_q")) % 2 == 0
+    ends_record = F.when(state == 0, F.col("_after_closed")).otherwise(F.col("_after_open")) == 0
     text = F.when(ends_record, F.regexp_replace("text", "\r\\z", "")).otherwise(F.col("text"))
     return joined.select("source_file", "survey_year", "line_no", text.alias("text"), (starts_before + is_start - 1).alias("record_no"))
 
@@ -199,8 +225,8 @@ def _numbered_lines(text: DataFrame, block_lines: int) -> DataFrame:
 def export_records(lines: DataFrame, encodings: DataFrame, block_lines: int = SCAN_BLOCK_LINES) -> DataFrame:
     """One row per CSV record: source_file, survey_year, record_no, headers, cells.
 
-    A line starts a record when the quotes before it in the file are
-    balanced; a quoted cell may hold commas, line breaks and doubled quotes.
+    A line starts a record unless it lies inside a quoted cell. A quote opens a
+    cell only at its start; elsewhere it is text. A quoted cell may hold commas, line breaks and doubled quotes.
     The header record (record_no 0) supplies `headers` to the file's data
     records. Cells are unquoted but otherwise exact; markers stay as text.
     """
@@ -290,20 +316,33 @@ def year_table_columns(records: DataFrame) -> dict[int, list[tuple[str, str]]]:
     cells = records.select("survey_year", "cells", F.posexplode("headers").alias("pos", "header"))
     value = F.get(F.col("cells"), F.col("pos"))
     value = F.when(~value.isin(*NULL_MARKERS), value)
-    stats = cells.groupBy("survey_year", "header").agg(F.min("pos").alias("pos"), *_type_stats(value))
-    rows = stats.select("survey_year", "header", "pos", _inferred_type().alias("inferred_type"))
+    too_long = F.count_if(value.rlike(INTEGER_TEXT) & value.try_cast("bigint").isNull())
+    stats = cells.groupBy("survey_year", "header").agg(F.min("pos").alias("pos"), too_long.alias("_too_long"), *_type_stats(value))
+    # Whole numbers beyond 64 bits stay text, so that none is lost.
+    stored_type = F.when(F.col("_too_long") > 0, F.lit("STRING")).otherwise(_inferred_type())
+    rows = stats.select("survey_year", "header", "pos", stored_type.alias("inferred_type"))
     out: dict[int, list[tuple[str, str]]] = {}
     for row in rows.orderBy("survey_year", "pos", "header").collect():
         out.setdefault(row.survey_year, []).append((row.header, row.inferred_type))
     return out
 
 
+def cell_text(header: str) -> F.Column:
+    """A record's own text under `header`, NULL for a null marker or a missing cell."""
+    value = F.get(F.col("cells"), F.array_position(F.col("headers"), F.lit(header)).cast("int") - 1)
+    return F.when(~value.isin(*NULL_MARKERS), value)
+
+
 def year_table(records: DataFrame, year: int, columns: list[tuple[str, str]]) -> DataFrame:
-    """One year's wide raw table: a typed column per header, null markers as NULL."""
+    """One year's wide raw table: a typed column per header, null markers as NULL.
+
+    Column names differ in more than case: a header that repeats an earlier one
+    in another case gets its column's position appended.
+    """
     rows = records.where(F.col("survey_year") == year)
-    selected = []
-    for header, inferred in columns:
-        value = F.get(F.col("cells"), F.array_position(F.col("headers"), F.lit(header)).cast("int") - 1)
-        value = F.when(~value.isin(*NULL_MARKERS), value)
-        selected.append(value.try_cast(inferred.lower()).alias(header))
+    selected, taken = [], set()
+    for position, (header, inferred) in enumerate(columns, 1):
+        name = header if header.lower() not in taken else f"{header}_{position}"
+        taken.add(name.lower())
+        selected.append(cell_text(header).try_cast(inferred.lower()).alias(name))
     return rows.select(*selected)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators import requests as req
+from tallyloom.plans.store import path_exists
 
 
 class RequestAnswerer:
@@ -40,10 +41,9 @@ class RequestAnswerer:
 
 def read_outputs(spark: SparkSession, output_root: str, name: str, schema) -> DataFrame:
     path = f"{output_root.rstrip('/')}/{name}"
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def run_request_stream(

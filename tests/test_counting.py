@@ -126,8 +126,8 @@ def test_missing_catalogued_header_fails_naming_it(spark):
     catalog = spark.createDataFrame([("webframe", 2019, "WebFrameWorkedWith", "WebFrameDesireNextYear")], CATALOG_SCHEMA)
     validation = resp.validate_catalog_headers(responses, catalog)
     assert [tuple(r) for r in validation.collect()] == [("webframe", 2019, True, False, False)]
-    with pytest.raises(ValueError, match="webframe 2019: missing want header"):
-        resp.require_catalog_headers(validation)
+    with pytest.raises(ValueError, match="webframe 2019: missing want header WebFrameDesireNextYear$"):
+        resp.require_catalog_headers(responses, catalog)
 
 
 def test_header_match_is_case_sensitive(spark):
@@ -206,30 +206,17 @@ def test_alias_candidates_pair_folded_names_both_ways(spark):
     }
 
 
-def test_sampled_counts_are_exact_when_every_row_is_read(spark):
-    answers = spark.createDataFrame(
-        [("language", 2020, i, "Go;Rust" if i % 2 else "Go", "Zig" if i % 3 == 0 else None) for i in range(60)], ANSWERS_SCHEMA
-    )
-    aliases = spark.createDataFrame([], ALIASES_SCHEMA)
-    exact = {(r.item, r.have_count, r.want_count) for r in summary.build_summary(answers, aliases).collect()}
-    approx = {(r.item, int(r.est_have_count), int(r.est_want_count)) for r in summary.approx_item_counts(answers, aliases).collect()}
-    assert approx == exact
-
-
-def test_sampled_counts_stay_within_four_standard_deviations(spark):
-    n, target = 4000, 3000
+@pytest.mark.parametrize("n", [60, 4000])
+def test_estimated_counts_cover_every_respondent(spark, n):
     answers = spark.createDataFrame(
         [("language", 2020, i, "Go;Rust" if i % 2 else "Go", "Zig" if i % 3 == 0 else None) for i in range(n)], ANSWERS_SCHEMA
     )
-    aliases = spark.createDataFrame([], ALIASES_SCHEMA)
-    exact = {r.item: (r.have_count, r.want_count) for r in summary.build_summary(answers, aliases).collect()}
-    approx = summary.approx_item_counts(answers, aliases, target_rows=target).collect()
-    assert {r.item for r in approx} == set(exact)
-    rate = target / n
+    approx = summary.approx_item_counts(answers, spark.createDataFrame([], ALIASES_SCHEMA)).collect()
+    expected = {"Go": (n, 0), "Rust": (n // 2, 0), "Zig": (0, -(-n // 3))}
+    assert {r.item for r in approx} == set(expected)
     for r in approx:
         assert r.base_count == n
-        for est, true in ((r.est_have_count, exact[r.item][0]), (r.est_want_count, exact[r.item][1])):
-            assert abs(est - true) <= 4 * (true * (1 - rate) / rate) ** 0.5 + 1e-9
+        assert abs(r.est_have_count - expected[r.item][0]) <= 0.01 * n and abs(r.est_want_count - expected[r.item][1]) <= 0.01 * n
 
 
 def test_join_path_for_large_alias_tables_matches_map_path(spark, medium_folder):

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyloom.plans import jobs
+from tallyloom.sources import exports
 
 import brute_force
 
@@ -274,3 +275,28 @@ def test_export_file_names_with_spaces_and_plus_signs(spark):
         out.write(b"id,v\n1,x\n")
     got = sorted((r.source_file, r.line_no) for r in read_export_lines(spark, root).collect())
     assert got == [("up load/a+b/survey_results_2020.csv", 1), ("up load/a+b/survey_results_2020.csv", 2)]
+
+
+@pytest.mark.parametrize("block_lines", [1, 2, 3, 100])
+def test_a_quote_opens_a_cell_only_at_its_start(spark, block_lines):
+    """The lines are made up; the quote in `1,5" disk` is part of the text."""
+    lines = ["size,note", '1,5" disk', '2,"a', 'b"",c', 'd",x"y', '3,"",""""', '4,"say ""hi"""', '"5","multi', '","', 'tail"', "6,end\r"]
+    rows = [("u/survey_results_2020.csv", i, line.encode()) for i, line in enumerate(lines, 1)]
+    frame = spark.createDataFrame(rows, "source_file string, line_no long, line binary")
+    got = exports.export_records(frame, exports.detect_file_encodings(frame), block_lines).orderBy("record_no").collect()
+    assert [r.cells for r in got] == [
+        ["1", '5" disk'],
+        ["2", 'a\nb",c\nd', 'x"y'],
+        ["3", "", '"'],
+        ["4", 'say "hi"'],
+        ["5", "multi\n", "\ntail"],
+        ["6", "end"],
+    ]
+
+
+def test_year_table_keeps_long_numbers_and_headers_that_differ_in_case(spark):
+    rows = [("f", 2020, 1, ["Age", "age", "id"], ["7", "8", "123456789012345678901234"])]
+    records = spark.createDataFrame(rows, "source_file string, survey_year int, record_no long, headers array<string>, cells array<string>")
+    table = exports.year_table(records, 2020, exports.year_table_columns(records)[2020])
+    assert table.columns == ["Age", "age_2", "id"]
+    assert tuple(table.first()) == (7, 8, "123456789012345678901234")

@@ -224,3 +224,36 @@ def test_trend_documents_round_trip_to_the_trend_rows(spark, small_folder):
     )
     assert got == {tuple(r) for r in rows.collect()}
     assert docs.count() == docs.select("dimension").distinct().count()
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_folder, scratch):
+    for name in TABLES:
+        table = pq.read_table(f"{small_folder}/{name}.parquet")
+        if name in ("survey_responses", "trend_requests"):
+            os.makedirs(f"{scratch}/{name}.parquet")
+            half = table.num_rows // 2
+            pq.write_table(table.slice(0, half), f"{scratch}/{name}.parquet/part-0.parquet")
+            pq.write_table(table.slice(half), f"{scratch}/{name}.parquet/part-1.parquet")
+        else:
+            pq.write_table(table, f"{scratch}/{name}.parquet")
+    assert summary_set(jobs.stream_year_counts(spark, scratch)) == batch_summary(spark, small_folder)
+    expected = {tuple(r) for r in jobs.answer_trend_requests(spark, small_folder).collect()}
+    assert {tuple(r) for r in jobs.stream_trend_requests(spark, scratch).collect()} == expected
+
+
+def test_changed_inputs_change_the_next_result(spark, small_folder, scratch):
+    copy_tables(small_folder, scratch)
+    before = jobs.summary_ratios(spark, scratch)
+    assert before.select("survey_year").distinct().count() > 1
+    stored = jobs.stored_summary(spark, scratch).inputFiles()
+    assert jobs.stored_summary(spark, scratch).inputFiles() == stored
+    table = pq.read_table(f"{scratch}/survey_responses.parquet")
+    pq.write_table(table.filter(pc.equal(table["survey_year"], 2019)), f"{scratch}/survey_responses.parquet")
+    catalog = pq.read_table(f"{scratch}/question_catalog.parquet")
+    pq.write_table(catalog.filter(pc.equal(catalog["survey_year"], 2019)), f"{scratch}/question_catalog.parquet")
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        assert {r.survey_year for r in jobs.summary_ratios(spark, scratch).select("survey_year").collect()} == {2019}
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
