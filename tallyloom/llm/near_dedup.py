@@ -7,11 +7,12 @@ form a band; documents that share a band are candidates. At a similarity of 0.8
 all 32 bands differ with a chance below one in ten million.
 
 Documents with equal sets are one node of the graph. To find the components
-without all pairs of a group, each node is first compared with the least node of
-its bands only, which joins most of them. Nodes that share a band but are still
-apart go through a prefix filter: with shingles in one fixed order, rare ones
-first, two similar sets must share one of their first few. A much edited copy
-has rare shingles there, and so meets few others.
+without all pairs of a group, each node is first compared with the hub of each
+of its bands only: the node that shares most bands with others, and so lies
+nearest to what a group's copies have in common. This joins most of them. Nodes
+that share a band but are still apart go through a prefix filter: with shingles
+in one fixed order, rare ones first, two similar sets must share one of their
+first few. A much edited copy has rare shingles there, and so meets few others.
 """
 
 from __future__ import annotations
@@ -174,6 +175,14 @@ def likeliest(pairs: DataFrame) -> DataFrame:
     return best.select("best.a", "best.b").distinct().checkpoint()
 
 
+def pairs_to_hubs(shared: DataFrame) -> DataFrame:
+    """Pair each node with the hub of each of its bands, as `a` and `b`."""
+    weights = shared.groupBy("node").agg(F.sum("n").alias("weight"))
+    hubs = shared.join(weights, "node").groupBy("key").agg(F.max(F.struct("weight", "node")).alias("hub"))
+    paired = shared.join(hubs.select("key", F.col("hub.node").alias("hub")), "key").filter("hub != node")
+    return paired.select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
+
+
 def full_sets(docs: DataFrame, sketches: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     """The shingle sets of `nodes`, computed anew from one document of each.
 
@@ -295,11 +304,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
     bands = nodes.select("node", "size", F.posexplode("bands").alias("band", "value"))
     bands = bands.select("node", "size", F.xxhash64("band", "value").alias("key"))
     # Most bands belong to one node alone; only those that nodes share go on.
-    least = bands.groupBy("key").agg(F.min("node").alias("least"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    shared = stored(bands.join(least, "key"), "shared-bands")
+    keys = bands.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = stored(bands.join(keys, "key"), "shared-bands")
 
-    to_least = shared.filter("least != node").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct()
-    candidates = similar_enough(to_least, nodes, threshold).checkpoint()
+    candidates = similar_enough(pairs_to_hubs(shared), nodes, threshold).checkpoint()
     sets = full_sets(docs, sketches, shared.select("node").distinct().checkpoint(), words)
     # A node's likeliest link joins it to its group in most cases; the others are tried where it doesn't.
     links = confirmed(likeliest(candidates), sets, threshold).checkpoint()
