@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.llm.common import stored
+
 
 def components(links: DataFrame) -> DataFrame:
     """Label every node of `links` (columns `a`, `b`) with the least node it can reach.
@@ -13,27 +15,29 @@ def components(links: DataFrame) -> DataFrame:
     neighbour, follows these pointers to their ends, and joins what hangs
     together into one node; it ends when no link is left between nodes. A node
     may hold any share of the links: its links are aggregated before they move.
+    Every step is a stored table of known size, so that Spark broadcasts the
+    small ones of late rounds and reads them in few tasks.
     """
     labels = None
-    while True:
-        links = links.filter("a != b").checkpoint()
-        if labels is not None and links.isEmpty():
-            return labels
+    links = stored(links.select("a", "b").filter("a != b"), "links")
+    while labels is None or not links.isEmpty():
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         pointers = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
-        roots = ends(pointers.select("node", F.least("node", "least").alias("root")).checkpoint())
-        labels = roots if labels is None else relabelled(labels, roots, "root").checkpoint()
-        links = relabelled(relabelled(links, roots, "a"), roots, "b").filter("a != b").distinct()
+        roots = ends(stored(pointers.select("node", F.least("node", "least").alias("root")), "pointers"))
+        links = stored(relabelled(relabelled(links, roots, "a"), roots, "b").filter("a != b").distinct(), "links")
+        labels = roots if labels is None else stored(relabelled(labels, roots, "root"), "labels")
+    return labels
 
 
 def ends(pointers: DataFrame) -> DataFrame:
     """Follow `root` from node to node until it points at itself."""
     while True:
         onward = pointers.select(F.col("node").alias("root"), F.col("root").alias("next")).filter("root != next")
-        moved = pointers.join(onward, "root", "left")
-        if moved.filter(F.col("next").isNotNull()).isEmpty():
+        moved = pointers.join(onward, "root", "left").select("node", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved"))
+        moved = stored(moved, "pointers")
+        pointers = moved.select("node", "root")
+        if moved.filter("moved").isEmpty():
             return pointers
-        pointers = moved.select("node", F.coalesce("next", "root").alias("root")).checkpoint()
 
 
 def relabelled(rows: DataFrame, roots: DataFrame, column: str) -> DataFrame:

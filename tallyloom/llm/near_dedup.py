@@ -163,16 +163,23 @@ def similar_enough(pairs: DataFrame, nodes: DataFrame, threshold: float) -> Data
 
 
 def across(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    """Those of `pairs` that lead from one component to another, with the roots of their ends."""
-    placed = pairs.withColumns({"root_a": F.col("a"), "root_b": F.col("b")})
-    return relabelled(relabelled(placed, roots, "root_a"), roots, "root_b").filter("root_a != root_b")
+    """Those of `pairs` that lead from one component to another."""
+    placed = pairs.select("a", "b", F.col("a").alias("root_a"), F.col("b").alias("root_b"))
+    return relabelled(relabelled(placed, roots, "root_a"), roots, "root_b").filter("root_a != root_b").select("a", "b")
+
+
+def merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """Join the components that `links` connect; only the roots take part, not their nodes."""
+    between = components(relabelled(relabelled(links, roots, "a"), roots, "b"))
+    new = between.join(roots, "node", "left_anti")
+    return stored(relabelled(roots, between, "root").unionByName(new), "roots")
 
 
 def likeliest(pairs: DataFrame) -> DataFrame:
     """The likeliest pair of each node."""
     ends = pairs.select("a", "b", "likely", F.explode(F.array("a", "b")).alias("node"))
     best = ends.groupBy("node").agg(F.max(F.struct("likely", "a", "b")).alias("best"))
-    return best.select("best.a", "best.b").distinct().checkpoint()
+    return best.select("best.a", "best.b").distinct()
 
 
 def pairs_to_hubs(shared: DataFrame) -> DataFrame:
@@ -307,14 +314,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
     keys = bands.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     shared = stored(bands.join(keys, "key"), "shared-bands")
 
-    candidates = similar_enough(pairs_to_hubs(shared), nodes, threshold).checkpoint()
-    sets = full_sets(docs, sketches, shared.select("node").distinct().checkpoint(), words)
+    candidates = stored(similar_enough(pairs_to_hubs(shared), nodes, threshold), "candidates")
+    sets = full_sets(docs, sketches, stored(shared.select("node").distinct(), "linked-nodes"), words)
     # A node's likeliest link joins it to its group in most cases; the others are tried where it doesn't.
-    links = confirmed(likeliest(candidates), sets, threshold).checkpoint()
-    others = across(candidates, components(links)).select("a", "b").checkpoint()
-    links = links.unionByName(confirmed(others, sets, threshold)).checkpoint()
-    rest = similar_enough(pairs_apart(shared, components(links), sets, threshold), nodes, threshold)
-    roots = components(links.unionByName(confirmed(rest, sets, threshold)))
+    roots = components(confirmed(likeliest(candidates), sets, threshold))
+    roots = merged(roots, confirmed(across(candidates, roots), sets, threshold))
+    rest = similar_enough(pairs_apart(shared, roots, sets, threshold), nodes, threshold)
+    roots = merged(roots, confirmed(rest, sets, threshold))
 
     labelled = sketches.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     ids = labelled.filter("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("component_id"))
