@@ -39,7 +39,7 @@ _CTES = [
     ),
     (
         "harm",
-        f"""SELECT q.dimension, c.survey_year, c.response_id,
+        f"""SELECT q.dimension, c.survey_year, c.response_id, c.country,
                    {_no_marker("list_filter(c.cells, lambda x: x.header = q.have_header)[1].value")} AS have_raw,
                    {_no_marker("list_filter(c.cells, lambda x: x.header = q.want_header)[1].value")} AS want_raw
             FROM cur c JOIN (SELECT DISTINCT dimension, survey_year, have_header, want_header FROM question_catalog) q
@@ -382,6 +382,59 @@ ADMIRED_AND_DESIRED_SQL = _with(
          ON b.dimension = s.dimension AND b.survey_year = s.survey_year AND b.item = s.item""",
 )
 
+COUNTRY_ITEM_SHARES_SQL = _with(
+    "items",
+    f"""SELECT dimension, survey_year, country, item, have_count, want_count, base_count,
+               {_ratio("have_count")} AS have_ratio, {_ratio("want_count")} AS want_ratio
+        FROM (SELECT h.dimension, h.survey_year, h.country, i.item,
+                     count(*) FILTER (WHERE i.side = 'have')::BIGINT AS have_count,
+                     count(*) FILTER (WHERE i.side = 'want')::BIGINT AS want_count
+              FROM items i JOIN h ON h.rid = i.rid GROUP BY ALL)
+        JOIN (SELECT dimension, survey_year, country, count(*)::BIGINT AS base_count FROM h
+              WHERE {_has_content("have_raw")} OR {_has_content("want_raw")} GROUP BY ALL)
+        USING (dimension, survey_year, country)""",
+)
+
+TREND_REQUESTS_BY_METRIC_SQL = _with(
+    "ranked_latest",
+    """SELECT g.request_id, g.dimension, g.item, g.survey_year, g.value, r.rank, r.rank <= 3 AS selected,
+              g.value IS NOT NULL AND lag(g.value) OVER w IS NULL AND lead(g.value) OVER w IS NULL AS is_isolated, p.y_max
+       FROM grid g JOIN placed r USING (request_id, item) JOIN peaks p USING (request_id)
+       WINDOW w AS (PARTITION BY g.request_id, g.item ORDER BY g.survey_year)""",
+    _REQUEST_CTES
+    + [
+        (
+            "points",
+            """SELECT a.*, CASE WHEN q.metric IS NULL OR q.metric = 'have' THEN a.have_ratio ELSE a.want_ratio END AS value,
+                      coalesce(q.as_of_year, 2026) AS as_of
+               FROM answers a JOIN (SELECT DISTINCT request_id, metric, as_of_year FROM trend_requests) q USING (request_id)""",
+        ),
+        (
+            "targets",
+            """SELECT request_id, coalesce(max(survey_year) FILTER (WHERE survey_year BETWEEN 1970 AND as_of), max(survey_year)) AS year
+               FROM points GROUP BY request_id""",
+        ),
+        (
+            "placed",
+            """SELECT request_id, item, row_number() OVER (PARTITION BY request_id ORDER BY share DESC, item)::INTEGER AS rank
+               FROM (SELECT request_id, item, coalesce(max(have_ratio) FILTER (WHERE survey_year = year), 0.0) AS share
+                     FROM points JOIN targets USING (request_id) GROUP BY request_id, item)""",
+        ),
+        (
+            "peaks",
+            """SELECT request_id, CASE WHEN max(value) = 0 THEN 1.0 ELSE least(1.0, 1.08 * max(value)) END::DOUBLE AS y_max
+               FROM points JOIN placed USING (request_id, item) WHERE rank <= 3 GROUP BY request_id""",
+        ),
+        (
+            "grid",
+            """SELECT i.request_id, i.dimension, i.item, y.survey_year, v.value
+               FROM (SELECT DISTINCT request_id, dimension, item FROM points) i
+               JOIN (SELECT DISTINCT request_id, survey_year FROM points) y USING (request_id)
+               LEFT JOIN points v ON v.request_id = i.request_id AND v.item = i.item AND v.survey_year = y.survey_year""",
+        ),
+    ],
+)
+
 # Queries whose result equals a job's output row for row, keyed by job name.
 REFERENCE_SQL = {
     "current_responses": CURRENT_RESPONSES_SQL,
@@ -415,4 +468,6 @@ REFERENCE_SQL = {
     "validate_trend_requests": VALIDATE_TREND_REQUESTS_SQL,
     "item_momentum": ITEM_MOMENTUM_SQL,
     "admired_and_desired": ADMIRED_AND_DESIRED_SQL,
+    "country_item_shares": COUNTRY_ITEM_SHARES_SQL,
+    "trend_requests_by_metric": TREND_REQUESTS_BY_METRIC_SQL,
 }

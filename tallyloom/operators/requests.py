@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.functions.labels import padded_peak
+from tallyloom.operators.shaping import DEFAULT_SELECTED, EARLIEST_YEAR
 from tallyloom.operators.summary import with_ratios
 from tallyloom.operators.trends import DEFAULT_TOP_N, MAX_TOP_N, MIN_YEARS_FOR_TREND, SERIES_COLUMNS, trends
 
@@ -65,6 +67,48 @@ def answer_requests(screened: DataFrame, summary: DataFrame) -> DataFrame:
     return named_rows.select(*ANSWER_COLUMNS).unionByName(top_rows.select(*ANSWER_COLUMNS))
 
 
+def charted_requests(requests: DataFrame, answers: DataFrame, as_of: int) -> DataFrame:
+    """Each answered request as its own chart: ranked series on one year axis, selection, gaps and peak.
+
+    `as_of` stands in for a missing as-of year. The charted share is the have
+    share for the metric 'have' or none, else the want share; ranking always
+    uses the have share. A window holds one request's series at most.
+    """
+    wanted = requests.dropDuplicates(["request_id"]).select(
+        "request_id",
+        (F.coalesce("metric", F.lit("have")) == "have").alias("_have"),
+        F.coalesce("as_of_year", F.lit(as_of)).alias("_as_of"),
+    )
+    year, request = F.col("survey_year"), Window.partitionBy("request_id")
+    in_range = F.when(year.between(F.lit(EARLIEST_YEAR), F.col("_as_of")), year)
+    points = answers.join(wanted, "request_id").select(
+        "request_id",
+        "dimension",
+        "item",
+        "survey_year",
+        "have_ratio",
+        F.when(F.col("_have"), F.col("have_ratio")).otherwise(F.col("want_ratio")).alias("_value"),
+        F.coalesce(F.max(in_range).over(request), F.max(year).over(request)).alias("_target"),
+        F.sort_array(F.collect_set(year).over(request)).alias("_axis"),
+    )
+    series = points.groupBy("request_id", "dimension", "item", "_axis").agg(
+        F.coalesce(F.max(F.when(year == F.col("_target"), F.col("have_ratio"))), F.lit(0.0)).alias("_latest"),
+        F.map_from_entries(F.collect_list(F.struct("survey_year", "_value"))).alias("_points"),
+    )
+    rank = F.row_number().over(request.orderBy(F.col("_latest").desc(), "item"))
+    ranked = series.withColumn("rank", rank).withColumn("selected", F.col("rank") <= DEFAULT_SELECTED)
+    peak = F.max(F.when(F.col("selected"), F.array_max(F.map_values("_points")))).over(request)
+    rows = ranked.withColumn("y_max", padded_peak(peak)).select("*", F.posexplode("_axis").alias("_at", "survey_year"))
+
+    def value_at(step: int) -> F.Column:
+        return F.try_element_at("_points", F.get("_axis", F.col("_at") + step))
+
+    isolated = value_at(0).isNotNull() & value_at(-1).isNull() & value_at(1).isNull()
+    return rows.select(
+        "request_id", "dimension", "item", "survey_year", value_at(0).alias("value"), "rank", "selected", isolated.alias("is_isolated"), "y_max"
+    )
+
+
 def validate_requests(screened: DataFrame, answers: DataFrame) -> DataFrame:
     """Final status per request: screening result, else 'no_data' or 'ok', with the series count."""
     answered = answers.groupBy("request_id").agg(F.count_distinct("item").alias("series"))

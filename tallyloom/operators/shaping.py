@@ -7,6 +7,8 @@ few hundred rows per dimension at most.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,10 +27,17 @@ def as_of_years(series: DataFrame, as_of: int) -> DataFrame:
     )
 
 
-def ranked_series(series: DataFrame, as_of: int, selected: int = DEFAULT_SELECTED, slots: int = SLOT_COUNT) -> DataFrame:
+def is_selected(selected: int | Collection[str]) -> F.Column:
+    """Whether a ranked item is compared: it is among the first N, or among the named items."""
+    return F.col("rank") <= selected if isinstance(selected, int) else F.col("item").isin(*selected)
+
+
+def ranked_series(series: DataFrame, as_of: int, selected: int | Collection[str] = DEFAULT_SELECTED, slots: int = SLOT_COUNT) -> DataFrame:
     """Order series by have share in the as-of year (0 without a point), ties by item.
 
-    Ranking always uses the have share, whatever metric is charted.
+    Ranking always uses the have share, whatever metric is charted. `selected`
+    is how many of the first series to compare, or the names of the items;
+    names without a series are dropped.
     """
     target = F.broadcast(as_of_years(series, as_of))
     shares = (
@@ -47,7 +56,7 @@ def ranked_series(series: DataFrame, as_of: int, selected: int = DEFAULT_SELECTE
         "item",
         F.col("rank").cast("int").alias("rank"),
         F.pmod(F.col("rank") - 1, F.lit(slots)).cast("int").alias("slot"),
-        (F.col("rank") <= selected).alias("selected"),
+        is_selected(selected).alias("selected"),
         "as_of_year",
         "latest_share",
     )
@@ -92,7 +101,7 @@ def axis_grid(series: DataFrame, ranked: DataFrame) -> DataFrame:
     return grid.select(*ranked.columns, F.inline("axis"))
 
 
-def dashboard_dataset(series: DataFrame, as_of: int, metric: str = "have", selected: int = DEFAULT_SELECTED) -> DataFrame:
+def dashboard_dataset(series: DataFrame, as_of: int, metric: str = "have", selected: int | Collection[str] = DEFAULT_SELECTED) -> DataFrame:
     """Chart rows per (dimension, item, axis year): value, rank, slot, selection, gaps, y_max.
 
     `value` is the metric's share, NULL (never zero) where the item has no

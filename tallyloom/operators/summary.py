@@ -82,7 +82,7 @@ def base_counts(answers: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def item_counts(arrays: DataFrame, weight: F.Column | None = None) -> DataFrame:
+def item_counts(arrays: DataFrame, weight: F.Column | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     """Per (dimension, survey_year, item): have and want counts, plus base rows.
 
     Each base row emits its distinct items (the union of both sides) and a
@@ -90,17 +90,18 @@ def item_counts(arrays: DataFrame, weight: F.Column | None = None) -> DataFrame:
     (dimension, year, item) then yields the item counts and, on the marker
     row, the base. Only map-side partial counts cross the shuffle, so hot
     items and years are pre-aggregated before it. `weight` (default 1) lets
-    a caller add or withdraw rows with +1 / -1.
+    a caller add or withdraw rows with +1 / -1. `by` names further columns
+    that the counts are split by.
     """
     w = F.lit(1) if weight is None else weight
     items = F.concat(F.array_union("have_items", "want_items"), F.array(F.lit(None).cast("string")))
     exploded = arrays.where("in_base").select(
-        "dimension", "survey_year", "have_items", "want_items", w.cast("bigint").alias("_w"), F.explode(items).alias("item")
+        "dimension", "survey_year", *by, "have_items", "want_items", w.cast("bigint").alias("_w"), F.explode(items).alias("item")
     )
     def side(items_col: str) -> F.Column:
         return F.coalesce(F.array_contains(items_col, F.col("item")), F.lit(False)).cast("bigint")
 
-    return exploded.groupBy("dimension", "survey_year", "item").agg(
+    return exploded.groupBy("dimension", "survey_year", *by, "item").agg(
         F.sum(side("have_items") * F.col("_w")).cast("bigint").alias("have_count"),
         F.sum(side("want_items") * F.col("_w")).cast("bigint").alias("want_count"),
         F.sum("_w").cast("bigint").alias("rows"),
@@ -186,6 +187,23 @@ def keep_current_release(rows: DataFrame, responses: DataFrame) -> DataFrame:
     return rows.join(latest, ["survey_year", "response_id", "export_release"], "left_semi")
 
 
+def country_item_shares(arrays: DataFrame) -> DataFrame:
+    """Yearly have and want shares of each item among the respondents of each country.
+
+    `arrays` are `item_arrays` rows that carry `country`, which counts exactly
+    as written; rows without one are left out. Countries are free text, so
+    their bases may be many and are joined by key, not broadcast.
+    """
+    storage_root(arrays.sparkSession)
+    keys = ["dimension", "survey_year", "country"]
+    counts = item_counts(arrays.where(F.col("country").isNotNull()), by=("country",)).checkpoint()
+    base = counts.where(F.col("item").isNull()).select(*keys, F.col("rows").alias("base_count"))
+    items = counts.where(F.col("item").isNotNull()).drop("rows")
+    return with_ratios(items.join(base, keys)).select(
+        *keys, "item", "have_count", "want_count", "base_count", "have_ratio", "want_ratio"
+    )
+
+
 def with_ratios(summary: DataFrame) -> DataFrame:
     """Add have_ratio and want_ratio: shares of the year's base, 0.0 for a zero base."""
     return summary.withColumn("have_ratio", share("have_count", "base_count")).withColumn(

@@ -9,6 +9,7 @@ storage folder (`spark.checkpoint.dir`), in a sub-folder per input folder.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -347,6 +348,12 @@ def answer_trend_requests(spark: SparkSession, folder: str) -> DataFrame:
     return req.answer_requests(screened, stored_summary(spark, folder))
 
 
+def trend_requests_by_metric(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid request's chart, ranked, selected and scaled by its own metric and as-of year."""
+    (requests,) = _tables(spark, folder, "trend_requests")
+    return req.charted_requests(requests, answer_trend_requests(spark, folder), DASHBOARD_AS_OF)
+
+
 # Chart shaping
 
 
@@ -366,21 +373,37 @@ def isolated_points(spark: SparkSession, folder: str, top_n: int = trends.DEFAUL
 
 
 def dashboard_dataset(
-    spark: SparkSession, folder: str, top_n: int = DASHBOARD_TOP_N, as_of: int = DASHBOARD_AS_OF, metric: str = "have"
+    spark: SparkSession,
+    folder: str,
+    top_n: int = DASHBOARD_TOP_N,
+    as_of: int = DASHBOARD_AS_OF,
+    metric: str = "have",
+    selected: int | Collection[str] = shaping.DEFAULT_SELECTED,
 ) -> DataFrame:
-    """Chart rows of every dimension card: ranked series on the shared axis, gaps, isolated points, padded peak."""
-    return shaping.dashboard_dataset(trend_series(spark, folder, top_n), as_of, metric)
+    """Chart rows of every dimension card: ranked series on the shared axis, gaps, isolated points, padded peak.
 
+    `selected` names the items to compare, or tells how many of the first.
+    """
+    return shaping.dashboard_dataset(trend_series(spark, folder, top_n), as_of, metric, selected)
 
-def chart_peaks(spark: SparkSession, folder: str, top_n: int = DASHBOARD_TOP_N, as_of: int = DASHBOARD_AS_OF) -> DataFrame:
-    """Per dimension card, the padded peak of its default selection in have and in want mode."""
+
+def chart_peaks(
+    spark: SparkSession,
+    folder: str,
+    top_n: int = DASHBOARD_TOP_N,
+    as_of: int = DASHBOARD_AS_OF,
+    selected: int | Collection[str] = shaping.DEFAULT_SELECTED,
+) -> DataFrame:
+    """Per dimension card, the padded peak of its selection in have and in want mode."""
     series = trend_series(spark, folder, top_n)
-    return shaping.chart_peaks(series, shaping.ranked_series(series, as_of))
+    return shaping.chart_peaks(series, shaping.ranked_series(series, as_of, selected))
 
 
-def comparison_matrix(spark: SparkSession, folder: str, dimension: str = DEFAULT_DIMENSION) -> DataFrame:
+def comparison_matrix(
+    spark: SparkSession, folder: str, dimension: str = DEFAULT_DIMENSION, selected: int | Collection[str] = shaping.DEFAULT_SELECTED
+) -> DataFrame:
     """One row per axis year and one share column per selected item of a dimension."""
-    grid = dashboard_dataset(spark, folder)
+    grid = dashboard_dataset(spark, folder, selected=selected)
     return shaping.comparison_matrix(grid, dimension)
 
 
@@ -393,10 +416,10 @@ def detect_file_encodings(spark: SparkSession, folder: str, overrides: dict[str,
     return exports.detect_file_encodings(lines, overrides)
 
 
-def export_records(spark: SparkSession, folder: str) -> DataFrame:
+def export_records(spark: SparkSession, folder: str, keep_header: bool = False) -> DataFrame:
     """Every CSV record of the loadable export files, with its file's headers and its unquoted cells."""
     (lines,) = _tables(spark, folder, "survey_export_lines")
-    return exports.export_records(lines, exports.detect_file_encodings(lines))
+    return exports.export_records(lines, exports.detect_file_encodings(lines), keep_header=keep_header)
 
 
 def parse_export_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -414,11 +437,12 @@ def ingest_exports(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
 
     Parsed records are written once (cutting the lineage of the parse), then
     each year's table is written from them with its own inferred schema,
-    replacing any earlier load of that year completely.
+    replacing any earlier load of that year completely. Header records are
+    stored too, so a year whose files hold nothing else is loaded as empty.
     """
     root = _store(spark, folder, "raw_exports")
     records_path = f"{root}/records"
-    export_records(spark, folder).write.mode("overwrite").partitionBy("survey_year").parquet(records_path)
+    export_records(spark, folder, keep_header=True).write.mode("overwrite").partitionBy("survey_year").parquet(records_path)
     records = spark.read.parquet(records_path)
     tables = exports.year_table_columns(records)
 
@@ -431,7 +455,7 @@ def ingest_exports(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
         list(pool.map(write_year, sorted(tables)))
     report = records.groupBy("survey_year").agg(
         F.count_distinct("source_file").alias("files"),
-        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("record_no") > 0).alias("records"),
         F.size(F.array_distinct(F.flatten(F.collect_set("headers")))).cast("bigint").alias("header_count"),
     )
     return root, report
@@ -466,7 +490,7 @@ def summary_from_exports(spark: SparkSession, folder: str) -> DataFrame:
         by_year.setdefault(year, []).append((dimension, have, want))
     parts, missing = [], []
     for year, dims in sorted(by_year.items()):
-        table = records.where(F.col("survey_year") == year)
+        table = records.where((F.col("survey_year") == year) & (F.col("record_no") > 0))
         columns = headers[year]
         for dimension, have, want in dims:
             missing += [f"{dimension} {year}: {h}" for h in (have, want) if h not in columns]
@@ -561,6 +585,12 @@ def item_momentum(spark: SparkSession, folder: str) -> DataFrame:
     return insights.item_momentum(stored_summary(spark, folder))
 
 
+def country_item_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Where technologies are used: each item's yearly shares among the respondents of each country."""
+    responses, catalog, aliases = _tables(spark, folder, "survey_responses", "question_catalog", "item_aliases")
+    return summary.country_item_shares(current_item_arrays(responses, catalog, aliases, carry=("country",)))
+
+
 def admired_and_desired(spark: SparkSession, folder: str) -> DataFrame:
     """Per item and year: share of its users who want to keep it, and share of all who want it."""
     responses, catalog, aliases = _tables(spark, folder, "survey_responses", "question_catalog", "item_aliases")

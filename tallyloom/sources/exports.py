@@ -222,13 +222,15 @@ def _numbered_lines(text: DataFrame, block_lines: int) -> DataFrame:
     return joined.select("source_file", "survey_year", "line_no", text.alias("text"), (starts_before + is_start - 1).alias("record_no"))
 
 
-def export_records(lines: DataFrame, encodings: DataFrame, block_lines: int = SCAN_BLOCK_LINES) -> DataFrame:
+def export_records(lines: DataFrame, encodings: DataFrame, block_lines: int = SCAN_BLOCK_LINES, keep_header: bool = False) -> DataFrame:
     """One row per CSV record: source_file, survey_year, record_no, headers, cells.
 
     A line starts a record unless it lies inside a quoted cell. A quote opens a
     cell only at its start; elsewhere it is text. A quoted cell may hold commas, line breaks and doubled quotes.
     The header record (record_no 0) supplies `headers` to the file's data
     records. Cells are unquoted but otherwise exact; markers stay as text.
+    `keep_header` also returns each header record, without cells, so that a
+    file that has nothing else still shows.
     """
     numbered = _numbered_lines(decoded_lines(lines, encodings), block_lines)
     records = numbered.groupBy("source_file", "survey_year", "record_no").agg(
@@ -250,7 +252,10 @@ def export_records(lines: DataFrame, encodings: DataFrame, block_lines: int = SC
     )
     parsed = records.select("source_file", "survey_year", "record_no", unquoted.alias("cells"))
     headers = parsed.where(F.col("record_no") == 0).select("source_file", F.col("cells").alias("headers"))
-    data = parsed.where(F.col("record_no") > 0)
+    if keep_header:
+        data = parsed.withColumn("cells", F.when(F.col("record_no") > 0, F.col("cells")).otherwise(F.array().cast("array<string>")))
+    else:
+        data = parsed.where(F.col("record_no") > 0)
     return data.join(headers, "source_file").select("source_file", "survey_year", "record_no", "headers", "cells")
 
 
@@ -339,7 +344,7 @@ def year_table(records: DataFrame, year: int, columns: list[tuple[str, str]]) ->
     Column names differ in more than case: a header that repeats an earlier one
     in another case gets its column's position appended.
     """
-    rows = records.where(F.col("survey_year") == year)
+    rows = records.where((F.col("survey_year") == year) & (F.col("record_no") > 0))
     selected, taken = [], set()
     for position, (header, inferred) in enumerate(columns, 1):
         name = header if header.lower() not in taken else f"{header}_{position}"

@@ -300,3 +300,14 @@ def test_year_table_keeps_long_numbers_and_headers_that_differ_in_case(spark):
     table = exports.year_table(records, 2020, exports.year_table_columns(records)[2020])
     assert table.columns == ["Age", "age_2", "id"]
     assert tuple(table.first()) == (7, 8, "123456789012345678901234")
+
+
+def test_a_file_with_only_a_header_is_loaded_as_an_empty_year(spark, tmp_path):
+    # Made-up exports: one with a record, one with nothing but its header.
+    files = {"survey_results_2014.csv": [b"a,b", b"1,x"], "survey_results_2015.csv": [b"a,c,d"]}
+    lines_frame(spark, files).write.parquet(f"{tmp_path}/survey_export_lines.parquet")
+    root, report = jobs.ingest_exports(spark, str(tmp_path))
+    assert sorted(tuple(r) for r in report.collect()) == [(2014, 1, 1, 2), (2015, 1, 0, 3)]
+    empty = spark.read.parquet(f"{root}/year=2015")
+    assert (empty.columns, empty.count()) == (["a", "c", "d"], 0)
+    assert spark.read.parquet(f"{root}/year=2014").count() == 1

@@ -41,6 +41,8 @@ JOBS = {
     "stream_trend_requests": jobs.stream_trend_requests,
     "item_momentum": jobs.item_momentum,
     "admired_and_desired": jobs.admired_and_desired,
+    "country_item_shares": jobs.country_item_shares,
+    "trend_requests_by_metric": jobs.trend_requests_by_metric,
 }
 
 

@@ -173,3 +173,13 @@ def test_matrix_names_colliding_in_case_get_their_rank(spark):
     matrix = shaping.comparison_matrix(grid, "lang")
     assert matrix.columns == ["survey_year", "Go", "go #2"]
     assert [tuple(r) for r in matrix.collect()] == [(2019, 0.5, 0.5), (2020, 0.5, 0.5), (2021, 0.5, 0.5)]
+
+
+def test_compared_series_can_be_named(summary):
+    series = trends.trends(summary, 5)
+    names = sorted({r.item for r in series.collect()})
+    chosen = [names[-1], "no such item"]
+    grid = shaping.dashboard_dataset(series, 2026, selected=chosen)
+    assert {r.item for r in grid.where("selected").collect()} == {names[-1]}
+    first = shaping.ranked_series(series, 2026, selected=[])
+    assert first.where("selected").count() == 0
