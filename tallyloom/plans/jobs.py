@@ -416,10 +416,10 @@ def detect_file_encodings(spark: SparkSession, folder: str, overrides: dict[str,
     return exports.detect_file_encodings(lines, overrides)
 
 
-def export_records(spark: SparkSession, folder: str, keep_header: bool = False) -> DataFrame:
+def export_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every CSV record of the loadable export files, with its file's headers and its unquoted cells."""
     (lines,) = _tables(spark, folder, "survey_export_lines")
-    return exports.export_records(lines, exports.detect_file_encodings(lines), keep_header=keep_header)
+    return exports.export_records(lines, exports.detect_file_encodings(lines))
 
 
 def parse_export_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -433,16 +433,37 @@ def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_exports(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
-    """Classify, parse and store each loaded year's raw table; return the store and a report.
+    """Store the raw year tables of the export lines table; return the store and a report."""
+    (lines,) = _tables(spark, folder, "survey_export_lines")
+    root = _store(spark, folder, "raw_exports")
+    return root, ingest_lines(spark, lines, root)
+
+
+def load_export_folder(spark: SparkSession, folder: str, overrides: dict[str, str] | None = None) -> DataFrame:
+    """Load the yearly CSV files below `folder` into stored year tables; return their cells as exact text.
+
+    `overrides` maps file names, in any sub-folder, to the encoding to read
+    them with, for files that detection misreads.
+    """
+    lines = exports.read_export_lines(spark, folder)
+    if overrides:
+        exports.require_decodable(lines, overrides)
+    root = _store(spark, folder, "export_folder")
+    ingest_lines(spark, lines, root, overrides)
+    return exports.record_cells(spark.read.parquet(f"{root}/records").where(F.col("record_no") > 0))
+
+
+def ingest_lines(spark: SparkSession, lines: DataFrame, root: str, overrides: dict[str, str] | None = None) -> DataFrame:
+    """Classify, parse and store each loaded year's raw table under `root`; return a report.
 
     Parsed records are written once (cutting the lineage of the parse), then
     each year's table is written from them with its own inferred schema,
     replacing any earlier load of that year completely. Header records are
     stored too, so a year whose files hold nothing else is loaded as empty.
     """
-    root = _store(spark, folder, "raw_exports")
     records_path = f"{root}/records"
-    export_records(spark, folder, keep_header=True).write.mode("overwrite").partitionBy("survey_year").parquet(records_path)
+    parsed = exports.export_records(lines, exports.detect_file_encodings(lines, overrides), keep_header=True)
+    parsed.write.mode("overwrite").partitionBy("survey_year").parquet(records_path)
     records = spark.read.parquet(records_path)
     tables = exports.year_table_columns(records)
 
@@ -453,12 +474,11 @@ def ingest_exports(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
     # the scheduler run them side by side instead of one after another.
     with ThreadPoolExecutor(max_workers=max(1, min(len(tables), MAX_CONCURRENT_WRITES))) as pool:
         list(pool.map(write_year, sorted(tables)))
-    report = records.groupBy("survey_year").agg(
+    return records.groupBy("survey_year").agg(
         F.count_distinct("source_file").alias("files"),
         F.count_if(F.col("record_no") > 0).alias("records"),
         F.size(F.array_distinct(F.flatten(F.collect_set("headers")))).cast("bigint").alias("header_count"),
     )
-    return root, report
 
 
 def ingest_yearly_exports(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,8 +76,8 @@ def read_export_lines(spark: SparkSession, folder: str, file_glob: str = EXPORT_
     split's offset within its file, and a line's position within its split
     comes from the row id, which increases in reading order within a split.
     `source_file` is the path relative to `folder`. The line reader drops
-    a UTF-8 byte-order mark at the start of a file; the parser would drop it
-    anyway, and it never decides the encoding.
+    a UTF-8 byte-order mark at the start of a file, which is text in other
+    encodings; it is put back where the lines are shorter than the file.
     """
     jvm = spark.sparkContext._jvm
     base = jvm.org.apache.hadoop.fs.Path(folder)
@@ -91,22 +91,54 @@ def read_export_lines(spark: SparkSession, folder: str, file_glob: str = EXPORT_
     rows = raw.select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_split"),
+        F.col("_metadata.file_size").alias("_size"),
         F.monotonically_increasing_id().alias("_id"),
         F.col("value").cast("binary").alias("line"),
     )
-    splits = rows.groupBy("_path", "_split").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    splits = rows.groupBy("_path", "_split").agg(
+        F.min("_id").alias("_first"),
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum(F.octet_length("line") + 1).alias("_bytes"),
+        F.first("_size").alias("_size"),
+    )
     before = F.sum("_lines").over(Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = splits.select("_path", "_split", "_first", F.coalesce(before, F.lit(0)).alias("_offset"))
+    # A last line without a line feed makes the file one byte shorter, the three-byte mark longer.
+    marked = F.col("_size") - F.sum("_bytes").over(Window.partitionBy("_path")) >= 2
+    offsets = splits.select("_path", "_split", "_first", F.coalesce(before, F.lit(0)).alias("_offset"), marked.alias("_marked"))
     numbered = rows.join(offsets, ["_path", "_split"])
+    line_no = F.col("_offset") + F.col("_id") - F.col("_first") + 1
+    mark = F.encode(F.lit(BYTE_ORDER_MARK), "UTF-8")
     # File paths come back percent-encoded; decode them (protecting a literal
     # '+' from url_decode), then strip the folder's qualified path.
     decoded = F.url_decode(F.regexp_replace("_path", "\\+", "%2B"))
     relative = F.regexp_replace(decoded, "^" + quote_separator(base) + "/", "")
     return numbered.select(
         relative.alias("source_file"),
-        (F.col("_offset") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
-        "line",
+        line_no.alias("line_no"),
+        F.when(F.col("_marked") & (line_no == 1), F.concat(mark, F.col("line"))).otherwise(F.col("line")).alias("line"),
+    )
+
+
+def forced_encoding(overrides: dict[str, str]) -> F.Column:
+    """The encoding that `overrides` gives a file by its whole name or by its name without folders, else NULL."""
+    bad = set(overrides.values()) - set(ENCODINGS)
+    if bad:
+        raise ValueError(f"unsupported encodings {sorted(bad)}; choose from {ENCODINGS}")
+    forced = F.create_map(*[F.lit(x) for pair in sorted(overrides.items()) for x in pair])
+    base_name = F.regexp_extract("source_file", r"[^/]*\z", 0)
+    return F.coalesce(F.try_element_at(forced, F.col("source_file")), F.try_element_at(forced, base_name))
+
+
+def require_decodable(lines: DataFrame, overrides: dict[str, str]) -> None:
+    """Raise, naming the files, when an override can't decode a file's bytes."""
+    enable_legacy_charsets(lines.sparkSession)
+    rows = lines.withColumn("_forced", forced_encoding(overrides)).where(F.col("_forced").isin("utf-8", "gbk"))
+    valid = F.when(F.col("_forced") == "utf-8", F.is_valid_utf8(F.col("line").cast("string"))).otherwise(
+        ~F.decode("line", "GBK").rlike(GBK_REJECTED)
     )
+    failed = rows.where(~valid).select("source_file", "_forced").distinct().orderBy("source_file").collect()
+    if failed:
+        raise ValueError("bytes that the given encoding can't decode: " + ", ".join(f"{r.source_file} as {r._forced}" for r in failed))
 
 
 def detect_file_encodings(lines: DataFrame, overrides: dict[str, str] | None = None) -> DataFrame:
@@ -128,15 +160,7 @@ def detect_file_encodings(lines: DataFrame, overrides: dict[str, str] | None = N
     per_file = checks.groupBy("source_file").agg(F.bool_and("utf8_ok").alias("utf8_ok"), F.bool_and("gbk_ok").alias("gbk_ok"))
     detected = F.when(F.col("utf8_ok"), F.lit("utf-8")).when(F.col("gbk_ok"), F.lit("gbk")).otherwise(F.lit("latin-1"))
     out = per_file.select("source_file", detected.alias("encoding"))
-    if overrides:
-        bad = {v for v in overrides.values() if v not in ENCODINGS}
-        if bad:
-            raise ValueError(f"unsupported encodings {sorted(bad)}; choose from {ENCODINGS}")
-        forced = lines.sparkSession.createDataFrame(sorted(overrides.items()), "source_file string, forced string")
-        out = out.join(F.broadcast(forced), "source_file", "left").select(
-            "source_file", F.coalesce("forced", "encoding").alias("encoding")
-        )
-    return out
+    return out.withColumn("encoding", F.coalesce(forced_encoding(overrides), "encoding")) if overrides else out
 
 
 def _decoded_text(line: F.Column, encoding: F.Column) -> F.Column:

@@ -171,11 +171,7 @@ def test_reading_export_files_keeps_bytes_and_line_numbers(spark, folder):
 
     root = tempfile.mkdtemp(prefix="tallyloom-exports-")
     table = pq.read_table(f"{folder}/survey_export_lines.parquet").to_pylist()
-    bom = b"\xef\xbb\xbf"
-    expected = {
-        (r["source_file"], r["line_no"], bytes(r["line"])[3:] if r["line_no"] == 1 and bytes(r["line"]).startswith(bom) else bytes(r["line"]))
-        for r in table
-    }
+    expected = {(r["source_file"], r["line_no"], bytes(r["line"])) for r in table}
     for name, data in brute_force.export_files(folder).items():
         os.makedirs(os.path.dirname(f"{root}/{name}"), exist_ok=True)
         with open(f"{root}/{name}", "wb") as out:
@@ -311,3 +307,22 @@ def test_a_file_with_only_a_header_is_loaded_as_an_empty_year(spark, tmp_path):
     empty = spark.read.parquet(f"{root}/year=2015")
     assert (empty.columns, empty.count()) == (["a", "c", "d"], 0)
     assert spark.read.parquet(f"{root}/year=2014").count() == 1
+
+
+def test_loading_a_folder_applies_encoding_overrides(spark, tmp_path):
+    # Made-up files: the bytes C3 A9 are one letter in UTF-8 and two in Latin-1; one file starts with a byte-order mark.
+    (tmp_path / "old").mkdir()
+    (tmp_path / "old/survey_results_2019.csv").write_bytes(b"\xef\xbb\xbfa,b\n007,caf\xc3\xa9\n")
+    (tmp_path / "survey_results_2020.csv").write_bytes(b"a\ncaf\xe9")
+    folder = str(tmp_path)
+
+    def cells(overrides=None):
+        return {(r.source_file, r.record_no, r.header): r.value for r in jobs.load_export_folder(spark, folder, overrides).collect()}
+
+    old, new = "old/survey_results_2019.csv", "survey_results_2020.csv"
+    detected = {(old, 1, "a"): "007", (old, 1, "b"): "caf\u00e9", (new, 1, "a"): "caf\u00e9"}
+    assert cells() == detected
+    assert cells({"survey_results_2019.csv": "latin-1"}) == {(old, 1, "\u00ef\u00bb\u00bfa"): "007", (old, 1, "b"): "caf\u00c3\u00a9", (new, 1, "a"): "caf\u00e9"}
+    assert cells() == detected
+    with pytest.raises(ValueError, match="survey_results_2020.csv as utf-8"):
+        cells({new: "utf-8"})
