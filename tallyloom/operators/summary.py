@@ -17,6 +17,9 @@ from tallyloom.sources.tables import MAX_BROADCAST_ROWS, broadcast_if_small
 
 SUMMARY_COLUMNS = ["dimension", "survey_year", "item", "have_count", "want_count", "base_count"]
 
+# Every token is sought in its dimension's whole alias map, entry by entry. Beyond
+# so many aliases the summary joins tokens to them instead.
+MAX_LOOKUP_ALIASES = 2_000
 
 
 def alias_maps(aliases: DataFrame) -> DataFrame:
@@ -34,7 +37,7 @@ def with_alias_map(answers: DataFrame, aliases: DataFrame) -> DataFrame:
     to another's tokens. The maps hold one row per dimension; they are
     broadcast when the alias table has at most MAX_BROADCAST_ROWS entries
     (the bound is on entries, since one map row holds a whole dimension).
-    `build_summary` takes a join-based path for alias tables above it.
+    Summaries take a join-based path above MAX_LOOKUP_ALIASES.
     """
     maps = alias_maps(aliases)
     small = aliases.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
@@ -131,7 +134,7 @@ def summarize_items(arrays: DataFrame) -> DataFrame:
 
 
 def build_summary(
-    answers: DataFrame, aliases: DataFrame, separator: str = ";", max_broadcast_aliases: int = MAX_BROADCAST_ROWS
+    answers: DataFrame, aliases: DataFrame, separator: str = ";", max_broadcast_aliases: int = MAX_LOOKUP_ALIASES
 ) -> DataFrame:
     """The summary (dimension, survey_year, item, have_count, want_count, base_count).
 

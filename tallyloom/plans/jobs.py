@@ -148,7 +148,7 @@ def summary_plan(
     if years is not None:
         responses = responses.where(F.col("survey_year").isin(list(years)))
         catalog = catalog.where(F.col("survey_year").isin(list(years)))
-    if aliases.limit(summary.MAX_BROADCAST_ROWS + 1).count() > summary.MAX_BROADCAST_ROWS:
+    if aliases.limit(summary.MAX_LOOKUP_ALIASES + 1).count() > summary.MAX_LOOKUP_ALIASES:
         answers = resp.harmonized_answers(resp.current_responses(responses), catalog)
         return summary.build_summary_by_join(answers, aliases)
     return summary.summarize_items(current_item_arrays(responses, catalog, aliases))

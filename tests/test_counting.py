@@ -256,3 +256,19 @@ def test_submission_window_bounds_are_inclusive(spark):
     responses = spark.createDataFrame(rows, RESPONSES_SCHEMA)
     got = {r.survey_year: tuple(r)[1:] for r in resp.submission_window_check(responses, editions).collect()}
     assert got == {2020: (True, 5, 1, 2, 2, 2 * 86400 + 3), 2019: (False, 1, 0, 1, 0, None)}
+
+
+def test_summary_of_many_aliases_joins_them(spark, tmp_path):
+    """50,000 aliases are joined to the tokens, not sought one by one for each."""
+    from tallyloom.plans import jobs
+
+    cells = "array(struct('Have' AS header, concat('raw', id, ';raw', id + 1) AS value), struct('Want' AS header, 'Plain' AS value))"
+    responses = spark.range(20_000).selectExpr("2024 AS survey_year", "id AS response_id", "1 AS export_release", f"{cells} AS cells")
+    responses.write.parquet(f"{tmp_path}/survey_responses.parquet")
+    catalog = spark.sql("SELECT 'lang' AS dimension, 2024 AS survey_year, 'Have' AS have_header, 'Want' AS want_header")
+    catalog.write.parquet(f"{tmp_path}/question_catalog.parquet")
+    aliases = spark.range(50_000).selectExpr("'lang' AS dimension", "concat('raw', id) AS raw_name", "concat('name', id % 2) AS canonical_name")
+    aliases.write.parquet(f"{tmp_path}/item_aliases.parquet")
+    rows = {tuple(r) for r in jobs.summary_plan(spark, str(tmp_path)).collect()}
+    everyone = 20_000
+    assert rows == {("lang", 2024, "name0", everyone, 0, everyone), ("lang", 2024, "name1", everyone, 0, everyone), ("lang", 2024, "Plain", 0, everyone, everyone)}
