@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -78,6 +79,32 @@ def test_shards_are_even_and_keep_equal_texts_together(documents):
     assert sharding.balanced_shards(documents([])).count() == 0
 
 
+def test_a_hot_text_leaves_small_groups_whole(documents):
+    groups = {"hot": 800, **{f"triple {i}": 3 for i in range(500)}, **{f"single {i}": 1 for i in range(100)}}
+    texts = [text for text, n in groups.items() for _ in range(n)]
+    got = sharding.balanced_shards(documents(enumerate(texts))).collect()
+    homes: dict[str, set] = {}
+    for row in got:
+        homes.setdefault(texts[row.doc_id], set()).add(row.shard)
+    assert {text for text, home in homes.items() if len(home) > 1} == {"hot"} and len(homes["hot"]) == 3
+    assert sorted(Counter(r.shard for r in got).values()) == [300] * 8
+
+
+def test_plans_fill_every_shard_and_split_little():
+    chance = random.Random(3)
+    for _ in range(200):
+        groups = Counter((chance.choice([2, 2, 3, 5, 9, 40]), chance.randrange(4)) for _ in range(chance.randrange(1, 60)))
+        total = sum(size * n for (size, _), n in groups.items())
+        quota = sharding.quotas(total, 4)
+        runs, split = sharding.plan(groups, quota)
+        held, seen = [0] * 4, Counter()
+        for run in runs:
+            held[run.target] += (run.last - run.first) * (run.end - run.start)
+            seen[run.size, run.liked] += (run.last - run.first) * (run.end - run.start)
+        assert held == quota and split < 4
+        assert seen == {key: key[0] * n for key, n in groups.items()}
+
+
 def test_urls(spark):
     expected = {
         "http://A.Example.NET/en/1?x=/": ("a.example.net", "/en/1", "example.net/en/", "allow"),
