@@ -10,6 +10,7 @@ probabilities.
 from __future__ import annotations
 
 import functools
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,9 +21,12 @@ from pyspark.sql import functions as F
 
 FEATURES = 1 << 14
 LONGEST_NGRAM = 3
-# Labelled rows that the classifier is fitted on, as expected from a hash sample of the ids.
+# Labelled rows that the classifier is fitted on, as expected from a hash sample. Languages take part
+# by their share of the labelled rows, but with LANGUAGE_ROWS each at least, or all that they have.
 # Document frequencies come from all labelled rows.
 TRAINING_ROWS = 5_000
+LANGUAGE_ROWS = 200
+PLACES = 1 << 40
 UNDETERMINED = "und"
 
 
@@ -93,16 +97,18 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def fit_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
+def fit_temperature(scores: np.ndarray, labels: np.ndarray, stand_for: np.ndarray) -> float:
     """The divisor of the scores that makes the labels of unseen rows most likely.
 
+    A row counts as much as the labelled rows that it stands for, so that the
+    probabilities hold for the whole table and not for the sample's shares.
     One more row of each language counts as seen for every label, so that
     flawless scores don't end up as certainty.
     """
     wanted = np.full(scores.shape, 1 / (len(labels) + scores.shape[1]))
     wanted[np.arange(len(labels)), labels] *= len(labels) + 1
     candidates = np.geomspace(0.05, 20, 60)
-    likely = [(wanted * np.log(softmax(scores / t) + 1e-12)).sum() for t in candidates]
+    likely = [stand_for @ (wanted * np.log(softmax(scores / t) + 1e-12)).sum(axis=1) for t in candidates]
     return float(candidates[int(np.argmax(likely))])
 
 
@@ -124,35 +130,59 @@ class Model(NamedTuple):
         return self.languages[best], float(likely[best])
 
 
-def document_frequencies(texts: DataFrame) -> np.ndarray:
-    """In how many texts each feature occurs; the last entry counts the texts."""
+class Seen(NamedTuple):
+    """Of labelled texts with a letter: how many hold each feature, how many each language has, and its least place."""
+
+    features: np.ndarray
+    languages: dict[str, int]
+    least: dict[str, int]
+
+
+def survey(labelled: DataFrame) -> Seen:
+    """Count features and languages in one pass over `text`, `lang` and `place`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(FEATURES + 1, dtype=np.int64)
+        features, languages, least = np.zeros(FEATURES, dtype=np.int64), Counter(), {}
         for batch in batches:
-            for text in batch.column(0).to_pylist():
+            for text, lang, place in zip(*(column.to_pylist() for column in batch.columns)):
                 counts = ngram_counts(text)
                 if counts is not None:
-                    seen[:-1] += counts > 0
-                    seen[-1] += 1
-        held = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), pa.array(seen[held], pa.int64())], names=["feature", "texts"])
-
-    summed = texts.select("text").mapInArrow(count, "feature int, texts long").groupBy("feature").agg(F.sum("texts").alias("texts"))
-    out = np.zeros(FEATURES + 1, dtype=np.int64)
-    for row in summed.collect():
-        out[row.feature] = row.texts
-    return out
-
-
-def train(labelled: DataFrame, training_rows: int = TRAINING_ROWS, penalties: Penalties = Penalties()) -> Model:
-    """Fit a model on the columns `doc_id`, `text` and `lang`; rows without a language don't count."""
-    labelled = labelled.filter(F.col("lang").isNotNull()).select("doc_id", F.col("text").cast("string"), "lang")
-    frequencies = document_frequencies(labelled)
-    total = int(frequencies[-1])
-    idf = np.log((1 + total) / (1 + frequencies[:-1])) + 1
-    order = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    sampled = labelled.withColumn("place", order).filter(F.col("place") < int(1_000_000 * min(1.0, training_rows / max(1, total))))
+                    features += counts > 0
+                    languages[lang] += 1
+                    least[lang] = min(place, least.get(lang, place))
+        held = np.flatnonzero(features)
+        rows = [(int(i), None, int(features[i]), None) for i in held] + [(None, lang, n, least[lang]) for lang, n in languages.items()]
+        kinds = (pa.int32(), pa.string(), pa.int64(), pa.int64())
+        columns = zip(*rows) if rows else [[]] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["feature", "lang", "texts", "least"])
+
+    counted = labelled.select("text", "lang", "place").mapInArrow(count, "feature int, lang string, texts long, least long")
+    seen = Seen(np.zeros(FEATURES, dtype=np.int64), {}, {})
+    for row in counted.groupBy("feature", "lang").agg(F.sum("texts").alias("texts"), F.min("least").alias("least")).collect():
+        if row.feature is None:
+            seen.languages[row.lang], seen.least[row.lang] = row.texts, row.least
+        else:
+            seen.features[row.feature] = row.texts
+    return seen
+
+
+def train(labelled: DataFrame, training_rows: int = TRAINING_ROWS, penalties: Penalties = Penalties(), language_rows: int = LANGUAGE_ROWS) -> Model:
+    """Fit a model on the columns `doc_id`, `text` and `lang`; rows without a language don't count.
+
+    The model knows every language that a labelled text with a letter has,
+    however rare it is among them.
+    """
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(PLACES)).alias("place")
+    labelled = labelled.filter(F.col("lang").isNotNull()).select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string")).select("text", "lang", place)
+    seen = survey(labelled)
+    total = sum(seen.languages.values())
+    idf = np.log((1 + total) / (1 + seen.features)) + 1
+    if not total:
+        return Model([], np.zeros((0, FEATURES)), idf)
+    # The row in a language's least place is always drawn.
+    drawn = {lang: max(seen.least[lang] + 1, int(PLACES * min(1.0, max(training_rows / total, language_rows / n)))) for lang, n in seen.languages.items()}
+    limits = labelled.sparkSession.createDataFrame(list(drawn.items()), "lang string, upto long")
+    sampled = labelled.join(F.broadcast(limits), "lang").filter("place < upto").select("place", "text", "lang")
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,19 +196,25 @@ def train(labelled: DataFrame, training_rows: int = TRAINING_ROWS, penalties: Pe
             columns = zip(*rows) if rows else [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["place", "lang", "held", "weights"])
 
-    rows = sorted(sampled.mapInArrow(vectors, "place long, lang string, held binary, weights binary").collect())
-    languages = sorted({r.lang for r in rows})
-    if not rows:
-        return Model([], np.zeros((0, FEATURES)), idf)
+    # Places are compared by the share of the language's limit, so that a rare language isn't fitted in one go.
+    rows = sampled.mapInArrow(vectors, "place long, lang string, held binary, weights binary").collect()
+    rows.sort(key=lambda r: (r.place / drawn[r.lang], r))
+    languages = sorted(seen.languages)
     examples = [(np.frombuffer(r.held, "<u2").astype(np.int64), np.frombuffer(r.weights, "<f4").astype(np.float64)) for r in rows]
     labels = np.array([languages.index(r.lang) for r in rows])
-    unseen = np.arange(len(rows)) % 10 == 9
+    # Every tenth row of each language stays unseen.
+    met: Counter[str] = Counter()
+    unseen = np.zeros(len(rows), dtype=bool)
+    for i, r in enumerate(rows):
+        met[r.lang] += 1
+        unseen[i] = met[r.lang] % 10 == 0
     fitted = [e for e, u in zip(examples, unseen) if not u]
     epochs = max(2, min(20, 10_000 // len(rows)))
     weights = train_ftrl(fitted, labels[~unseen], len(languages), epochs, penalties)
     if unseen.any():
         scores = np.array([weights[:, held] @ values for (held, values), u in zip(examples, unseen) if u])
-        weights = weights / fit_temperature(scores, labels[unseen])
+        stand_for = np.array([seen.languages[lang] / met[lang] for lang in languages])
+        weights = weights / fit_temperature(scores, labels[unseen], stand_for[labels[unseen]])
     return Model(languages, weights, idf)
 
 

@@ -61,6 +61,18 @@ def test_language_of_held_out_texts(spark):
     assert {r.lang_pred for r in language_id.identify_languages(unlabelled).collect()} == {"und"}
 
 
+def test_rare_languages_stay_known_in_a_large_table(spark):
+    chance = random.Random(4)
+    syllables = {"aa": "ka lo mi tu re", "bb": "sch ung ein ber tz", "cc": "ou eau que la ment", "rare": "ka lo vy zu mi", "single": "xi qo wu"}
+    counts = {"aa": 3000, "bb": 2000, "cc": 1000, "rare": 12, "single": 1}
+    rows = [(lang, " ".join("".join(chance.choices(syllables[lang].split(), k=3)) for _ in range(20))) for lang, n in counts.items() for _ in range(n)]
+    docs = spark.createDataFrame([(i, text, lang) for i, (lang, text) in enumerate(rows)], "doc_id long, text string, lang string")
+    model = language_id.train(docs, training_rows=300, language_rows=20)
+    assert model.languages == sorted(counts)
+    right = Counter(lang for lang, text in rows if model.predict(text)[0] == lang)
+    assert right["rare"] == 12 and right["single"] == 1 and all(right[lang] >= 0.99 * n for lang, n in counts.items())
+
+
 def test_shards_are_even_and_keep_equal_texts_together(documents):
     rows = [(i, f"text {i % 37 if i < 74 else i}") for i in range(201)] + [(5, None), (5, None), (6, "")]
     got = sharding.balanced_shards(documents(rows)).collect()
