@@ -34,11 +34,17 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates (five-word shingles, similarity 0.8)."""
-    groups = near_dedup.near_duplicates(docs)
-    kept = groups.filter("kept").select("doc_id").distinct()
-    # Repeated rows have the same id, so the join alone would keep them all.
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep one document of each group of near duplicates (five-word shingles, similarity 0.8): that with the least id.
+
+    Ids may be null or repeated: rows are told apart by id and text together.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = near_dedup.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key")).alias("first")
+    kept = keyed.select("_key", "doc_id").join(groups, "_key").groupBy("component_id").agg(first).select("first._key")
+    # Repeated rows have the same key, so the join alone would keep them all.
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key", "doc_id"]).select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

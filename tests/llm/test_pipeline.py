@@ -19,3 +19,10 @@ def test_only_texts_in_a_known_language_stay(spark):
     assert kept == {*range(len(rows)), 503}
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, unlabelled, "").collect()} == {*range(len(rows)), 500, 503}
+
+
+def test_null_and_repeated_ids_lose_no_text(documents, spark):
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in "abcde"]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]), (9, texts[4]), (8, texts[4]), (None, texts[4])]
+    kept = corpus_pipeline.one_of_each_group(spark, documents(rows), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, texts[0]), (0, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4])]
