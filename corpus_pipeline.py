@@ -15,7 +15,7 @@ from tallyloom.llm.common import corpus_table, stored
 from tallyloom.llm.jobs import tokenizer_definition
 
 
-# Labelled prose in a known language scores 0.5 and more, even a few words of it; random letters
+# Nearly all prose in a known language scores 0.5 and more, even a few words of it; random letters
 # and foreign scripts come near one over the number of languages.
 LEAST_SCORE = 0.4
 
@@ -23,13 +23,13 @@ LEAST_SCORE = 0.4
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without text in a known language: null, without a letter, or unlike all of them.
 
-    A document whose label the model confirms stays whatever its score. Without
-    labelled rows no language is known, and every text with a letter stays.
+    The score decides on documents without a label only; labelled ones with a letter
+    stay. Without labelled rows no language is known, and every text with a letter stays.
     """
     model = language_id.train(docs)
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    likely = (F.col("score") >= LEAST_SCORE) | F.col("lang").eqNullSafe(F.col("lang_pred"))
+    likely = (F.col("score") >= LEAST_SCORE) | F.col("lang").isNotNull()
     return language_id.identify(docs, model).filter((F.col("lang_pred") != language_id.UNDETERMINED) & likely).select(*docs.columns)
 
 
