@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.llm import chat_format, cover_tree, hamming_search, language_id, near_dedup, packing, prefix_bpe, secrets, sharding, url_filter
+from tallyloom.llm import chat_format, cover_tree, hamming_search, language_id, near_dedup, packing, prefix_bpe, quality, secrets, sharding, url_filter
 from tallyloom.llm.common import corpus_table
 from tallyloom.session import storage_root
 
@@ -42,6 +42,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.near_duplicates(corpus_table(spark, folder, "documents"), words=2)
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is good text, learned from the `labels` table."""
+    return quality.score_quality(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "labels"))
+
+
 # Hosts and paths with a fixed verdict; each covers its subdomains and all that lies below its path.
 LISTED = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 
