@@ -3,8 +3,9 @@
 Letters are hashed to a few symbols. Each word is reduced to its symbols, and
 all strings one edit away from them are listed. Only words whose reduced forms
 meet there are compared letter by letter. A few symbols keep that list short
-(some 16 entries for each letter, where the full alphabet needs over 200), and
-still tell most words apart.
+(32 entries for each letter, where the full alphabet needs some 180), and still
+tell most words apart. A Bloom filter of the reduced words, of bounded size,
+drops most entries that no word has before they move.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.llm.bloom import build_filter, may_hold
 from tallyloom.llm.common import stored
 from tallyloom.llm.components import ends
 
@@ -25,7 +27,7 @@ CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SHORTEST_WORD, FEWEST_USES = 5, 3
 # How many times commoner than a word its correct form must be.
 DOMINANCE = 2
-SYMBOLS = 8
+SYMBOLS = 16
 # Reduced words are compared by their value as a polynomial of this base, modulo 2^64.
 BASE = 0x5851F42D4C957F2D
 
@@ -38,59 +40,69 @@ def word_runs(docs: DataFrame) -> DataFrame:
     return runs.select("doc_id", F.when(plain, F.lower("run")).otherwise(F.translate("run", CAPITALS, SMALL)).alias("word"))
 
 
-def reduced_words(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words' letters one after another as symbols from 1, each one's place in its word, and the words' lengths."""
-    texts = words.to_pylist()
-    lengths = np.array([len(t) for t in texts], dtype=np.int64)
-    letters = np.frombuffer("".join(texts).encode("utf-32-le"), dtype=np.uint32)
-    symbols = (letters * np.uint32(0x9E3779B1) >> np.uint32(16)) % np.uint32(SYMBOLS) + np.uint32(1)
-    places = np.arange(len(letters)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    return symbols.astype(np.uint64), places, lengths
+class Reduced:
+    """Words as symbols: of each letter its symbol, from 1, and its place; of each word its length and whole value."""
 
+    def __init__(self, words: pa.Array) -> None:
+        texts = words.to_pylist()
+        letters = np.frombuffer("".join(texts).encode("utf-32-le"), dtype=np.uint32)
+        self.symbols = ((letters * np.uint32(0x9E3779B1) >> np.uint32(16)) % np.uint32(SYMBOLS) + np.uint32(1)).astype(np.uint64)
+        self.lengths = np.array([len(t) for t in texts], dtype=np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.places = np.arange(len(letters)) - np.repeat(self.starts, self.lengths)
+        longest = max(self.lengths, default=0)
+        self.powers = np.cumprod(np.concatenate(([1], np.full(longest, BASE))).astype(np.uint64), dtype=np.uint64)
+        self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(self.symbols * self.powers[self.places], dtype=np.uint64)))
+        self.values = self.sums[self.starts + self.lengths] - self.sums[self.starts]
 
-def neighbourhoods(ids: np.ndarray, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
-    """Keys of the reduced words (marked True), then of all strings one edit away from each, no key twice for a word.
+
+def neighbours(words: Reduced) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Values of the reduced words and of all strings one edit away, with the word that each is for, none twice.
 
     Comes in pieces, one for each kind of edit and symbol, so that a very long
     word doesn't fill the memory with its whole neighbourhood at once.
     """
-    symbols, places, lengths = reduced_words(words)
-    owners = np.repeat(np.arange(len(ids)), lengths)
-    powers = np.concatenate((np.ones(1, np.uint64), np.cumprod(np.full(max(lengths, default=0), BASE, np.uint64), dtype=np.uint64)))
-    power = powers[places]
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(symbols * power, dtype=np.uint64)))
-    starts = np.cumsum(lengths) - lengths
-    whole = sums[starts + lengths] - sums[starts]
-    yield ids, whole, True
-
-    before = sums[:-1] - sums[starts][owners]
-    after = whole[owners] - before - symbols * power
-    first_of_run = (places == 0) | (symbols != np.concatenate((symbols[:1], symbols[:-1])))
-    yield ids[owners[first_of_run]], (before + after * np.uint64(pow(BASE, -1, 1 << 64)))[first_of_run], False
-    moved = (whole[owners] - before) * np.uint64(BASE)
+    each = np.arange(len(words.lengths))
+    owners = np.repeat(each, words.lengths)
+    whole, symbols, power = words.values[owners], words.symbols, words.powers[words.places]
+    before = words.sums[:-1] - words.sums[words.starts][owners]
+    after = whole - before - symbols * power
+    yield each, words.values
+
+    # Leaving out either of two equal neighbours gives the same string.
+    first_of_run = (words.places == 0) | (symbols != np.concatenate((symbols[:1], symbols[:-1])))
+    yield owners[first_of_run], (before + after * np.uint64(pow(BASE, -1, 1 << 64)))[first_of_run]
+    moved = (whole - before) * np.uint64(BASE)
     for symbol in np.arange(1, SYMBOLS + 1, dtype=np.uint64):
         other = symbols != symbol
-        yield ids[owners[other]], (whole[owners] + (symbol - symbols) * power)[other], False
+        yield owners[other], (whole + (symbol - symbols) * power)[other]
         # A symbol put in before its equal gives the same string as one put in behind it.
-        yield ids[owners[other]], (before + symbol * power + moved)[other], False
-        yield ids, whole + symbol * powers[lengths], False
+        yield owners[other], (before + symbol * power + moved)[other]
+        yield each, words.values + symbol * words.powers[words.lengths]
 
 
 def near_words(vocabulary: DataFrame) -> DataFrame:
     """Pairs `a`, `b` of ids from `vocabulary` (`id`, `word`), each once, whose words differ by exactly one letter."""
 
-    def edited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, keys, own in neighbourhoods(batch.column(0).to_numpy(), batch.column(1)):
-                arrays = [pa.array(ids), pa.array(keys.view(np.int64)), pa.array(np.full(len(ids), own))]
-                yield pa.RecordBatch.from_arrays(arrays, names=["id", "key", "own"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(Reduced(batch.column(1)).values.view(np.int64))], names=["b", "value"])
 
-    keyed = stored(vocabulary.select("id", "word").mapInArrow(edited, "id long, key long, own boolean"), "reduced-words")
-    own = keyed.filter("own").select(F.col("id").alias("b"), "key")
+    def edited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for owners, values in neighbours(Reduced(batch.column(1))):
+                values = values.view(np.int64)
+                held = may_hold(known.value, values)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[owners[held]]), pa.array(values[held])], names=["a", "value"])
+
+    words = vocabulary.select("id", "word")
+    own = stored(words.mapInArrow(reduced, "b long, value long"), "reduced-words")
+    known = vocabulary.sparkSession.sparkContext.broadcast(build_filter(own.select(F.col("value").alias("hash"))))
     # Neighbourhoods are symmetric, so each pair is met from its smaller id.
-    met = keyed.select(F.col("id").alias("a"), "key").join(own, "key").filter("a < b").select("a", "b")
+    met = words.mapInArrow(edited, "a long, value long").join(own, "value").filter("a < b").select("a", "b")
     for side in ("a", "b"):
-        met = met.join(vocabulary.select(F.col("id").alias(side), F.col("word").alias(f"word_{side}")), side)
+        met = met.join(words.select(F.col("id").alias(side), F.col("word").alias(f"word_{side}")), side)
     return met.filter(F.levenshtein("word_a", "word_b", 1) == 1).select("a", "b")
 
 
