@@ -39,7 +39,6 @@ COLLISION = 2.0**-10 / 3
 # Standard deviations of the estimate by which a candidate may fall short before
 # it is confirmed or dropped on the full sets.
 MARGIN = 5
-SLOT_BITS = 16
 LINKS = "a binary, b binary"
 
 
@@ -227,49 +226,29 @@ def confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return pairs.mapInArrow(keep, LINKS)
 
 
-def slots(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-
-
-def slot_counts(sets: DataFrame) -> np.ndarray:
-    """How many shingles of `sets` fall into each of a fixed number of hash slots."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(1 << SLOT_BITS, dtype=np.int64)
-        for batch in batches:
-            for shingles in batch.column(0):
-                seen += np.bincount(slots(np.frombuffer(shingles.as_buffer(), dtype=np.uint64)), minlength=len(seen))
-        held = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(seen[held])], names=["slot", "n"])
-
-    out = np.zeros(1 << SLOT_BITS, dtype=np.int64)
-    for row in sets.select("shingles").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).collect():
-        out[row.slot] = row.n
-    return out
-
-
 def prefixes(sets: DataFrame, threshold: float) -> DataFrame:
-    """Each node's first shingles, those in rare slots first, with their position.
+    """Each node's first shingles, the rarest of `sets` first, with their position.
 
-    Any fixed order is right; the slots' counts only make it a good one.
+    Any fixed order is right; exact counts make it a good one at every size.
+    Shingles that one node alone has come first and lead nowhere, so they take
+    up positions but give no rows.
     """
-    counts = sets.sparkSession.sparkContext.broadcast(slot_counts(sets))
 
-    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            firsts, positions, at = [], [], []
-            for i, shingles in enumerate(batch.column("shingles")):
-                shingles = np.frombuffer(shingles.as_buffer(), dtype=np.uint64)
-                ordered = shingles[np.lexsort((shingles, counts.value[slots(shingles)]))]
-                length = len(ordered) - -(-round(100 * threshold) * len(ordered) // 100) + 1
-                firsts.append(ordered[:length].view(np.int64))
-                positions.append(np.arange(length))
-                at.append(np.full(length, i))
-            if firsts:
-                rows = batch.select(["node", "root", "size"]).take(pa.array(np.concatenate(at)))
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(np.concatenate(firsts)), pa.array(np.concatenate(positions))], names=["node", "root", "size", "shingle", "position"])
-
-    return sets.mapInArrow(first, "node binary, root binary, size long, shingle long, position long")
+            found = [np.frombuffer(s.as_buffer(), dtype=np.int64) for s in batch.column("shingles")]
+            if found:
+                nodes = batch.column("node").take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found])))
+                yield pa.RecordBatch.from_arrays([nodes, pa.array(np.concatenate(found))], names=["node", "shingle"])
+
+    each = sets.select("node", "shingles").mapInArrow(spread, "node binary, shingle long")
+    counts = each.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1")
+    common = each.join(counts, "shingle").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+    placed = sets.select("node", "root", "size").join(common, "node")
+    placed = placed.select("node", "root", "size", F.size("common").alias("n"), F.posexplode("common").alias("at", "shared"))
+    length = F.col("size") - F.ceil(F.col("size") * round(100 * threshold) / 100) + 1
+    position = (F.col("size") - F.col("n") + F.col("at")).alias("position")
+    return placed.select("node", "root", "size", F.col("shared.shingle").alias("shingle"), position).filter(F.col("position") < length)
 
 
 def pairs_apart(shared: DataFrame, roots: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
