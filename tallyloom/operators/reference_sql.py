@@ -39,7 +39,7 @@ _CTES = [
     ),
     (
         "harm",
-        f"""SELECT q.dimension, c.survey_year, c.response_id, c.country,
+        f"""SELECT q.dimension, c.survey_year, c.response_id, c.country, c.comp_yearly,
                    {_no_marker("list_filter(c.cells, lambda x: x.header = q.have_header)[1].value")} AS have_raw,
                    {_no_marker("list_filter(c.cells, lambda x: x.header = q.want_header)[1].value")} AS want_raw
             FROM cur c JOIN (SELECT DISTINCT dimension, survey_year, have_header, want_header FROM question_catalog) q
@@ -435,6 +435,36 @@ TREND_REQUESTS_BY_METRIC_SQL = _with(
     ],
 )
 
+_PAY = "CASE WHEN regexp_full_match(comp_yearly, '[0-9]+') THEN try_cast(comp_yearly AS BIGINT) END"
+
+TECHNOLOGY_PAY_SQL = _with(
+    "items",
+    """SELECT u.dimension, u.survey_year, u.item, count(*)::BIGINT AS paid_users, median(u.pay)::DOUBLE AS median_pay,
+              CASE WHEN e.pay <> 0 THEN median(u.pay) / e.pay END AS pay_ratio
+       FROM users u JOIN everyone e USING (survey_year) WHERE u.pay IS NOT NULL
+       GROUP BY u.dimension, u.survey_year, u.item, e.pay""",
+    [
+        ("users", f"SELECT i.dimension, i.survey_year, i.item, {_PAY} AS pay FROM items i JOIN h USING (rid) WHERE i.side = 'have'"),
+        ("everyone", f"SELECT survey_year, median({_PAY})::DOUBLE AS pay FROM cur GROUP BY survey_year"),
+    ],
+)
+
+NEXT_TECHNOLOGIES_SQL = _with(
+    "summary",
+    """SELECT m.dimension, m.survey_year, m.from_item, m.to_item, m.movers, s.have_count AS from_users,
+              m.movers::DOUBLE / s.have_count AS share
+       FROM moves m JOIN summary s ON s.dimension = m.dimension AND s.survey_year = m.survey_year AND s.item = m.from_item""",
+    [
+        (
+            "moves",
+            """SELECT f.dimension, f.survey_year, f.item AS from_item, t.item AS to_item, count(*)::BIGINT AS movers
+               FROM items f JOIN items t ON t.rid = f.rid AND f.side = 'have' AND t.side = 'want'
+               WHERE NOT EXISTS (SELECT 1 FROM items u WHERE u.rid = f.rid AND u.side = 'have' AND u.item = t.item)
+               GROUP BY f.dimension, f.survey_year, f.item, t.item""",
+        )
+    ],
+)
+
 # Queries whose result equals a job's output row for row, keyed by job name.
 REFERENCE_SQL = {
     "current_responses": CURRENT_RESPONSES_SQL,
@@ -470,4 +500,6 @@ REFERENCE_SQL = {
     "admired_and_desired": ADMIRED_AND_DESIRED_SQL,
     "country_item_shares": COUNTRY_ITEM_SHARES_SQL,
     "trend_requests_by_metric": TREND_REQUESTS_BY_METRIC_SQL,
+    "technology_pay": TECHNOLOGY_PAY_SQL,
+    "next_technologies": NEXT_TECHNOLOGIES_SQL,
 }

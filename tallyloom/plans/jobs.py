@@ -9,6 +9,7 @@ storage folder (`spark.checkpoint.dir`), in a sub-folder per input folder.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 
@@ -19,7 +20,7 @@ from tallyloom.functions.labels import percent_label, percent_label_whole
 from tallyloom.operators import insights
 from tallyloom.operators import requests as req
 from tallyloom.operators import responses as resp
-from tallyloom.operators import shaping, summary, trends
+from tallyloom.operators import shaping, stacks, summary, trends
 from tallyloom.plans import store
 from tallyloom.session import table_path
 from tallyloom.sources import exports
@@ -590,6 +591,27 @@ def salary_analysis(spark: SparkSession, folder: str) -> DataFrame:
     return insights.salary_analysis(resp.current_responses(responses))
 
 
+def technology_pay(spark: SparkSession, folder: str) -> DataFrame:
+    """Which technologies go with higher pay: the exact median pay of each item's users, against everyone's."""
+    responses, catalog, aliases = _tables(spark, folder, "survey_responses", "question_catalog", "item_aliases")
+    arrays = current_item_arrays(responses, catalog, aliases, carry=("comp_yearly",))
+    return stacks.technology_pay(arrays, resp.current_responses(responses.drop("cells")))
+
+
+def next_technologies(spark: SparkSession, folder: str) -> DataFrame:
+    """Where users of each technology want to go: the items that they want but don't use yet."""
+    responses, catalog, aliases = _tables(spark, folder, "survey_responses", "question_catalog", "item_aliases")
+    return stacks.next_technologies(current_item_arrays(responses, catalog, aliases))
+
+
+def common_stacks(spark: SparkSession, folder: str) -> DataFrame:
+    """The technology stacks of each year: all sets of items that many respondents use together."""
+    responses, catalog, aliases = _tables(spark, folder, "survey_responses", "question_catalog", "item_aliases")
+    path = f"{_store(spark, folder, 'technology_stacks')}/{uuid.uuid4().hex}"
+    stacks.technology_stacks(resp.current_responses(responses), catalog, aliases).write.partitionBy("survey_year").parquet(path)
+    return stacks.common_stacks(spark.read.schema("items ARRAY<STRING>, survey_year INT").parquet(path))
+
+
 def personal_advice(
     spark: SparkSession, folder: str, profile: dict | None = None, years_code: int | None = SAMPLE_YEARS_CODE
 ) -> DataFrame:

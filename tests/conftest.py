@@ -7,13 +7,7 @@ import tempfile
 
 import pytest
 
-
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+from data_folder import data_root
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
 
 import pyarrow.parquet as pq
@@ -11,14 +12,11 @@ from tallyloom.plans import jobs
 from tallyloom.sources import exports
 
 import brute_force
+from data_folder import data_root
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "sf0.1", "odd"])
 def folder(request):
-    import os
-
-    from conftest import data_root
-
     path = os.path.join(data_root(), request.param)
     if not os.path.isdir(path):
         pytest.skip(f"no {request.param} tables")

@@ -43,6 +43,8 @@ JOBS = {
     "admired_and_desired": jobs.admired_and_desired,
     "country_item_shares": jobs.country_item_shares,
     "trend_requests_by_metric": jobs.trend_requests_by_metric,
+    "technology_pay": jobs.technology_pay,
+    "next_technologies": jobs.next_technologies,
 }
 
 
