@@ -169,24 +169,22 @@ def current_item_arrays(
     return summary.keep_current_release(summary.item_arrays(answers, aliases, carry=keep), responses)
 
 
-def build_stored_summary(spark: SparkSession, folder: str) -> str:
+def build_stored_summary(spark: SparkSession, folder: str) -> None:
     """Validate catalogued headers, then write the summary by dimension and year.
 
     The header check and the (checkpointed) counts are independent reads,
     so they run side by side; the write waits for the check, so a missing
-    header fails the build with the table untouched.
+    header fails the build with the table untouched. The inputs are noted as
+    they were before the first read, so a change in between is noticed later.
     """
+    inputs = summary_inputs(spark, folder)
     responses, catalog = _tables(spark, folder, "survey_responses", "question_catalog")
     with ThreadPoolExecutor(max_workers=2) as pool:
         checked = pool.submit(lambda: resp.require_catalog_headers(responses, catalog))
         counted = pool.submit(summary_plan, spark, folder)
         checked.result()
         rows = counted.result()
-    path = _store(spark, folder, "summary")
-    inputs = summary_inputs(spark, folder)
-    store.write_summary(rows, path)
-    store.write_inputs(spark, path, inputs)
-    return path
+    store.write_summary(rows, _store(spark, folder, "summary"), inputs)
 
 
 def summary_inputs(spark: SparkSession, folder: str) -> str:
@@ -198,14 +196,15 @@ def summary_inputs(spark: SparkSession, folder: str) -> str:
 def stored_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The stored summary of `folder`, built first when absent or when its input files have changed."""
     path = _store(spark, folder, "summary")
-    if store.read_inputs(spark, path) != summary_inputs(spark, folder):
+    if store.read_inputs(spark, store.latest_snapshot(spark, path)) != summary_inputs(spark, folder):
         build_stored_summary(spark, folder)
     return store.read_summary(spark, path)
 
 
 def all_dimension_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Build, store (by dimension and year) and return the seven-dimension summary."""
-    return store.read_summary(spark, build_stored_summary(spark, folder))
+    build_stored_summary(spark, folder)
+    return store.read_summary(spark, _store(spark, folder, "summary"))
 
 
 def dimension_summary(spark: SparkSession, folder: str, dimension: str = DEFAULT_DIMENSION) -> DataFrame:
@@ -260,19 +259,18 @@ def approx_item_counts(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_summary_years(spark: SparkSession, folder: str, years: tuple[int, ...] = REFRESH_YEARS) -> DataFrame:
     """Rebuild the given years of the stored summary from the current tables.
 
-    Validation runs first. Only the (dimension, year) partitions of those
-    years are rewritten; partitions the rebuild no longer fills are cleared.
+    Validation runs first. The other years are taken over as they are stored,
+    and count as current until the tables change again.
     """
+    inputs = summary_inputs(spark, folder)
     responses, catalog = _tables(spark, folder, "survey_responses", "question_catalog")
     path = _store(spark, folder, "summary")
-    if not store.path_exists(spark, f"{path}/_SUCCESS"):
+    if store.latest_snapshot(spark, path) is None:
         build_stored_summary(spark, folder)
     resp.require_catalog_headers(responses, catalog)
     years = tuple(sorted(set(int(y) for y in years)))
-    rebuilt = summary_plan(spark, folder, years=years)
-    in_catalog = [(r.dimension, r.survey_year) for r in catalog.where(F.col("survey_year").isin(list(years))).collect()]
-    existing = [p for p in store.stored_partitions(spark, path) if p[1] in years]
-    store.overwrite_summary_partitions(spark, path, rebuilt, sorted(set(in_catalog) | set(existing)))
+    kept = store.read_summary(spark, path).where(~F.col("survey_year").isin(list(years)))
+    store.write_summary(kept.unionByName(summary_plan(spark, folder, years=years)), path, inputs)
     return store.read_summary(spark, path)
 
 
@@ -328,9 +326,9 @@ def trend_documents(spark: SparkSession, folder: str) -> DataFrame:
     document as well.
     """
     docs = trends.trend_documents(trend_series(spark, folder, trends.DEFAULT_TOP_N))
-    path = _store(spark, folder, "trend_documents")
+    path = store.new_snapshot(spark, _store(spark, folder, "trend_documents"))
     keyed = docs.withColumn("document", F.col("dimension")).repartition("document")
-    keyed.write.mode("overwrite").partitionBy("document").json(path)
+    keyed.write.partitionBy("document").json(path)
     return spark.read.schema(docs.schema).json(path).select(*docs.columns)
 
 
@@ -434,10 +432,9 @@ def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_exports(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
-    """Store the raw year tables of the export lines table; return the store and a report."""
+    """Store the raw year tables of the export lines table; return their folder and a report."""
     (lines,) = _tables(spark, folder, "survey_export_lines")
-    root = _store(spark, folder, "raw_exports")
-    return root, ingest_lines(spark, lines, root)
+    return ingest_lines(spark, lines, _store(spark, folder, "raw_exports"))
 
 
 def load_export_folder(spark: SparkSession, folder: str, overrides: dict[str, str] | None = None) -> DataFrame:
@@ -449,33 +446,36 @@ def load_export_folder(spark: SparkSession, folder: str, overrides: dict[str, st
     lines = exports.read_export_lines(spark, folder)
     if overrides:
         exports.require_decodable(lines, overrides)
-    root = _store(spark, folder, "export_folder")
-    ingest_lines(spark, lines, root, overrides)
-    return exports.record_cells(spark.read.parquet(f"{root}/records").where(F.col("record_no") > 0))
+    path, _ = ingest_lines(spark, lines, _store(spark, folder, "export_folder"), overrides)
+    return exports.record_cells(spark.read.parquet(f"{path}/records").where(F.col("record_no") > 0))
 
 
-def ingest_lines(spark: SparkSession, lines: DataFrame, root: str, overrides: dict[str, str] | None = None) -> DataFrame:
-    """Classify, parse and store each loaded year's raw table under `root`; return a report.
+def ingest_lines(
+    spark: SparkSession, lines: DataFrame, root: str, overrides: dict[str, str] | None = None
+) -> tuple[str, DataFrame]:
+    """Classify, parse and store each loaded year's raw table; return the new snapshot of `root` and a report.
 
     Parsed records are written once (cutting the lineage of the parse), then
-    each year's table is written from them with its own inferred schema,
-    replacing any earlier load of that year completely. Header records are
+    each year's table is written from them with its own inferred schema. An
+    earlier load stays as it was, and leaves no trace in this one. Header records are
     stored too, so a year whose files hold nothing else is loaded as empty.
     """
-    records_path = f"{root}/records"
+    path = store.new_snapshot(spark, root)
+    records_path = f"{path}/records"
     parsed = exports.export_records(lines, exports.detect_file_encodings(lines, overrides), keep_header=True)
-    parsed.write.mode("overwrite").partitionBy("survey_year").parquet(records_path)
+    parsed.write.partitionBy("survey_year").parquet(records_path)
     records = spark.read.parquet(records_path)
     tables = exports.year_table_columns(records)
 
     def write_year(year: int) -> None:
-        exports.year_table(records, year, tables[year]).write.mode("overwrite").parquet(f"{root}/year={year}")
+        exports.year_table(records, year, tables[year]).write.parquet(f"{path}/year={year}")
 
     # Each year is its own small write job; submitting them together lets
     # the scheduler run them side by side instead of one after another.
     with ThreadPoolExecutor(max_workers=max(1, min(len(tables), MAX_CONCURRENT_WRITES))) as pool:
         list(pool.map(write_year, sorted(tables)))
-    return records.groupBy("survey_year").agg(
+    store.write_note(spark, f"{path}/_SUCCESS", "")
+    return path, records.groupBy("survey_year").agg(
         F.count_distinct("source_file").alias("files"),
         F.count_if(F.col("record_no") > 0).alias("records"),
         F.size(F.array_distinct(F.flatten(F.collect_set("headers")))).cast("bigint").alias("header_count"),
@@ -495,9 +495,9 @@ def summary_from_exports(spark: SparkSession, folder: str) -> DataFrame:
     year lacking a catalogued header fails before the summary is written.
     """
     catalog, aliases = _tables(spark, folder, "question_catalog", "item_aliases")
-    root, report = ingest_exports(spark, folder)
+    snapshot, report = ingest_exports(spark, folder)
     # Answers come from the records' own text; the typed year tables would change `007` or `1.10`.
-    records = spark.read.parquet(f"{root}/records")
+    records = spark.read.parquet(f"{snapshot}/records")
     listed = records.groupBy("survey_year").agg(F.array_distinct(F.flatten(F.collect_set("headers"))).alias("headers"))
     headers = {r.survey_year: set(r.headers) for r in listed.collect()}
     loaded = {r.survey_year for r in report.select("survey_year").collect()}
@@ -550,31 +550,31 @@ def summary_from_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_year_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream survey_responses into the stored summary; return it once all rows are read."""
+    """Stream survey_responses into the stored summary; return it once all rows are read.
+
+    Later runs read new files only. When the catalog, the aliases or files that
+    were read before have changed, the summary is streamed anew.
+    """
     responses, catalog, aliases = _tables(spark, folder, "survey_responses", "question_catalog", "item_aliases")
-    return run_year_counts_stream(
-        spark,
-        f"{folder.rstrip('/')}/survey_responses.parquet*",
-        "*.parquet",
-        responses.schema,
-        catalog,
-        aliases,
-        _store(spark, folder, "stream_year_counts"),
-    )
+    source = f"{folder.rstrip('/')}/survey_responses.parquet"
+    inputs = store.files_key(spark, [f"{folder.rstrip('/')}/{name}.parquet" for name in ("question_catalog", "item_aliases")])
+    state = store.stream_state(spark, _store(spark, folder, "stream_year_counts"), inputs, source)
+    counted = run_year_counts_stream(spark, f"{source}*", "*.parquet", responses.schema, catalog, aliases, state)
+    store.note_stream_files(spark, state, source)
+    return counted
 
 
 def stream_trend_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream trend_requests, answer each request_id once, set rejected ones aside; return the answers."""
+    """Stream trend_requests, answer each request_id once, set rejected ones aside; return the answers.
+
+    Later runs answer new requests only. When the summary's tables or files that
+    were read before have changed, all requests are answered anew.
+    """
     requests, catalog = _tables(spark, folder, "trend_requests", "question_catalog")
-    answers, _ = run_request_stream(
-        spark,
-        f"{folder.rstrip('/')}/trend_requests.parquet*",
-        "*.parquet",
-        requests.schema,
-        stored_summary(spark, folder),
-        catalog.select("dimension"),
-        _store(spark, folder, "stream_trend_requests"),
-    )
+    source, summarized = f"{folder.rstrip('/')}/trend_requests.parquet", stored_summary(spark, folder)
+    state = store.stream_state(spark, _store(spark, folder, "stream_trend_requests"), summary_inputs(spark, folder), source)
+    answers, _ = run_request_stream(spark, f"{source}*", "*.parquet", requests.schema, summarized, catalog.select("dimension"), state)
+    store.note_stream_files(spark, state, source)
     return answers
 
 

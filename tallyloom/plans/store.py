@@ -1,18 +1,22 @@
 """Writing and reading stored tables.
 
-The summary is stored as Parquet partitioned by dimension and survey_year,
-so queries on one dimension read only its folders and a refresh rewrites
-only the years it rebuilds. Tables that a job reads and rewrites in one
-step (the current-responses upsert, per survey year, and streaming state)
-are written as numbered snapshots: a new snapshot is complete before it
-becomes current.
+Every write of a table goes to a new folder, `snapshot_N` below the table's
+root, and counts once it is complete (it then holds `_SUCCESS`). Readers take
+the newest complete one. So a rebuild never changes a result that was handed
+out before, and nothing of an earlier version shows in a later one. Older
+snapshots stay until someone removes them.
+
+The summary is partitioned by dimension and survey_year, so queries on one
+dimension read only its folders.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, IntegerType
 
 SUMMARY_SCHEMA = StructType(
@@ -44,46 +48,49 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def write_summary(summary: DataFrame, path: str) -> None:
-    """Replace the stored summary at `path`, partitioned by dimension and year.
+def write_summary(summary: DataFrame, root: str, inputs: str = "") -> str:
+    """Store the summary as the table's next snapshot, partitioned by dimension and year, and return its folder.
 
     The rebalance hint groups each (dimension, year) into few files, while
-    adaptive execution still splits a year too large for one task.
+    adaptive execution still splits a year too large for one task. `inputs`
+    tells which inputs it was built from.
     """
     rows = summary.select(*SUMMARY_COLUMNS).hint("rebalance", "dimension", "survey_year")
-    # Static, whatever the session's mode: partitions that `summary` no longer has must go.
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("dimension", "survey_year").parquet(path)
-
-
-def files_key(spark: SparkSession, tables: list[str]) -> str:
-    """A digest of the paths, sizes and modification times of all files of the given tables."""
-    digest = hashlib.sha256()
-    for table in tables:
-        fs, root = _fs(spark, table)
-        files = []
-        pending = list(fs.globStatus(root) or [])
-        while pending:
-            status = pending.pop()
-            if status.isDirectory():
-                pending += fs.listStatus(status.getPath())
-            else:
-                files.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-        digest.update(repr(sorted(files)).encode())
-    return digest.hexdigest()
-
-
-def write_inputs(spark: SparkSession, path: str, key: str) -> None:
-    """Note beside a stored table which inputs it was built from; overwriting the table removes the note."""
-    fs, note = _fs(spark, f"{path}/_inputs")
+    path = new_snapshot(summary.sparkSession, root)
+    rows.write.partitionBy("dimension", "survey_year").parquet(path)
+    write_note(summary.sparkSession, f"{path}/_inputs", inputs)
+    return path
+
+
+def table_files(spark: SparkSession, tables: Sequence[str]) -> DataFrame:
+    """Path, length and modification time of all files of the given tables.
+
+    Spark lists the folders, many at a time where there are many, and reads
+    none of the files.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(tables))
+    return files.select("path", "length", "modificationTime")
+
+
+def files_key(spark: SparkSession, tables: Sequence[str]) -> str:
+    """A short text that changes when a file of the given tables is added, removed or replaced."""
+    digest = F.xxhash64("path", "length", F.unix_micros("modificationTime"))
+    parts = table_files(spark, tables).agg(F.count(F.lit(1)), F.bit_xor(digest), F.sum(digest % (1 << 31))).first()
+    return "-".join(map(str, parts))
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    fs, note = _fs(spark, path)
     out = fs.create(note, True)
-    out.write(key.encode())
+    out.write(text.encode())
     out.close()
 
 
-def read_inputs(spark: SparkSession, path: str) -> str | None:
-    fs, note = _fs(spark, f"{path}/_inputs")
-    if not fs.exists(note):
+def read_inputs(spark: SparkSession, path: str | None) -> str | None:
+    """Which inputs the table in `path` was built from, as noted when it was written."""
+    if path is None or not path_exists(spark, f"{path}/_inputs"):
         return None
+    fs, note = _fs(spark, f"{path}/_inputs")
     stream = fs.open(note)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -91,61 +98,37 @@ def read_inputs(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def read_summary(spark: SparkSession, path: str) -> DataFrame:
-    """The stored summary with its declared column types."""
+def read_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The newest stored summary with its declared column types."""
+    path = latest_snapshot(spark, root)
+    if path is None:
+        raise ValueError(f"no summary stored under {root}")
     return spark.read.schema(SUMMARY_SCHEMA).parquet(path).select(*SUMMARY_COLUMNS)
 
 
-def stored_partitions(spark: SparkSession, path: str) -> list[tuple[str, int]]:
-    """The (dimension, survey_year) folders of a stored summary, from a file listing."""
-    fs, root = _fs(spark, path)
-    out = []
-    if not fs.exists(root):
-        return out
-    for dim_status in fs.listStatus(root):
-        name = dim_status.getPath().getName()
-        if not dim_status.isDirectory() or not name.startswith("dimension="):
-            continue
-        for year_status in fs.listStatus(dim_status.getPath()):
-            year_name = year_status.getPath().getName()
-            if year_status.isDirectory() and year_name.startswith("survey_year="):
-                out.append((name.split("=", 1)[1], int(year_name.split("=", 1)[1])))
-    return out
-
-
-def _quote(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def overwrite_summary_partitions(spark: SparkSession, path: str, rows: DataFrame, partitions: list[tuple[str, int]]) -> None:
-    """Replace exactly the given (dimension, survey_year) partitions with `rows`.
-
-    Partitions that `rows` fills are replaced by one dynamic overwrite;
-    the others in `partitions` are cleared by a static INSERT OVERWRITE of
-    no rows, which is how Spark empties a named partition. Other partitions
-    are not touched.
+def stream_state(spark: SparkSession, root: str, inputs: str, source: str) -> str:
+    """The folder where a stream over the files of `source` goes on: the newest, or a new one.
+
+    A new one is due when `inputs` (all that the stream reads beside its
+    source) has changed, or when files that the stream has read were replaced
+    or removed. New files alone are what streams are for.
     """
-    table = f"tallyloom_summary_{folder_key(path)}"
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} (item STRING, have_count BIGINT, want_count BIGINT, base_count BIGINT, "
-        f"dimension STRING, survey_year INT) USING parquet PARTITIONED BY (dimension, survey_year) LOCATION {_quote(path)}"
-    )
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-    wanted = {(d, int(y)) for d, y in partitions}
-    rows = rows.select(*SUMMARY_COLUMNS)
-    filled = {(r.dimension, r.survey_year) for r in rows.select("dimension", "survey_year").distinct().collect()}
-    extra = filled - wanted
-    if extra:
-        raise ValueError(f"rows fall outside the partitions being replaced: {sorted(extra)}")
-    if filled:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("dimension", "survey_year").parquet(path)
-    for dimension, year in sorted(wanted - filled):
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION (dimension={_quote(dimension)}, survey_year={year}) "
-            f"SELECT CAST(NULL AS STRING), CAST(NULL AS BIGINT), CAST(NULL AS BIGINT), CAST(NULL AS BIGINT) WHERE false"
-        )
-    spark.catalog.refreshByPath(path)
+    states = child_folders(spark, root, "state_")
+    if states and read_inputs(spark, states[-1]) == inputs:
+        seen = f"{states[-1]}/files"
+        if not path_exists(spark, f"{seen}/_SUCCESS"):
+            return states[-1]
+        now = table_files(spark, [source])
+        if spark.read.schema(now.schema).parquet(seen).join(now, now.columns, "left_anti").isEmpty():
+            return states[-1]
+    path = f"{root}/state_{len(states):08d}"
+    write_note(spark, f"{path}/_inputs", inputs)
+    return path
+
+
+def note_stream_files(spark: SparkSession, state: str, source: str) -> None:
+    """Note which files a stream has read, once it has read them all."""
+    table_files(spark, [source]).coalesce(1).write.mode("overwrite").parquet(f"{state}/files")
 
 
 def snapshot_versions(spark: SparkSession, root: str) -> list[int]:
@@ -180,6 +163,12 @@ def snapshot_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/snapshot_{version:08d}"
 
 
+def new_snapshot(spark: SparkSession, root: str) -> str:
+    """The folder for the next snapshot: after all others, unfinished ones included."""
+    numbers = [int(f.rsplit("_", 1)[1]) for f in child_folders(spark, root, "snapshot_")]
+    return snapshot_path(root, max(numbers, default=0) + 1)
+
+
 def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     versions = snapshot_versions(spark, root)
     return snapshot_path(root, versions[-1]) if versions else None
@@ -188,9 +177,6 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
 def write_snapshot(df: DataFrame, root: str, version: int | None = None) -> str:
     """Write `df` as the next snapshot (or the given number, replacing an unfinished one)."""
     spark = df.sparkSession
-    if version is None:
-        versions = snapshot_versions(spark, root)
-        version = versions[-1] + 1 if versions else 1
-    path = snapshot_path(root, version)
+    path = new_snapshot(spark, root) if version is None else snapshot_path(root, version)
     df.write.mode("overwrite").parquet(path)
     return path

@@ -257,3 +257,69 @@ def test_changed_inputs_change_the_next_result(spark, small_folder, scratch):
         assert {r.survey_year for r in jobs.summary_ratios(spark, scratch).select("survey_year").collect()} == {2019}
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+@pytest.fixture(params=["static", "dynamic"])
+def overwrite_mode(spark, request):
+    name = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(name)
+    spark.conf.set(name, request.param)
+    yield request.param
+    spark.conf.set(name, previous)
+
+
+def keep_rows(folder: str, table: str, kept) -> None:
+    """Rewrite a table with those of its rows that `kept` accepts."""
+    path = f"{folder}/{table}.parquet"
+    whole = pq.read_table(path)
+    pq.write_table(whole.filter(pa.array([kept(r) for r in whole.to_pylist()], pa.bool_())), path)
+
+
+def rows_of(df):
+    return sorted(map(repr, df.collect()))
+
+
+def test_earlier_results_stay_and_leave_no_trace(spark, small_folder, scratch, overwrite_mode):
+    copy_tables(small_folder, scratch)
+    earlier = [jobs.summary_ratios(spark, scratch), jobs.trend_documents(spark, scratch), jobs.summary_from_exports(spark, scratch), jobs.ingest_yearly_exports(spark, scratch)]
+    before = [rows_of(df) for df in earlier]
+
+    keep_rows(scratch, "question_catalog", lambda r: r["dimension"] != "database")
+    keep_rows(scratch, "survey_export_lines", lambda r: "2019" in r["source_file"])
+    assert {r.dimension for r in jobs.trend_documents(spark, scratch).collect()} == {r[0] for r in jobs.latest_year(spark, scratch).collect()}
+    assert "database" not in {r.dimension for r in jobs.trend_documents(spark, scratch).collect()}
+    assert [r.survey_year for r in jobs.ingest_yearly_exports(spark, scratch).collect()] == [2019]
+    assert {r.survey_year for r in jobs.summary_from_exports(spark, scratch).collect()} == {2019}
+    assert [rows_of(df) for df in earlier] == before
+
+
+def test_a_refresh_lasts_until_the_tables_change(spark, small_folder, scratch):
+    copy_tables(small_folder, scratch)
+    before = summary_set(jobs.all_dimension_summary(spark, scratch))
+    keep_rows(scratch, "survey_responses", lambda r: r["response_id"] % 2 == 0 or r["survey_year"] == 2018)
+    refreshed = summary_set(jobs.refresh_summary_years(spark, scratch, years=(2019,)))
+    assert {r for r in refreshed if r[1] != 2019} == {r for r in before if r[1] != 2019} and refreshed != before
+    assert summary_set(jobs.stored_summary(spark, scratch)) == refreshed
+    keep_rows(scratch, "item_aliases", lambda r: r["dimension"] != "language")
+    assert summary_set(jobs.stored_summary(spark, scratch)) == batch_summary(spark, scratch)
+
+
+def test_streams_follow_changed_tables(spark, small_folder, scratch):
+    copy_tables(small_folder, scratch)
+
+    def both_equal_the_batch():
+        assert summary_set(jobs.stream_year_counts(spark, scratch)) == batch_summary(spark, scratch)
+        assert rows_of(jobs.stream_trend_requests(spark, scratch)) == rows_of(jobs.answer_trend_requests(spark, scratch))
+
+    def states():
+        return len(os.listdir(jobs._store(spark, scratch, "stream_year_counts").removeprefix("file:")))
+
+    both_equal_the_batch()
+    assert states() == 1
+    jobs.stream_year_counts(spark, scratch)
+    assert states() == 1
+    keep_rows(scratch, "survey_responses", lambda r: r["response_id"] % 2 == 0)
+    both_equal_the_batch()
+    keep_rows(scratch, "question_catalog", lambda r: r["dimension"] != "database")
+    keep_rows(scratch, "item_aliases", lambda r: r["dimension"] != "language")
+    both_equal_the_batch()
