@@ -13,6 +13,9 @@ import tiktoken
 # Pre-token pattern of byte-level vocabularies.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE_BEFORE_SPACE = re.compile(r" (?:\s|$)").search
+# The pattern engine follows white space back step by step, which overflows its stack on very long runs.
+LONG_SPACE = 10_000
+SPACE_RUN = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_SPACE)
 CACHED_PIECES = 200_000
 LONGEST_CACHED = 48
 
@@ -82,6 +85,8 @@ class ByteLevelEncoder:
             raise ValueError("token ids must follow the order of the merges")
         bpe = tiktoken.Encoding("pieces", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.plain = lambda text: np.array(bpe.encode_ordinary(text), dtype="<u4").tobytes()
+        whole = tiktoken.Encoding("runs", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+        self.white_space = lambda text: np.array(whole.encode_ordinary(text), dtype="<u4").tobytes()
         self.spaced = PieceCache(lambda word: self.plain(" " + word))
 
     def encode(self, text: str) -> bytes:
@@ -96,6 +101,19 @@ class ByteLevelEncoder:
     def encode_ordinary(self, text: str) -> bytes:
         """Ids of a text without special tokens.
 
+        A very long run of white space is one pre-token, except for its last
+        character if more text follows.
+        """
+        out, at = [], 0
+        for run in SPACE_RUN.finditer(text) if len(text) >= LONG_SPACE else ():
+            end = run.end() - (run.end() < len(text))
+            out += [self.encode_words(text[at : run.start()]), self.white_space(text[run.start() : end])]
+            at = end
+        return b"".join(out) + self.encode_words(text[at:])
+
+    def encode_words(self, text: str) -> bytes:
+        """Ids of a text without very long white space.
+
         A space before a visible character always begins a pre-token, so the
         words between such spaces are encoded apart, each with its space.
         """
