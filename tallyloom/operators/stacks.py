@@ -13,7 +13,7 @@ from tallyloom.functions.labels import share
 from tallyloom.functions.text import canonical_items, null_if_marker
 from tallyloom.operators.insights import pay_amount
 from tallyloom.operators.responses import catalog_entries
-from tallyloom.operators.summary import alias_maps
+from tallyloom.operators.summary import alias_maps, few_aliases, items_of_answers
 from tallyloom.session import storage_root
 from tallyloom.sources.tables import broadcast_if_small
 
@@ -27,18 +27,31 @@ def technology_stacks(responses: DataFrame, catalog: DataFrame, aliases: DataFra
     """Each response row's distinct used items of all dimensions, written `dimension:item`; rows without any drop out.
 
     The catalog entries of a year come to each of its rows as one array, so a
-    row's stack is put together without moving it.
+    row's stack is put together without moving it. With too many aliases for
+    that, equal rows are counted and joined to their items, and then repeated.
     """
-    entries = catalog_entries(catalog).join(alias_maps(aliases), "dimension", "left")
+    few = few_aliases(aliases)
+    entries = catalog_entries(catalog).join(alias_maps(aliases if few else aliases.limit(0)), "dimension", "left")
     by_year = entries.groupBy("survey_year").agg(F.collect_list(F.struct("dimension", "have_header", "alias_map")).alias("entries"))
+    rows = responses.select("survey_year", "cells").join(broadcast_if_small(by_year), "survey_year")
 
-    def used(entry: Column) -> Column:
+    def answer(entry: Column) -> Column:
         position = F.array_position(F.col("cells.header"), entry["have_header"]).cast("int")
-        answer = null_if_marker(F.get(F.col("cells"), position - 1)["value"])
-        return F.transform(canonical_items(answer, entry["alias_map"]), lambda item: F.concat(entry["dimension"], F.lit(":"), item))
-
-    rows = responses.select("survey_year", "cells").join(broadcast_if_small(by_year), "survey_year")
-    return rows.select("survey_year", F.flatten(F.transform("entries", used)).alias("items")).where(F.size("items") > 0)
+        return null_if_marker(F.get(F.col("cells"), position - 1)["value"])
+
+    def named(dimension: Column, items: Column) -> Column:
+        return F.transform(items, lambda item: F.concat(dimension, F.lit(":"), item))
+
+    if few:
+        stacks = rows.select("survey_year", F.flatten(F.transform("entries", lambda e: named(e["dimension"], canonical_items(answer(e), e["alias_map"])))).alias("items"))
+        return stacks.where(F.size("items") > 0)
+    answers = F.transform("entries", lambda e: F.struct(e["dimension"].alias("dimension"), answer(e).alias("have_raw")))
+    distinct = rows.select("survey_year", answers.alias("answers")).groupBy("survey_year", "answers").agg(F.count(F.lit(1)).alias("copies"))
+    each = distinct.select("*", F.inline("answers"))
+    items = items_of_answers(each.withColumn("want_raw", F.lit(None).cast("string")), aliases).withColumnRenamed("raw", "have_raw")
+    whole = each.join(items, ["dimension", "have_raw"]).groupBy("survey_year", "answers", "copies")
+    stacks = whole.agg(F.flatten(F.collect_list(named(F.col("dimension"), F.col("items")))).alias("items"))
+    return stacks.select("survey_year", "items", F.explode(F.sequence(F.lit(1), "copies"))).drop("col")
 
 
 def common_stacks(stacks: DataFrame, one_in: int = SUPPORT_ONE_IN, least: int = MIN_RESPONDENTS) -> DataFrame:

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from tallyloom.functions.labels import share
 from tallyloom.functions.text import canonical_items, fold_name, has_content, split_tokens
 from tallyloom.session import storage_root
-from tallyloom.sources.tables import MAX_BROADCAST_ROWS, broadcast_if_small
+from tallyloom.sources.tables import broadcast_if_small
 
 SUMMARY_COLUMNS = ["dimension", "survey_year", "item", "have_count", "want_count", "base_count"]
 
 # Every token is sought in its dimension's whole alias map, entry by entry. Beyond
-# so many aliases the summary joins tokens to them instead.
+# so many aliases tokens are joined to them instead.
 MAX_LOOKUP_ALIASES = 2_000
 
 
@@ -30,18 +30,24 @@ def alias_maps(aliases: DataFrame) -> DataFrame:
     )
 
 
-def with_alias_map(answers: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Attach each row's own dimension's alias map (NULL when it has none).
+def few_aliases(aliases: DataFrame) -> bool:
+    """Whether each token may be sought in its dimension's whole alias map."""
+    return aliases.limit(MAX_LOOKUP_ALIASES + 1).count() <= MAX_LOOKUP_ALIASES
 
-    Keying the lookup by dimension means one dimension's aliases never apply
-    to another's tokens. The maps hold one row per dimension; they are
-    broadcast when the alias table has at most MAX_BROADCAST_ROWS entries
-    (the bound is on entries, since one map row holds a whole dimension).
-    Summaries take a join-based path above MAX_LOOKUP_ALIASES.
+
+def items_of_answers(answers: DataFrame, aliases: DataFrame, separator: str = ";") -> DataFrame:
+    """Distinct canonical items of each distinct raw answer of a dimension, for alias tables of any size.
+
+    Tokens join the aliases and are put together again by the answer's own
+    text, in its order, so no row needs an id and an answer that many give is
+    worked out once.
     """
-    maps = alias_maps(aliases)
-    small = aliases.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
-    return answers.join(F.broadcast(maps) if small else maps, "dimension", "left")
+    raws = answers.select("dimension", F.explode(F.array("have_raw", "want_raw")).alias("raw")).where(F.col("raw").isNotNull()).distinct()
+    tokens = raws.select("dimension", "raw", F.posexplode(split_tokens("raw", separator)).alias("place", "token"))
+    pairs = aliases.select("dimension", F.col("raw_name").alias("token"), "canonical_name").dropDuplicates(["dimension", "token"])
+    named = tokens.join(pairs, ["dimension", "token"], "left").withColumn("item", F.coalesce("canonical_name", "token"))
+    placed = F.array_sort(F.collect_list(F.struct("place", "item")))
+    return named.groupBy("dimension", "raw").agg(F.array_distinct(placed["item"]).alias("items"))
 
 
 def item_arrays(answers: DataFrame, aliases: DataFrame, separator: str = ";", carry: tuple[str, ...] = ()) -> DataFrame:
@@ -50,15 +56,26 @@ def item_arrays(answers: DataFrame, aliases: DataFrame, separator: str = ";", ca
     A row is in the base when either raw answer holds a non-white-space
     character; the test runs before splitting, so ';' alone counts. Columns
     named in `carry` are passed through.
+
+    Up to MAX_LOOKUP_ALIASES aliases come to the rows as one map for each
+    dimension, so aliases of one never apply to another. Larger alias tables
+    are joined to the tokens.
     """
-    rows = with_alias_map(answers, aliases)
+    if few_aliases(aliases):
+        rows = answers.join(F.broadcast(alias_maps(aliases)), "dimension", "left")
+        have, want = (canonical_items(c, F.col("alias_map"), separator) for c in ("have_raw", "want_raw"))
+    else:
+        rows, items = answers, items_of_answers(answers, aliases, separator)
+        for side in ("have", "want"):
+            rows = rows.join(items.select("dimension", F.col("raw").alias(f"{side}_raw"), F.col("items").alias(f"_{side}")), ["dimension", f"{side}_raw"], "left")
+        have, want = (F.coalesce(c, F.array().cast("array<string>")) for c in ("_have", "_want"))
     return rows.select(
         "dimension",
         "survey_year",
         "response_id",
         *carry,
-        canonical_items("have_raw", F.col("alias_map"), separator).alias("have_items"),
-        canonical_items("want_raw", F.col("alias_map"), separator).alias("want_items"),
+        have.alias("have_items"),
+        want.alias("want_items"),
         (has_content("have_raw") | has_content("want_raw")).alias("in_base"),
     )
 

@@ -323,3 +323,15 @@ def test_streams_follow_changed_tables(spark, small_folder, scratch):
     keep_rows(scratch, "question_catalog", lambda r: r["dimension"] != "database")
     keep_rows(scratch, "item_aliases", lambda r: r["dimension"] != "language")
     both_equal_the_batch()
+
+
+def test_many_aliases_give_the_same_rows(spark, small_folder, scratch):
+    copy_tables(small_folder, scratch)
+    names = ("respondent_items", "approx_item_counts", "admired_and_desired", "country_item_shares", "technology_pay", "next_technologies", "common_stacks", "personal_advice", "stream_year_counts")
+    few = {name: rows_of(getattr(jobs, name)(spark, scratch)) for name in names}
+    aliases = pq.read_table(f"{scratch}/item_aliases.parquet")
+    unused = [f"unused spelling {i}" for i in range(50_000)]
+    more = pa.table({"dimension": ["language"] * len(unused), "raw_name": unused, "canonical_name": unused[::-1]}, schema=aliases.schema)
+    pq.write_table(pa.concat_tables([aliases, more]), f"{scratch}/item_aliases.parquet")
+    for name in names:
+        assert rows_of(getattr(jobs, name)(spark, scratch)) == few[name], name
