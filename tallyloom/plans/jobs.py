@@ -447,7 +447,7 @@ def load_export_folder(spark: SparkSession, folder: str, overrides: dict[str, st
     if overrides:
         exports.require_decodable(lines, overrides)
     path, _ = ingest_lines(spark, lines, _store(spark, folder, "export_folder"), overrides)
-    return exports.record_cells(spark.read.parquet(f"{path}/records").where(F.col("record_no") > 0))
+    return exports.record_cells(exports.read_records(spark, f"{path}/records"))
 
 
 def ingest_lines(
@@ -462,9 +462,8 @@ def ingest_lines(
     """
     path = store.new_snapshot(spark, root)
     records_path = f"{path}/records"
-    parsed = exports.export_records(lines, exports.detect_file_encodings(lines, overrides), keep_header=True)
-    parsed.write.partitionBy("survey_year").parquet(records_path)
-    records = spark.read.parquet(records_path)
+    exports.store_records(lines, exports.detect_file_encodings(lines, overrides), records_path)
+    records = exports.read_records(spark, records_path, keep_header=True)
     tables = exports.year_table_columns(records)
 
     def write_year(year: int) -> None:
@@ -497,7 +496,7 @@ def summary_from_exports(spark: SparkSession, folder: str) -> DataFrame:
     catalog, aliases = _tables(spark, folder, "question_catalog", "item_aliases")
     snapshot, report = ingest_exports(spark, folder)
     # Answers come from the records' own text; the typed year tables would change `007` or `1.10`.
-    records = spark.read.parquet(f"{snapshot}/records")
+    records = exports.read_records(spark, f"{snapshot}/records", keep_header=True)
     listed = records.groupBy("survey_year").agg(F.array_distinct(F.flatten(F.collect_set("headers"))).alias("headers"))
     headers = {r.survey_year: set(r.headers) for r in listed.collect()}
     loaded = {r.survey_year for r in report.select("survey_year").collect()}

@@ -5,15 +5,18 @@ The input `lines` frame has one row per physical line: `source_file`,
 line feed). Files can be large, so no step gathers a whole file into one
 task: encodings are tested line by line, and records are found with a
 two-level scan over open quotes (per block of lines, then per file over
-block summaries).
+block summaries). Lines are parsed once, into a stored table of records.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import NULL_MARKERS, quote_separator
+from tallyloom.session import table_path
 
 EXPORT_YEAR_PATTERN = r"survey_results_(\d{4})\.csv$"
 FIRST_EXPORT_YEAR = 2012
@@ -27,6 +30,11 @@ _JAVA_CHARSETS = {"utf-8": "UTF-8", "gbk": "GBK", "latin-1": "ISO-8859-1"}
 # each file contributes one row per block to the block-offset window.
 SCAN_BLOCK_LINES = 100_000
 
+# Header lists that are broadcast at most, one for each file; with more files, records meet them by file and block.
+MAX_BROADCAST_HEADERS = 10_000
+
+STORED_RECORDS = "source_file STRING, block BIGINT, record_no BIGINT, cells ARRAY<STRING>, survey_year INT"
+
 # One CSV field after its leading comma (records are matched with a comma
 # put in front, so no match is ever empty and no field is skipped): a quoted
 # field with doubled quotes, or an unquoted run up to the next comma. The
@@ -169,21 +177,34 @@ def _decoded_text(line: F.Column, encoding: F.Column) -> F.Column:
     return text.otherwise(F.decode(line, _JAVA_CHARSETS["latin-1"]))
 
 
-def decoded_lines(lines: DataFrame, encodings: DataFrame) -> DataFrame:
-    """Lines of loadable exports as text, without the byte-order mark.
+def _join_by_block(rows: DataFrame, per_file: DataFrame) -> DataFrame:
+    """Give each of `rows` its file's row of `per_file`, without gathering a file's rows in one task.
+
+    The rows are dealt by `source_file` and `block`; only the list of blocks meets `per_file` by file.
+    """
+    blocks = rows.select("source_file", "block").distinct().join(per_file, "source_file")
+    return rows.join(blocks, ["source_file", "block"])
+
+
+def decoded_lines(lines: DataFrame, encodings: DataFrame, block_lines: int = SCAN_BLOCK_LINES) -> DataFrame:
+    """Lines of loadable exports as text, without the byte-order mark, with their block of `block_lines` lines.
 
     A trailing carriage return stays: it ends the record (CRLF) unless the
-    line break lies inside a quoted cell, which `export_records` decides.
+    line break lies inside a quoted cell, which `parsed_records` decides.
     """
     enable_legacy_charsets(lines.sparkSession)
-    year = export_year()
-    loadable = lines.withColumn("survey_year", year).where(F.col("survey_year").between(FIRST_EXPORT_YEAR, LAST_EXPORT_YEAR))
-    joined = loadable.join(encodings, "source_file")
+    loadable = lines.select(
+        "source_file",
+        export_year().alias("survey_year"),
+        F.floor((F.col("line_no") - 1) / F.lit(block_lines)).alias("block"),
+        "line_no",
+        "line",
+    ).where(F.col("survey_year").between(FIRST_EXPORT_YEAR, LAST_EXPORT_YEAR))
     text = _decoded_text(F.col("line"), F.col("encoding"))
     text = F.when(
         (F.col("line_no") == 1) & (F.col("encoding") == "utf-8") & text.startswith(BYTE_ORDER_MARK), F.substring(text, 2, 1 << 30)
     ).otherwise(text)
-    return joined.select("source_file", "survey_year", "line_no", text.alias("text"))
+    return _join_by_block(loadable, encodings).select("source_file", "survey_year", "block", "line_no", text.alias("text"))
 
 
 def _state_before(rows: DataFrame, order: Window, after_closed: F.Column, after_open: F.Column) -> DataFrame:
@@ -202,71 +223,71 @@ def _state_before(rows: DataFrame, order: Window, after_closed: F.Column, after_
     )
 
 
-def _numbered_lines(text: DataFrame, block_lines: int) -> DataFrame:
-    """Give each decoded line its 0-based record number (the header record is 0).
+def _numbered_lines(text: DataFrame) -> DataFrame:
+    """Give each decoded line its 0-based record number (the header record is 0) and the block where that record starts.
 
     A line starts a record unless a quoted cell is open at its start. Each line
     either closes or opens whatever it finds, keeps it, or swaps it; so the state
     at a line follows from the last line that fixed it and the swaps since.
-    Lines are cut into blocks of `block_lines`; one windowed pass per (file,
-    block) finds each line's state and start counts for both states entering
-    the block. A small per-file pass over the block summaries then tells which
-    one holds, so no window ever holds a whole file.
+    One windowed pass per (file, block) finds each line's state and start
+    counts for both states entering the block. A small per-file pass over the
+    block summaries then tells which one holds, so no window ever holds a
+    whole file.
     """
-    closed_start = F.concat(F.lit(","), F.col("text")).rlike(OPEN_AT_END).cast("int")
-    open_start = F.concat(F.lit(',"'), F.col("text")).rlike(OPEN_AT_END).cast("int")
-    blocked = text.withColumn("_after_closed", closed_start).withColumn("_after_open", open_start)
-    blocked = blocked.withColumn("_block", F.floor((F.col("line_no") - 1) / F.lit(block_lines)))
-    in_block = Window.partitionBy("source_file", "_block").orderBy("line_no")
+    quoted = F.col("text").contains('"')
+    closed_start = quoted & F.concat(F.lit(","), F.col("text")).rlike(OPEN_AT_END)
+    open_start = ~quoted | F.concat(F.lit(',"'), F.col("text")).rlike(OPEN_AT_END)
+    stated = text.withColumn("_after_closed", closed_start.cast("int")).withColumn("_after_open", open_start.cast("int"))
+    in_block = Window.partitionBy("source_file", "block").orderBy("line_no")
     before = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    lines = _state_before(blocked, in_block, F.col("_after_closed"), F.col("_after_open"))
+    lines = _state_before(stated, in_block, F.col("_after_closed"), F.col("_after_open"))
     lines = lines.withColumn("_even_before", F.coalesce(F.sum(1 - F.col("_if_closed")).over(before), F.lit(0))).withColumn(
         "_odd_before", F.coalesce(F.sum(1 - F.col("_if_open")).over(before), F.lit(0))
     )
     ends = {s: F.when(F.col(f"_if_{s}") == 0, F.col("_after_closed")).otherwise(F.col("_after_open")) for s in ("closed", "open")}
-    blocks = lines.groupBy("source_file", "_block").agg(
+    blocks = lines.groupBy("source_file", "block").agg(
         F.max_by(ends["closed"], "line_no").alias("_after_closed"),
         F.max_by(ends["open"], "line_no").alias("_after_open"),
         F.count_if(F.col("_if_closed") == 0).alias("_even"),
         F.count_if(F.col("_if_open") == 0).alias("_odd"),
     )
-    by_block = Window.partitionBy("source_file").orderBy("_block")
+    by_block = Window.partitionBy("source_file").orderBy("block")
     blocks = _state_before(blocks, by_block, F.col("_after_closed"), F.col("_after_open")).withColumn("_enter", F.col("_if_closed"))
     blocks = blocks.withColumn("_starts", F.when(F.col("_enter") == 0, F.col("_even")).otherwise(F.col("_odd")))
-    per_file = by_block.rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_starts_before", F.coalesce(F.sum("_starts").over(per_file), F.lit(0)))
-    joined = lines.join(blocks.select("source_file", "_block", "_enter", "_starts_before"), ["source_file", "_block"])
+    earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_starts_before", F.coalesce(F.sum("_starts").over(earlier), F.lit(0)))
+    # The block where a record starts that is still open when this block begins.
+    blocks = blocks.withColumn("_open_since", F.last(F.when(F.col("_starts") > 0, F.col("block")), ignorenulls=True).over(earlier))
+    joined = lines.join(blocks.select("source_file", "block", "_enter", "_starts_before", "_open_since"), ["source_file", "block"])
     state = F.when(F.col("_enter") == 0, F.col("_if_closed")).otherwise(F.col("_if_open"))
-    starts_before = F.col("_starts_before") + F.when(F.col("_enter") == 0, F.col("_even_before")).otherwise(F.col("_odd_before"))
-    is_start = (state == 0).cast("long")
+    starts_here = F.when(F.col("_enter") == 0, F.col("_even_before")).otherwise(F.col("_odd_before")) + (state == 0).cast("long")
     # A CRLF line break between records drops its CR; inside a quoted cell
     # the cell keeps the CR as part of its text.
     ends_record = F.when(state == 0, F.col("_after_closed")).otherwise(F.col("_after_open")) == 0
-    text = F.when(ends_record, F.regexp_replace("text", "\r\\z", "")).otherwise(F.col("text"))
-    return joined.select("source_file", "survey_year", "line_no", text.alias("text"), (starts_before + is_start - 1).alias("record_no"))
+    return joined.select(
+        "source_file",
+        "survey_year",
+        F.when(starts_here > 0, F.col("block")).otherwise(F.col("_open_since")).alias("block"),
+        "line_no",
+        F.when(ends_record, F.regexp_replace("text", "\r\\z", "")).otherwise(F.col("text")).alias("text"),
+        (F.col("_starts_before") + starts_here - 1).alias("record_no"),
+    )
 
 
-def export_records(lines: DataFrame, encodings: DataFrame, block_lines: int = SCAN_BLOCK_LINES, keep_header: bool = False) -> DataFrame:
-    """One row per CSV record: source_file, survey_year, record_no, headers, cells.
+def parsed_records(lines: DataFrame, encodings: DataFrame, block_lines: int = SCAN_BLOCK_LINES) -> DataFrame:
+    """One row per CSV record, the header record (record_no 0) included: its file, year, block and cells.
 
     A line starts a record unless it lies inside a quoted cell. A quote opens a
-    cell only at its start; elsewhere it is text. A quoted cell may hold commas, line breaks and doubled quotes.
-    The header record (record_no 0) supplies `headers` to the file's data
-    records. Cells are unquoted but otherwise exact; markers stay as text.
-    `keep_header` also returns each header record, without cells, so that a
-    file that has nothing else still shows.
+    cell only at its start; elsewhere it is text. A quoted cell may hold
+    commas, line breaks and doubled quotes. Cells are unquoted but otherwise
+    exact; markers stay as text. `block` is the block of lines where the record starts.
     """
-    numbered = _numbered_lines(decoded_lines(lines, encodings), block_lines)
-    records = numbered.groupBy("source_file", "survey_year", "record_no").agg(
+    numbered = _numbered_lines(decoded_lines(lines, encodings, block_lines))
+    records = numbered.groupBy("source_file", "survey_year", "block", "record_no").agg(
         F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("_parts")
     )
-    records = records.select(
-        "source_file",
-        "survey_year",
-        "record_no",
-        F.array_join(F.transform("_parts", lambda p: p["text"]), "\n").alias("record"),
-    )
-    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("record")), F.lit(CSV_FIELD), 1)
+    record = F.array_join(F.transform("_parts", lambda p: p["text"]), "\n")
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CSV_FIELD), 1)
     unquoted = F.transform(
         fields,
         lambda f: F.when(
@@ -274,13 +295,38 @@ def export_records(lines: DataFrame, encodings: DataFrame, block_lines: int = SC
             F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"'),
         ).otherwise(f),
     )
-    parsed = records.select("source_file", "survey_year", "record_no", unquoted.alias("cells"))
-    headers = parsed.where(F.col("record_no") == 0).select("source_file", F.col("cells").alias("headers"))
+    return records.select("source_file", "block", "record_no", unquoted.alias("cells"), "survey_year")
+
+
+def store_records(lines: DataFrame, encodings: DataFrame, path: str, block_lines: int = SCAN_BLOCK_LINES) -> None:
+    """Parse the lines once and store their records in the new folder `path`, partitioned by survey year."""
+    parsed_records(lines, encodings, block_lines).write.partitionBy("survey_year").parquet(path)
+
+
+def read_records(spark: SparkSession, path: str, keep_header: bool = False) -> DataFrame:
+    """The records stored in `path`: source_file, survey_year, record_no, headers, cells.
+
+    Each file's header record supplies `headers` to its data records.
+    `keep_header` also returns the header records, without cells, so that a
+    file that has nothing else still shows.
+    """
+    stored = spark.read.schema(STORED_RECORDS).parquet(path)
+    headers = stored.where(F.col("record_no") == 0).select("source_file", F.col("cells").alias("headers"))
+    data = stored.where(F.col("record_no") > 0)
     if keep_header:
-        data = parsed.withColumn("cells", F.when(F.col("record_no") > 0, F.col("cells")).otherwise(F.array().cast("array<string>")))
+        data = stored.withColumn("cells", F.when(F.col("record_no") > 0, F.col("cells")).otherwise(F.array().cast("array<string>")))
+    if headers.limit(MAX_BROADCAST_HEADERS + 1).count() <= MAX_BROADCAST_HEADERS:
+        joined = data.join(F.broadcast(headers), "source_file")
     else:
-        data = parsed.where(F.col("record_no") > 0)
-    return data.join(headers, "source_file").select("source_file", "survey_year", "record_no", "headers", "cells")
+        joined = _join_by_block(data, headers)
+    return joined.select("source_file", "survey_year", "record_no", "headers", "cells")
+
+
+def export_records(lines: DataFrame, encodings: DataFrame, block_lines: int = SCAN_BLOCK_LINES) -> DataFrame:
+    """Every data record of the loadable exports, parsed into the shared storage and read from there."""
+    path = table_path(lines.sparkSession, f"parsed_exports/{uuid.uuid4().hex}")
+    store_records(lines, encodings, path, block_lines)
+    return read_records(lines.sparkSession, path)
 
 
 def record_cells(records: DataFrame) -> DataFrame:

@@ -80,3 +80,19 @@ def test_the_window_check_catches_a_global_window(spark):
 def test_dimension_filter_prunes_stored_partitions(spark, small_folder):
     plan = _formatted(jobs.scan_dimension(spark, small_folder, "database"))
     assert re.search(r"PartitionFilters: \[.*\(dimension#\d+ = database\)", plan)
+
+
+def test_export_lines_never_gather_by_file_alone(spark, small_folder):
+    """Lines and records move by file and block, so that one huge file spreads over many tasks."""
+    from tallyloom.sources import exports
+
+    lines = spark.read.parquet(f"{small_folder}/survey_export_lines.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _formatted(exports.parsed_records(lines, exports.detect_file_encodings(lines)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moved = re.findall(r"\) Exchange\s*\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((.*), \d+\)", plan)
+    wide = [keys for columns, keys in moved if re.search(r"\b(line|text|_parts)#", columns)]
+    assert wide and all("block#" in keys for keys in wide), wide
