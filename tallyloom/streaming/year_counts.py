@@ -12,7 +12,8 @@ Each micro-batch is merged into stored tables under a state folder:
 
 A batch adds its rows of each key's new greatest release; when that release
 supersedes an older one, the older rows' contribution is withdrawn (counted
-with weight -1). Late rows are never dropped: arrival order does not matter,
+with weight -1). Only then are the answers of earlier batches read again, and
+only in the years corrected; otherwise their keys and releases are enough. Late rows are never dropped: arrival order does not matter,
 only releases do. A committed batch replayed after a restart is skipped; an
 unfinished one rewrites its own snapshot numbers, so every batch is applied
 exactly once, and readers ignore snapshots newer than the last commit.
@@ -84,23 +85,25 @@ class YearCountsUpdater:
 
         incoming = batch.groupBy(*RESPONDENT_KEY).agg(F.max("export_release").alias("new_release"))
         if earlier:
-            # Earlier batches only, and (through the semi join on survey_year)
-            # only the years this batch touches.
-            log = spark.read.parquet(self.log_path).where(F.col("batch_id") < batch_id).select(*LOG_COLUMNS)
-            touched = log.join(incoming.select(*RESPONDENT_KEY), RESPONDENT_KEY, "left_semi")
-            held = touched.groupBy(*RESPONDENT_KEY).agg(F.max("export_release").alias("held_release"))
-            releases = incoming.join(held, RESPONDENT_KEY, "left")
+            # Earlier batches only, and only the years this batch touches.
+            log = spark.read.parquet(self.log_path).where((F.col("batch_id") < batch_id) & F.col("survey_year").isin(years))
+            held = log.join(incoming, RESPONDENT_KEY, "left_semi").groupBy(*RESPONDENT_KEY).agg(F.max("export_release").alias("held_release"))
+            releases = incoming.join(held, RESPONDENT_KEY, "left").checkpoint(eager=True)
             superseded = releases.where(F.col("new_release") > F.col("held_release")).select(
                 *RESPONDENT_KEY, F.col("held_release").alias("export_release")
             )
-            withdrawn = touched.join(superseded, RESPONDENT_KEY + ["export_release"], "left_semi")
+            corrected = [r.survey_year for r in superseded.select("survey_year").distinct().collect()]
             kept = releases.where(F.col("held_release").isNull() | (F.col("new_release") >= F.col("held_release")))
             added = batch.join(
                 kept.select(*RESPONDENT_KEY, F.col("new_release").alias("export_release")),
                 RESPONDENT_KEY + ["export_release"],
                 "left_semi",
             )
-            delta = self._counts(added, 1).unionByName(self._counts(withdrawn, -1))
+            delta = self._counts(added, 1)
+            if corrected:
+                old = log.where(F.col("survey_year").isin(corrected)).select(*LOG_COLUMNS)
+                withdrawn = old.join(superseded, RESPONDENT_KEY + ["export_release"], "left_semi")
+                delta = delta.unionByName(self._counts(withdrawn, -1))
         else:
             added = batch.join(
                 incoming.withColumnRenamed("new_release", "export_release"), RESPONDENT_KEY + ["export_release"], "left_semi"

@@ -73,6 +73,23 @@ def test_stream_matches_batch_summary_across_batches_and_restarts(spark, small_f
     assert summary_set(current_summary(spark, state)) == batch_summary(spark, small_folder)
 
 
+def test_a_stream_reads_old_answers_only_for_corrections(spark, small_folder, scratch, monkeypatch):
+    """Answers of earlier batches are counted again (with weight -1) only where a new release replaces them."""
+    responses = spark.read.parquet(f"{small_folder}/survey_responses.parquet")
+    catalog = spark.read.parquet(f"{small_folder}/question_catalog.parquet")
+    aliases = spark.read.parquet(f"{small_folder}/item_aliases.parquet")
+    weights, counted = [], YearCountsUpdater._counts
+    monkeypatch.setattr(YearCountsUpdater, "_counts", lambda self, rows, weight: weights.append(weight) or counted(self, rows, weight))
+    updater = YearCountsUpdater(f"{scratch}/state", catalog, aliases)
+    first = responses.where("export_release = 1")
+    updater(first.where("response_id % 2 = 0"), 0)
+    updater(first.where("response_id % 2 = 1"), 1)
+    assert weights == [1, 1]
+    updater(responses.where("export_release > 1"), 2)
+    assert weights == [1, 1, 1, -1]
+    assert summary_set(current_summary(spark, f"{scratch}/state")) == batch_summary(spark, small_folder)
+
+
 def test_refresh_rewrites_only_chosen_years(spark, small_folder, scratch):
     copy_tables(small_folder, scratch)
     before = summary_set(jobs.all_dimension_summary(spark, scratch))
