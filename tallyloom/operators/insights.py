@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.labels import share
+from tallyloom.operators.summary import item_counts, with_ratios
+from tallyloom.session import storage_root
 
 # Experience bands for pay analysis: (label, lowest years of coding).
 EXPERIENCE_BANDS = (("0-1", 0), ("2-4", 2), ("5-9", 5), ("10-19", 10), ("20-29", 20), ("30+", 30))
@@ -235,3 +237,42 @@ def admired_and_desired(arrays: DataFrame) -> DataFrame:
         share("both_count", "have_count").alias("admired"),
         share("want_count", "base_count").alias("desired"),
     )
+
+
+def balanced_shares(arrays: DataFrame) -> DataFrame:
+    """Each item's yearly shares as if every year had the same mix of respondents, beside its plain shares.
+
+    `arrays` are `item_arrays` rows that carry `country` and `years_code`.
+    Respondents of one country and experience band form a group; a missing
+    country and unknown experience are values of their own. A group weighs as
+    much as it has respondents in all years of the dimension, and a year's
+    share is the weighted mean over the groups that answered in it.
+    """
+    storage_root(arrays.sparkSession)
+    group = F.concat(experience_band(years_of_coding("years_code")), F.coalesce(F.concat(F.lit(":"), "country"), F.lit("")))
+    counts = item_counts(arrays.withColumn("group", group), by=("group",)).checkpoint()
+    year, member = ["dimension", "survey_year"], ["dimension", "survey_year", "group"]
+    sizes = counts.where(F.col("item").isNull()).select(*member, F.col("rows").alias("size"))
+    weights = sizes.groupBy("dimension", "group").agg(F.sum("size").cast("double").alias("weight"))
+    sizes = sizes.join(weights, ["dimension", "group"])
+    totals = sizes.groupBy(*year).agg(F.sum("size").alias("base_count"), F.sum("weight").alias("total_weight"))
+
+    def weighted(count: str) -> F.Column:
+        return F.sum(F.col(count) * F.col("weight") / F.col("size"))
+
+    items = counts.where(F.col("item").isNotNull()).drop("rows").join(sizes, member)
+    items = items.groupBy(*year, "item").agg(
+        F.sum("have_count").alias("have_count"),
+        F.sum("want_count").alias("want_count"),
+        weighted("have_count").alias("have_weight"),
+        weighted("want_count").alias("want_weight"),
+    )
+    # Rounding in the sums may lift a share of one a little above it.
+    return with_ratios(items.join(totals, year)).select(
+        *year,
+        "item",
+        F.least(F.lit(1.0), F.col("have_weight") / F.col("total_weight")).alias("balanced_have_ratio"),
+        F.least(F.lit(1.0), F.col("want_weight") / F.col("total_weight")).alias("balanced_want_ratio"),
+        "have_ratio",
+        "want_ratio",
+    )

@@ -39,7 +39,7 @@ _CTES = [
     ),
     (
         "harm",
-        f"""SELECT q.dimension, c.survey_year, c.response_id, c.country, c.comp_yearly,
+        f"""SELECT q.dimension, c.survey_year, c.response_id, c.country, c.comp_yearly, c.years_code,
                    {_no_marker("list_filter(c.cells, lambda x: x.header = q.have_header)[1].value")} AS have_raw,
                    {_no_marker("list_filter(c.cells, lambda x: x.header = q.want_header)[1].value")} AS want_raw
             FROM cur c JOIN (SELECT DISTINCT dimension, survey_year, have_header, want_header FROM question_catalog) q
@@ -465,6 +465,59 @@ NEXT_TECHNOLOGIES_SQL = _with(
     ],
 )
 
+_YEARS = """CASE years_code WHEN 'Less than 1 year' THEN 0 WHEN 'More than 50 years' THEN 51
+            ELSE CASE WHEN regexp_full_match(years_code, '[0-9]+') THEN try_cast(years_code AS INTEGER) END END"""
+
+BALANCED_SHARES_SQL = _with(
+    "summary",
+    """SELECT s.dimension, s.survey_year, s.item, p.have / t.w AS balanced_have_ratio, p.want / t.w AS balanced_want_ratio,
+              s.have_count::DOUBLE / s.base_count AS have_ratio, s.want_count::DOUBLE / s.base_count AS want_ratio
+       FROM summary s JOIN picked p USING (dimension, survey_year, item) JOIN totals t USING (dimension, survey_year)""",
+    [
+        (
+            "people",
+            f"""SELECT rid, dimension, survey_year,
+                       {{'place': coalesce([country], []), 'band': (SELECT count(*) FROM (VALUES (0), (2), (5), (10), (20), (30)) l(y) WHERE y <= {_YEARS})}} AS g
+                FROM h WHERE {_has_content("have_raw")} OR {_has_content("want_raw")}""",
+        ),
+        ("sizes", "SELECT dimension, survey_year, g, count(*)::DOUBLE AS b FROM people GROUP BY ALL"),
+        ("weighed", "SELECT *, sum(b) OVER (PARTITION BY dimension, g) AS w FROM sizes"),
+        ("totals", "SELECT dimension, survey_year, sum(w) AS w FROM weighed GROUP BY ALL"),
+        (
+            "picked",
+            """SELECT i.dimension, i.survey_year, i.item, coalesce(sum(w / b) FILTER (WHERE side = 'have'), 0) AS have,
+                      coalesce(sum(w / b) FILTER (WHERE side = 'want'), 0) AS want
+               FROM items i JOIN people p USING (rid)
+               JOIN weighed z ON z.dimension = p.dimension AND z.survey_year = p.survey_year AND z.g = p.g
+               GROUP BY i.dimension, i.survey_year, i.item""",
+        ),
+    ],
+)
+
+CATALOG_CANDIDATES_SQL = _with(
+    "summary",
+    """SELECT survey_year, header, dimension, count(*)::BIGINT AS names_given, count(k.item)::BIGINT AS names_known,
+              count(k.item)::DOUBLE / count(*) AS known_share
+       FROM named n LEFT JOIN (SELECT DISTINCT dimension, item FROM summary) k USING (dimension, item)
+       GROUP BY survey_year, header, dimension HAVING count(k.item) > 0""",
+    [
+        ("flat", "SELECT survey_year, unnest(cells, recursive := true) FROM cur"),
+        (
+            "unlisted",
+            f"""SELECT row_number() OVER () AS cell, survey_year, header, {_no_marker("value")} AS value FROM flat f
+                WHERE header IS NOT NULL AND NOT EXISTS (
+                  SELECT 1 FROM question_catalog q WHERE q.survey_year = f.survey_year AND f.header IN (q.have_header, q.want_header))""",
+        ),
+        ("pieces", f"SELECT cell, survey_year, header, trim(t, '{_WS}') AS token FROM (SELECT *, unnest(string_split(value, ';')) AS t FROM unlisted)"),
+        (
+            "named",
+            """SELECT DISTINCT cell, survey_year, header, d.dimension, coalesce(a.canonical_name, token) AS item
+               FROM pieces CROSS JOIN (SELECT DISTINCT dimension FROM question_catalog) d
+               LEFT JOIN alias a ON a.dimension = d.dimension AND a.raw_name = token WHERE token <> ''""",
+        ),
+    ],
+)
+
 # Queries whose result equals a job's output row for row, keyed by job name.
 REFERENCE_SQL = {
     "current_responses": CURRENT_RESPONSES_SQL,
@@ -502,4 +555,6 @@ REFERENCE_SQL = {
     "trend_requests_by_metric": TREND_REQUESTS_BY_METRIC_SQL,
     "technology_pay": TECHNOLOGY_PAY_SQL,
     "next_technologies": NEXT_TECHNOLOGIES_SQL,
+    "balanced_shares": BALANCED_SHARES_SQL,
+    "catalog_candidates": CATALOG_CANDIDATES_SQL,
 }

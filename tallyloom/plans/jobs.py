@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.labels import percent_label, percent_label_whole
-from tallyloom.operators import insights
+from tallyloom.operators import insights, legacy_headers
 from tallyloom.operators import requests as req
 from tallyloom.operators import responses as resp
 from tallyloom.operators import shaping, stacks, summary, trends
@@ -632,6 +632,18 @@ def country_item_shares(spark: SparkSession, folder: str) -> DataFrame:
     return summary.country_item_shares(current_item_arrays(responses, catalog, aliases, carry=("country",)))
 
 
+def balanced_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly shares as if every year had the same mix of respondents, so that changes in who answered don't look like trends."""
+    responses, catalog, aliases = _tables(spark, folder, "survey_responses", "question_catalog", "item_aliases")
+    return insights.balanced_shares(current_item_arrays(responses, catalog, aliases, carry=("country", "years_code")))
+
+
+def catalog_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Questions missing from the catalog whose answers name known items, such as those of early surveys."""
+    responses, catalog, aliases = _tables(spark, folder, "survey_responses", "question_catalog", "item_aliases")
+    return legacy_headers.catalog_candidates(resp.current_responses(responses), catalog, aliases, stored_summary(spark, folder))
+
+
 def admired_and_desired(spark: SparkSession, folder: str) -> DataFrame:
     """Per item and year: share of its users who want to keep it, and share of all who want it."""
     responses, catalog, aliases = _tables(spark, folder, "survey_responses", "question_catalog", "item_aliases")

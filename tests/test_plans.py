@@ -7,6 +7,7 @@ import re
 from tallyloom.operators import responses as resp
 from tallyloom.operators import summary, trends
 from tallyloom.plans import jobs
+from tallyloom.sources import exports
 
 
 def _formatted(df) -> str:
@@ -47,11 +48,12 @@ def window_arguments(plan: str) -> list[str]:
 
 
 def test_windows_always_have_a_partition_key(spark, small_folder):
+    lines = spark.read.parquet(f"{small_folder}/survey_export_lines.parquet")
     frames = [
         jobs.dashboard_dataset(spark, small_folder),
         jobs.isolated_points(spark, small_folder),
         jobs.answer_trend_requests(spark, small_folder),
-        jobs.parse_export_records(spark, small_folder),
+        exports.parsed_records(lines, exports.detect_file_encodings(lines)),
         jobs.item_momentum(spark, small_folder),
     ]
     seen = 0
@@ -84,8 +86,6 @@ def test_dimension_filter_prunes_stored_partitions(spark, small_folder):
 
 def test_export_lines_never_gather_by_file_alone(spark, small_folder):
     """Lines and records move by file and block, so that one huge file spreads over many tasks."""
-    from tallyloom.sources import exports
-
     lines = spark.read.parquet(f"{small_folder}/survey_export_lines.parquet")
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

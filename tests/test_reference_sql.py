@@ -45,6 +45,8 @@ JOBS = {
     "trend_requests_by_metric": jobs.trend_requests_by_metric,
     "technology_pay": jobs.technology_pay,
     "next_technologies": jobs.next_technologies,
+    "balanced_shares": jobs.balanced_shares,
+    "catalog_candidates": jobs.catalog_candidates,
 }
 
 
