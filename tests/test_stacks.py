@@ -97,6 +97,18 @@ def test_common_stacks_of_responses(spark, name, request):
     assert found_stacks(jobs.common_stacks(spark, folder)) == expected_stacks(by_year)
 
 
+def test_stacks_leave_out_superseded_releases_without_moving_cells(spark):
+    rows = [(2020, 1, 1, [("H", "A;B")]), (2020, 1, 2, [("H", "B; C")]), (2020, 2, 1, [("H", "A")]), (2020, 3, 1, [("H", None)])]
+    schema = "survey_year INT, response_id BIGINT, export_release INT, cells ARRAY<STRUCT<header: STRING, value: STRING>>"
+    catalog = spark.createDataFrame([("x", 2020, "H", "W")], "dimension STRING, survey_year INT, have_header STRING, want_header STRING")
+    aliases = spark.createDataFrame([("x", "C", "D")], "dimension STRING, raw_name STRING, canonical_name STRING")
+    found = stacks.technology_stacks(spark.createDataFrame(rows, schema), catalog, aliases)
+    assert sorted(r["items"] for r in found.collect()) == [["x:A"], ["x:B", "x:D"]]
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
+    moved = [part for part in plan.split("\n\n") if ") Exchange" in part]
+    assert moved and not [part for part in moved if "cells" in part]
+
+
 def test_next_technologies_count_each_copy_once(spark):
     row = ("language", 2020, 1, ["A", "B"], ["B", "C"], None)
     rows = [row, row, ("language", 2020, 2, ["A"], [], None), ("language", 2020, 3, [], ["A"], None)]
