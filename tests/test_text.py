@@ -28,6 +28,15 @@ def test_helpers_on_tricky_values(spark):
     ]
 
 
+def test_padding_is_only_stripped_where_it_may_be(spark):
+    texts = [f"a{x};{y}b c{z}" for c in WHITESPACE for x, y, z in ((c, "", ""), ("", c, ""), ("", "", c))] + [f"{c}a;b" for c in WHITESPACE]
+    df = spark.createDataFrame([(t,) for t in [*texts, "a;b c", ""]], "v STRING")
+    found = df.select("v", split_tokens("v"))
+    assert all(r[1] == [t.strip() for t in r[0].split(";") if t.strip()] for r in found.collect())
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "simple")
+    assert 0 <= plan.find("CASE WHEN RLIKE") < plan.find("regexp_replace")
+
+
 def test_split_on_a_white_space_separator(spark):
     df = spark.createDataFrame([("a\tb \t c\t\t",)], "v STRING")
     assert df.select(split_tokens("v", "\t")).first()[0] == ["a", "b", "c"]
