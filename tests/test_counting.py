@@ -272,3 +272,39 @@ def test_summary_of_many_aliases_joins_them(spark, tmp_path):
     rows = {tuple(r) for r in jobs.summary_plan(spark, str(tmp_path)).collect()}
     everyone = 20_000
     assert rows == {("lang", 2024, "name0", everyone, 0, everyone), ("lang", 2024, "name1", everyone, 0, everyone), ("lang", 2024, "Plain", 0, everyone, everyone)}
+
+
+def test_a_name_counts_once_however_many_of_its_spellings_an_answer_holds(spark):
+    answers = spark.createDataFrame(
+        [
+            ("language", 2020, 1, "HTML;CSS;HTML/CSS", "CSS"),
+            ("language", 2020, 2, "HTML/CSS; HTML/CSS", "HTML;HTML/CSS"),
+            ("language", 2020, 3, "Old;New", "Newest;New"),
+            ("database", 2020, 3, "HTML;CSS", None),
+        ],
+        ANSWERS_SCHEMA,
+    )
+    # Aliases apply once: Old counts as New, while New itself counts as Newest.
+    chained = [("language", "Old", "New"), ("language", "New", "Newest")]
+    aliases = spark.createDataFrame(LANGUAGE_ALIASES + chained, ALIASES_SCHEMA)
+    expected = {
+        ("language", 2020, "HTML/CSS", 2, 2, 3),
+        ("language", 2020, "New", 1, 0, 3),
+        ("language", 2020, "Newest", 1, 1, 3),
+        ("database", 2020, "HTML", 1, 0, 1),
+        ("database", 2020, "CSS", 1, 0, 1),
+    }
+    assert summary_set(summary.build_summary(answers, aliases)) == expected
+    assert summary_set(summary.build_summary(answers, aliases, max_broadcast_aliases=0)) == expected
+    assert summary_set(summary.summarize_items(summary.item_arrays(answers, aliases))) == expected
+    plain = summary_set(summary.build_summary(answers, aliases.limit(0)))
+    assert ("language", 2020, "CSS", 1, 1, 3) in plain and ("language", 2020, "HTML/CSS", 2, 1, 3) in plain
+
+
+@pytest.mark.parametrize("max_lookup", [0, 1, 10])
+def test_current_releases_are_kept_for_any_number_of_rereleased_respondents(spark, max_lookup):
+    schema = "survey_year INT, response_id BIGINT, export_release INT"
+    rows = [(2020, 1, 1), (2020, 1, 2), (2020, 1, 2), (2021, 1, 1), (2020, 2, 3), (2021, 3, 1), (2021, 3, 4), (2021, 3, 2), (2021, None, 1)]
+    responses = spark.createDataFrame(rows, schema)
+    kept = summary.keep_current_release(responses, responses, max_lookup)
+    assert sorted(tuple(r) for r in kept.collect()) == [(2020, 1, 2), (2020, 1, 2), (2020, 2, 3), (2021, 1, 1), (2021, 3, 4)]

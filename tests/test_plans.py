@@ -96,3 +96,12 @@ def test_export_lines_never_gather_by_file_alone(spark, small_folder):
     moved = re.findall(r"\) Exchange\s*\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((.*), \d+\)", plan)
     wide = [keys for columns, keys in moved if re.search(r"\b(line|text|_parts)#", columns)]
     assert wide and all("block#" in keys for keys in wide), wide
+
+
+def test_dropping_old_releases_leaves_the_answers_in_place(spark, small_folder):
+    responses = spark.read.parquet(f"{small_folder}/survey_responses.parquet")
+    catalog = spark.read.parquet(f"{small_folder}/question_catalog.parquet")
+    answers = resp.harmonized_answers(responses, catalog, carry=("export_release",))
+    plan = _formatted(summary.keep_current_release(answers, responses))
+    moved = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert not [keys for keys in moved if "response_id" in keys or "_id#" in keys]

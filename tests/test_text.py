@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
+import re
+import string
 import sys
 
+from pyspark.sql import functions as F
 
-from tallyloom.functions.text import WHITESPACE, has_content, null_if_marker, split_tokens, strip_ws
+from tallyloom.functions.text import WHITESPACE, WHITESPACE_CLASS, has_content, null_if_marker, split_tokens, strip_ws
 
 
 def test_whitespace_is_exactly_what_str_strip_removes():
     assert set(WHITESPACE) == {chr(c) for c in range(sys.maxunicode + 1) if chr(c).isspace()}
 
 
+def test_the_regex_class_matches_exactly_the_white_space():
+    one = re.compile(f"[{WHITESPACE_CLASS}]")
+    assert {chr(c) for c in range(sys.maxunicode + 1) if one.match(chr(c))} == set(WHITESPACE)
+
+
+def test_every_punctuation_mark_separates_literally(spark):
+    marks = [c for c in string.punctuation]
+    row = spark.range(1).select(*(split_tokens(F.lit(f"a{c} b{c}{c}c"), c).alias(f"m{i}") for i, c in enumerate(marks))).first()
+    assert [tokens for tokens in row] == [["a", "b", "c"]] * len(marks)
+
+
 def test_helpers_on_tricky_values(spark):
     df = spark.createDataFrame(
         [("\u3000a b\t",), ("NA",), ("NA;Go",), (";",), (" ",), (None,), (" x ;; y\xa0;",)], "v STRING"
